@@ -20,7 +20,9 @@ under their original load ids.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +84,17 @@ def _unknown_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([tuple(values)], schema).withColumn("_change", F.lit("seed"))
 
 
+def _in_parallel(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs concurrently from driver threads; re-raise the first error."""
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for fut in [pool.submit(t) for t in tasks]:
+            fut.result()
+
+
 class Warehouse:
     """One warehouse root: versioned store tables plus their commit log."""
 
@@ -201,11 +214,18 @@ class Warehouse:
         if until is not None:
             files = [f for f in files if f.arrived_ts < until]
         ledger = self.ledger_rows()
+        self._ledger = dict(ledger)
         pending = [f for f in files if f.file_path not in ledger or ledger[f.file_path].status != FINISHED]
         polls: dict[dt.datetime, list[ManifestFile]] = {}
         for f in pending:
             polls.setdefault(f.arrived_ts, []).append(f)
-        hook = on_write or (lambda label: None)
+        lock = threading.Lock()
+
+        def hook(label: str) -> None:
+            if on_write is not None:
+                with lock:
+                    on_write(label)
+
         self._feeds = feeds
         if self.commit == 0:
             self._seed(hook)
@@ -228,7 +248,7 @@ class Warehouse:
     def _load_batch(self, arrived_ts: dt.datetime, batch: list[ManifestFile],
                     hook: Callable[[str], None]) -> None:
         spark = self.spark
-        ledger = self.ledger_rows()
+        ledger = self._ledger
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         next_id = max((r.data_load_id for r in ledger.values()), default=0) + 1
         ids: dict[str, int] = {}
@@ -255,9 +275,8 @@ class Warehouse:
         by_entity: dict[str, list[ManifestFile]] = {}
         for f in valid:
             by_entity.setdefault(f.entity, []).append(f)
-        for entity in FEED_COLUMNS:
-            if entity not in by_entity:
-                continue
+
+        def land(entity: str) -> None:
             paths = [f.file_path for f in by_entity[entity]]
             id_map = F.create_map(*[x for p in paths for x in (F.lit(p), F.lit(ids[p]))])
             raw = self._feeds.rows(entity, paths)
@@ -266,6 +285,8 @@ class Warehouse:
             self._write_partitions("landing", entity, landed)
             hook(f"landing:{entity}")
 
+        _in_parallel([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
+
         # 3. stage and store, parents before children
         c_fin = c_reg + 1
         dates = {ids[f.file_path]: f.snapshot_date for f in valid}
@@ -283,13 +304,20 @@ class Warehouse:
             else:
                 staged = {"tracks": stage_tracks(la, self._current("artists", versions).select("artist_id"),
                                                  self._current("albums", versions).select("album_id"))}
-            for table, st in staged.items():
+
+            def stage_one(table: str, st: DataFrame) -> None:
                 self._write_partitions("stage", table, st)
                 hook(f"stage:{table}")
+
+            def store_one(table: str) -> None:
                 written = self.stage(table, entity_ids)
                 versions[table] = self._merge(table, written, entity_dates, versions[table], c_fin)
                 hook(f"store:{table}")
 
+            # Tables fed by the same feed do not depend on each other.
+            _in_parallel([lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()])
+            _in_parallel([lambda t=t: store_one(t) for t in staged])
+
         # 4. mark files finished (invalid ones failed) and commit the batch
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         for f in batch:
@@ -298,6 +326,7 @@ class Warehouse:
             rows[f.file_path] = (r[0], r[1], status, r[3], r[4], done)
         self._write_version("ledger", spark.createDataFrame(list(rows.values()), LEDGER_SCHEMA).coalesce(1), c_fin)
         self._write_commit(c_fin, {**versions, "ledger": [c_fin]}, "finish", arrived_ts)
+        self._ledger = {p: T.Row(**dict(zip(LEDGER_SCHEMA.fieldNames(), r))) for p, r in rows.items()}
         hook("finish")
 
     def _current(self, table: str, versions: dict[str, list[int]]) -> DataFrame:
