@@ -140,8 +140,10 @@ def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "w.*"))
     genres = (rows.where(F.col("genre").isNotNull())
               .groupBy("id", "data_load_id").agg(F.sort_array(F.collect_set("genre")).alias("genres")))
-    return (best.join(genres, ["id", "data_load_id"], "left")
-            .select("id", "name", "popularity", "followers", "snapshot_date",
+    # Null-safe on the id, so rows without an id still find their file's genres.
+    on = best["id"].eqNullSafe(genres["id"]) & (best["data_load_id"] == genres["data_load_id"])
+    return (best.join(genres, on, "left")
+            .select(best["id"], "name", "popularity", "followers", "snapshot_date",
                     F.coalesce("genres", F.array().cast("array<string>")).alias("genres")))
 
 

@@ -28,10 +28,17 @@ _COMMON = {
 _NO_NULL = "\u0000"
 
 
-def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` (string columns, in feed order) as one snapshot dataset."""
-    (df.write.mode(mode)
-     .options(**_COMMON)
+def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite",
+                   partition_by: list[str] | None = None) -> None:
+    """Write ``df`` (string columns, in feed order) as one snapshot dataset.
+
+    With ``partition_by`` each distinct value gets its own sub-folder, so one
+    job writes many snapshots at once.
+    """
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    (w.options(**_COMMON)
      .option("quoteAll", "true")
      .option("header", "true")
      .option("nullValue", "")
@@ -79,3 +86,22 @@ def read_snapshots(spark: SparkSession, files: list[tuple[str, str]], columns: l
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_partitioned_snapshots(spark: SparkSession, root: str, header: list[str], partition_col: str,
+                               multi_line: bool = False) -> DataFrame:
+    """Read a folder written by :func:`write_snapshot` with ``partition_by=[partition_col]``.
+
+    Returns the partition value (as text) followed by the header's columns.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header]
+                          + [T.StructField(partition_col, T.StringType(), True)])
+    df = (spark.read.options(**_COMMON)
+          .option("header", "true")
+          .option("nullValue", _NO_NULL)
+          .option("emptyValue", "")
+          .option("multiLine", str(multi_line).lower())
+          .option("mode", "FAILFAST")
+          .schema(schema)
+          .csv(root))
+    return df.select(partition_col, *header)
