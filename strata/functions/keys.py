@@ -45,9 +45,13 @@ def is_int_text(c: str | Column) -> Column:
     return F.trim(_col(c)).rlike(_INT_PATTERN)
 
 
-def cast_int(c: str | Column) -> Column:
-    """Text to a 32-bit integer; anything else (junk, decimals, overflow) is NULL."""
-    t = F.trim(_col(c))
+def cast_int(c: str | Column, trim: bool = True) -> Column:
+    """Text to a 32-bit integer; anything else (junk, decimals, overflow) is NULL.
+
+    With ``trim`` surrounding spaces are ignored; without it they make the
+    value invalid, as in the typed CSV scan.
+    """
+    t = F.trim(_col(c)) if trim else _col(c)
     return F.when(t.rlike(_INT_PATTERN), t.try_cast("int"))
 
 
