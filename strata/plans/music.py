@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
-from strata.operators.merge import increment_view, latest_per_key
+from strata.operators.merge import increment_view
 from strata.operators.stage import (
     stage_albums as _stage_albums,
     stage_artist_genres as _stage_artist_genres,
@@ -29,7 +29,7 @@ from strata.operators.stage import (
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
-from strata.specs import FAILED, FEED_COLUMNS, FINISHED, STORE_SCHEMAS
+from strata.specs import FEED_COLUMNS, FINISHED, STORE_SCHEMAS
 
 _FEED_TABLES = {"artists": "artist_rows", "albums": "album_rows", "tracks": "track_rows"}
 
@@ -333,4 +333,37 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["FAILED", "latest_per_key"]
+
+class LoadStopped(Exception):
+    """Raised to stop a load after a chosen write, as a crash would."""
+
+
+# Write counts after which the restart drill stops the load (counted across restarts).
+DEFAULT_STOP_POINTS = (2, 5, 9, 17, 26, 38, 52)
+
+
+def resume_ingest(spark: SparkSession, data_dir: str, stop_points: tuple[int, ...] = DEFAULT_STOP_POINTS) -> DataFrame:
+    """Restart drill: stop the load after the given writes, restart it each time, return the ledger.
+
+    Every restart opens the warehouse afresh from its commit log, so it only
+    sees what was committed. Finished files are skipped, unfinished ones are
+    retried under their original load id, and landing partitions of a retried
+    load are rewritten rather than appended to.
+    """
+    root = scratch_dir(spark, "warehouse-resume")
+    manifest, feeds = read_manifest(spark, data_dir), read_feeds(spark, data_dir)
+    writes = {"n": 0}
+    stops = set(stop_points)
+
+    def stop_after(label: str) -> None:
+        writes["n"] += 1
+        if writes["n"] in stops:
+            raise LoadStopped(f"stopped after write {writes['n']} ({label})")
+
+    while True:
+        try:
+            Warehouse(spark, root).load(manifest, feeds, on_write=stop_after)
+            break
+        except LoadStopped:
+            continue
+    return Warehouse(spark, root).read("ledger").select("file_path", "data_load_id", "status")
