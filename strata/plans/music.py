@@ -367,3 +367,30 @@ def resume_ingest(spark: SparkSession, data_dir: str, stop_points: tuple[int, ..
         except LoadStopped:
             continue
     return Warehouse(spark, root).read("ledger").select("file_path", "data_load_id", "status")
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and store table: rows inserted, updated, unchanged and kept.
+
+    Read from the change flag each store version carries, so the report
+    costs no extra work during the load. Append-only tables only ever insert.
+    """
+    wh = load_warehouse(spark, data_dir)
+    batches = [(c, arrived) for c, (phase, arrived) in sorted(wh.log_info.items()) if phase == "finish"]
+    if not batches:
+        return spark.createDataFrame([], "arrived_ts timestamp, table_name string, inserted bigint, "
+                                         "updated bigint, unchanged bigint, kept bigint")
+    versions = spark.createDataFrame(batches, "version int, arrived_ts timestamp")
+    parts = []
+    for table in STORE_SCHEMAS:
+        hist = wh.table_history(table).join(F.broadcast(versions), "version")
+        parts.append(hist.groupBy("arrived_ts").agg(
+            F.lit(table).alias("table_name"),
+            F.count_if(F.col("_change") == "insert").alias("inserted"),
+            F.count_if(F.col("_change") == "update").alias("updated"),
+            F.count_if(F.col("_change") == "unchanged").alias("unchanged"),
+            F.count_if(F.col("_change") == "kept").alias("kept")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
