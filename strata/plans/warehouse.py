@@ -7,8 +7,8 @@ Storage layout under one root folder (any Hadoop path):
 * ``stage/<table>/data_load_id=<id>`` - typed, hashed rows of each load.
 * ``store/<table>/c=<n>`` - table versions. Upserted tables get a full new
   version per batch; append-only tables get a version holding only new rows.
-* ``ledger/c=<n>`` - the load ledger, one row per file.
-* ``_log/c=<n>`` - the commit record: which versions make up each table.
+* ``_log/c=<n>`` - the commit record: which versions make up each table,
+  and the ledger rows (one per file) that the commit sets.
 
 A batch commits twice: once when its files are registered ('in progress'),
 and once after every store table is written, with the ledger marked
@@ -50,12 +50,15 @@ from strata.specs import (
     STORE_SCHEMAS,
 )
 
+# One commit record: a row per table (its live versions) and a row per file
+# whose ledger entry the commit sets. The ledger is each file's latest row.
 _LOG_SCHEMA = T.StructType([
     T.StructField("commit", T.IntegerType(), False),
-    T.StructField("table", T.StringType(), False),
-    T.StructField("versions", T.ArrayType(T.IntegerType()), False),
     T.StructField("phase", T.StringType(), True),
-    T.StructField("arrived_ts", T.TimestampType(), True),
+    T.StructField("batch_ts", T.TimestampType(), True),
+    T.StructField("table", T.StringType(), True),
+    T.StructField("versions", T.ArrayType(T.IntegerType()), True),
+    *LEDGER_SCHEMA.fields,
 ])
 
 
@@ -103,17 +106,29 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.log: dict[int, dict[str, list[int]]] = {}
         self.log_info: dict[int, tuple[str, dt.datetime | None]] = {}
+        self._ledger: dict[str, T.Row] = {}
         self._read_log()
 
     # ---- commit log -------------------------------------------------
-    def _read_log(self) -> None:
+    def _log_rows(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log/c=*").collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log/c=*")
         except AnalysisException:
-            rows = []
-        for r in rows:
-            self.log.setdefault(r.commit, {})[r.table] = list(r.versions)
-            self.log_info[r.commit] = (r.phase, r.arrived_ts)
+            return None
+
+    def _read_log(self) -> None:
+        """Load the commit log: table versions of every commit and the current ledger."""
+        df = self._log_rows()
+        latest: dict[str, tuple[int, T.Row]] = {}
+        for r in ([] if df is None else df.collect()):
+            self.log_info[r.commit] = (r.phase, r.batch_ts)
+            if r.table is not None:
+                self.log.setdefault(r.commit, {})[r.table] = list(r.versions)
+            elif r.file_path is not None and (r.file_path not in latest or latest[r.file_path][0] < r.commit):
+                latest[r.file_path] = (r.commit, T.Row(**{f: r[f] for f in LEDGER_SCHEMA.fieldNames()}))
+        for c in self.log_info:
+            self.log.setdefault(c, {})
+        self._ledger = {p: row for p, (_, row) in latest.items()}
 
     @property
     def commit(self) -> int:
@@ -124,33 +139,47 @@ class Warehouse:
         return list(self.log.get(c, {}).get(table, []))
 
     def _write_commit(self, commit: int, versions: dict[str, list[int]], phase: str,
-                      arrived_ts: dt.datetime | None) -> None:
-        rows = [(commit, t, v, phase, arrived_ts) for t, v in sorted(versions.items())]
+                      batch_ts: dt.datetime | None, files: list[tuple] = ()) -> None:
+        """Write one commit record; once it exists the commit is visible to readers."""
+        n_ledger = len(LEDGER_SCHEMA.fields)
+        rows = [(commit, phase, batch_ts, t, v) + (None,) * n_ledger for t, v in sorted(versions.items())]
+        rows += [(commit, phase, batch_ts, None, None) + tuple(f) for f in files]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/_log/c={commit}"))
         self.log[commit] = {t: list(v) for t, v in versions.items()}
-        self.log_info[commit] = (phase, arrived_ts)
+        self.log_info[commit] = (phase, batch_ts)
+        for f in files:
+            self._ledger[f[0]] = T.Row(**dict(zip(LEDGER_SCHEMA.fieldNames(), f)))
 
     # ---- tables -----------------------------------------------------
     def _schema(self, table: str) -> T.StructType:
-        if table == "ledger":
-            return LEDGER_SCHEMA
         return T.StructType(STORE_SCHEMAS[table].fields + [T.StructField("_change", T.StringType(), True)])
 
     def _dir(self, table: str) -> str:
-        return f"{self.root}/ledger" if table == "ledger" else f"{self.root}/store/{table}"
+        return f"{self.root}/store/{table}"
 
     def read(self, table: str, commit: int | None = None, with_change: bool = False) -> DataFrame:
-        """A table as of a commit (default: the latest)."""
+        """A table (or ``"ledger"``) as of a commit (default: the latest)."""
+        if table == "ledger":
+            return self.read_ledger(commit)
         schema = self._schema(table)
         vs = self.versions(table, commit)
         if not vs:
             df = self.spark.createDataFrame([], schema)
         else:
             df = self.spark.read.schema(schema).parquet(*[f"{self._dir(table)}/c={v}" for v in vs])
-        if table != "ledger" and not with_change:
-            df = df.drop("_change")
-        return df
+        return df if with_change else df.drop("_change")
+
+    def read_ledger(self, commit: int | None = None) -> DataFrame:
+        """Each file's latest ledger row among commits up to ``commit``."""
+        c = self.commit if commit is None else commit
+        df = self._log_rows()
+        if df is None or c == 0:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        files = df.where(F.col("file_path").isNotNull() & (F.col("commit") <= c))
+        latest = files.groupBy("file_path").agg(
+            F.max_by(F.struct(*LEDGER_SCHEMA.fieldNames()), "commit").alias("_r"))
+        return latest.select("_r.*")
 
     def read_version(self, table: str, version: int) -> DataFrame:
         """Exactly the rows written by one version, with their change flag."""
@@ -194,9 +223,8 @@ class Warehouse:
 
     # ---- the load ---------------------------------------------------
     def ledger_rows(self) -> dict[str, T.Row]:
-        if not self.versions("ledger"):
-            return {}
-        return {r.file_path: r for r in self.read("ledger").collect()}
+        """The current ledger on the driver (one small row per file)."""
+        return dict(self._ledger)
 
     def load(self, manifest: DataFrame, feeds, until: dt.datetime | None = None,
              on_write: Callable[[str], None] | None = None) -> DataFrame:
@@ -214,7 +242,6 @@ class Warehouse:
         if until is not None:
             files = [f for f in files if f.arrived_ts < until]
         ledger = self.ledger_rows()
-        self._ledger = dict(ledger)
         pending = [f for f in files if f.file_path not in ledger or ledger[f.file_path].status != FINISHED]
         polls: dict[dt.datetime, list[ManifestFile]] = {}
         for f in pending:
@@ -247,7 +274,6 @@ class Warehouse:
 
     def _load_batch(self, arrived_ts: dt.datetime, batch: list[ManifestFile],
                     hook: Callable[[str], None]) -> None:
-        spark = self.spark
         ledger = self._ledger
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         next_id = max((r.data_load_id for r in ledger.values()), default=0) + 1
@@ -260,14 +286,13 @@ class Warehouse:
                 next_id += 1
 
         # 1. register the batch's files as 'in progress'
-        rows = {p: tuple(r) for p, r in ledger.items()}
-        for f in batch:
-            reg = ledger[f.file_path].registered_ts if f.file_path in ledger else now
-            rows[f.file_path] = (f.file_path, ids[f.file_path], IN_PROGRESS, f.arrived_ts, reg, None)
+        registered = {f.file_path: (ledger[f.file_path].registered_ts if f.file_path in ledger else now)
+                      for f in batch}
         c_reg = self.commit + 1
-        self._write_version("ledger", spark.createDataFrame(list(rows.values()), LEDGER_SCHEMA).coalesce(1), c_reg)
         versions = {t: self.versions(t) for t in STORE_SCHEMAS}
-        self._write_commit(c_reg, {**versions, "ledger": [c_reg]}, "register", arrived_ts)
+        self._write_commit(c_reg, versions, "register", arrived_ts,
+                           [(f.file_path, ids[f.file_path], IN_PROGRESS, f.arrived_ts, registered[f.file_path], None)
+                            for f in batch])
         hook("register")
 
         # 2. land the raw rows of valid files, replacing any earlier attempt
@@ -287,7 +312,8 @@ class Warehouse:
 
         _in_parallel([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
 
-        # 3. stage and store, parents before children
+        # 3. stage and store, parents before children. A table's stage write and
+        #    its store merge both start from the landed rows, so they run together.
         c_fin = c_reg + 1
         dates = {ids[f.file_path]: f.snapshot_date for f in valid}
         for entity in FEED_COLUMNS:
@@ -309,24 +335,18 @@ class Warehouse:
                 self._write_partitions("stage", table, st)
                 hook(f"stage:{table}")
 
-            def store_one(table: str) -> None:
-                written = self.stage(table, entity_ids)
-                versions[table] = self._merge(table, written, entity_dates, versions[table], c_fin)
+            def store_one(table: str, st: DataFrame) -> None:
+                versions[table] = self._merge(table, st, entity_dates, versions[table], c_fin)
                 hook(f"store:{table}")
 
-            # Tables fed by the same feed do not depend on each other.
-            _in_parallel([lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()])
-            _in_parallel([lambda t=t: store_one(t) for t in staged])
+            _in_parallel([lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()]
+                         + [lambda t=t, st=st: store_one(t, st) for t, st in staged.items()])
 
         # 4. mark files finished (invalid ones failed) and commit the batch
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        for f in batch:
-            status = FINISHED if f.valid else FAILED
-            r = rows[f.file_path]
-            rows[f.file_path] = (r[0], r[1], status, r[3], r[4], done)
-        self._write_version("ledger", spark.createDataFrame(list(rows.values()), LEDGER_SCHEMA).coalesce(1), c_fin)
-        self._write_commit(c_fin, {**versions, "ledger": [c_fin]}, "finish", arrived_ts)
-        self._ledger = {p: T.Row(**dict(zip(LEDGER_SCHEMA.fieldNames(), r))) for p, r in rows.items()}
+        self._write_commit(c_fin, versions, "finish", arrived_ts,
+                           [(f.file_path, ids[f.file_path], FINISHED if f.valid else FAILED, f.arrived_ts,
+                             registered[f.file_path], done) for f in batch])
         hook("finish")
 
     def _current(self, table: str, versions: dict[str, list[int]]) -> DataFrame:
