@@ -9,7 +9,8 @@ from strata.operators import runs as ops
 from strata.plans import runs
 from strata.plans.sql import reference_sql
 
-QUERIES = ["state_durations", "capacity_hours", "classify_runs", "run_cost", "compare_runs", "run_log_scan"]
+QUERIES = ["state_durations", "capacity_hours", "classify_runs", "run_cost", "compare_runs", "run_log_scan",
+           "log_state_durations", "service_ratios", "job_run_metrics"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
