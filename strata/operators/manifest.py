@@ -74,3 +74,13 @@ def batch_fingerprint(manifest: DataFrame) -> DataFrame:
     return (manifest.groupBy("arrived_ts")
             .agg(F.count(F.lit(1)).alias("files"),
                  F.md5(F.array_join(F.sort_array(F.collect_list("file_path")), "-")).alias("fingerprint")))
+
+
+def finished_files(ledger: DataFrame) -> DataFrame:
+    """Names of files the ledger marks 'finished'."""
+    return ledger.where(F.col("status") == "finished").select("file_path")
+
+
+def pending_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Manifest rows not finished yet: never registered, 'in progress' or 'failed'."""
+    return manifest.join(finished_files(ledger), "file_path", "left_anti")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,3 +106,35 @@ def read_partitioned_snapshots(spark: SparkSession, root: str, header: list[str]
           .schema(schema)
           .csv(root))
     return df.select(partition_col, *header)
+
+
+def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
+    """Snapshot files (or snapshot dataset folders) matching ``pattern``, with their headers.
+
+    Returns ``file_path`` (the snapshot: the ``.csv`` folder a part file sits
+    in, or the file itself), ``arrived_ts`` (latest modification time of its
+    parts) and ``header`` (its column names joined by '#'). Header lines are
+    found with a text scan: a line of quoted or bare names separated by '#'
+    whose first name is a known feed column. No match gives an empty manifest.
+    """
+    from strata.specs import FEED_COLUMNS
+
+    schema = T.StructType([T.StructField("file_path", T.StringType()),
+                           T.StructField("arrived_ts", T.TimestampType()),
+                           T.StructField("header", T.StringType())])
+    try:
+        lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("_part"),
+                                                F.col("_metadata.file_modification_time").alias("_mtime"))
+    except AnalysisException:
+        # A pattern that matches nothing raises in a batch read: an empty manifest.
+        return spark.createDataFrame([], schema)
+    names = sorted({c for cols in FEED_COLUMNS.values() for c in cols})
+    unquoted = F.regexp_replace("value", '"', "")
+    first = F.substring_index(unquoted, "#", 1)
+    snapshot = F.regexp_replace("_part", r"/[^/]*$", "")
+    path = F.when(snapshot.endswith(".csv"), snapshot).otherwise(F.col("_part"))
+    tagged = lines.select(path.alias("file_path"), "_mtime", unquoted.alias("_line"), first.alias("_first"))
+    headers = (tagged.where(F.col("_first").isin(names) & F.col("_line").contains("#"))
+               .groupBy("file_path").agg(F.min("_line").alias("header")))
+    times = tagged.groupBy("file_path").agg(F.max("_mtime").alias("arrived_ts"))
+    return times.join(headers, "file_path", "left").select("file_path", "arrived_ts", "header")
