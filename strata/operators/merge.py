@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
+
 # Winner ordering, highest first: newest snapshot, then latest load, then hash.
 _ORDER_HEAD = ["snapshot_date", "data_load_id", "hdif"]
 
@@ -95,7 +97,7 @@ def increment_view(stage: DataFrame, load_files: DataFrame, store: DataFrame, ke
     ``load_files`` maps ``data_load_id`` to ``file_path`` and ``snapshot_date``
     (one row per file); stage rows of loads it lacks drop out.
     """
-    inc = stage.join(F.broadcast(load_files), "data_load_id", "inner")
+    inc = stage.join(broadcast_if_small(load_files), "data_load_id", "inner")
     ranked = inc.withColumn("rn", rank_snapshots(inc.drop("file_path"), [key]))
     stored = store.select(F.col(key).alias(f"ds_{key}"))
     return ranked.join(stored, ranked[key] == stored[f"ds_{key}"], "left")

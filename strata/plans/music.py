@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
+from strata.operators.joins import broadcast_if_small
 from strata.operators.merge import increment_view
 from strata.operators.stage import (
     stage_albums as _stage_albums,
@@ -98,7 +99,7 @@ def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str) -> DataF
     """Rows of every valid file of an entity, stamped with load ids, without writing."""
     m = _manifest_with_ids(spark, data_dir).where(F.col("valid") & (F.col("entity") == entity))
     rows = spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet")
-    return rows.join(F.broadcast(m.select("file_path", "data_load_id")), "file_path").select(
+    return rows.join(broadcast_if_small(m.select("file_path", "data_load_id")), "file_path").select(
         *FEED_COLUMNS[entity], "data_load_id")
 
 
@@ -134,7 +135,7 @@ def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest snapshot values of each artist id, with the genres of that same file."""
     m = _manifest_with_ids(spark, data_dir).where(F.col("valid") & (F.col("entity") == "artists"))
     rows = (spark.read.parquet(f"{data_dir}/artist_rows.parquet")
-            .join(F.broadcast(m.select("file_path", "data_load_id", "snapshot_date")), "file_path"))
+            .join(broadcast_if_small(m.select("file_path", "data_load_id", "snapshot_date")), "file_path"))
     best = (rows.groupBy("id")
             .agg(F.max(F.struct("snapshot_date", "data_load_id", "name", "popularity", "followers")).alias("w"))
             .select("id", "w.*"))
@@ -152,7 +153,7 @@ def distinct_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     m = prepare_manifest(read_manifest(spark, data_dir)).where("valid").select("file_path")
     parts = []
     for entity, table in _FEED_TABLES.items():
-        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").join(F.broadcast(m), "file_path", "left_semi")
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").join(broadcast_if_small(m), "file_path", "left_semi")
         per_row = rows.groupBy("file_path", *FEED_COLUMNS[entity]).agg(F.count(F.lit(1)).alias("n"))
         parts.append(per_row.groupBy("file_path").agg(F.sum("n").alias("rows"),
                                                       F.count(F.lit(1)).alias("distinct_rows")))
@@ -228,7 +229,7 @@ def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     if not rows:
         return spark.createDataFrame([], "arrived_ts timestamp, inserted bigint, updated bigint, unchanged bigint")
     versions = spark.createDataFrame(rows, "version int, arrived_ts timestamp")
-    hist = wh.table_history("artists").join(F.broadcast(versions), "version")
+    hist = wh.table_history("artists").join(broadcast_if_small(versions), "version")
     return (hist.groupBy("arrived_ts")
             .agg(F.count_if(F.col("_change") == "insert").alias("inserted"),
                  F.count_if(F.col("_change") == "update").alias("updated"),
@@ -238,7 +239,7 @@ def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, staged albums and tracks that point to the unknown artist or album."""
     wh = load_warehouse(spark, data_dir)
-    polls = F.broadcast(_batch_polls(wh))
+    polls = broadcast_if_small(_batch_polls(wh))
     albums = wh.stage("albums").join(polls, "data_load_id")
     tracks = wh.stage("tracks").join(polls, "data_load_id")
 
@@ -283,10 +284,10 @@ def late_snapshot_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = wh.read("ledger").where(F.col("status") == FINISHED).join(m, "file_path").select(
         "data_load_id", "snapshot_date")
     held = (wh.stage("artists").select("artist_id", "data_load_id").distinct()
-            .join(F.broadcast(ledger), "data_load_id"))
+            .join(broadcast_if_small(ledger), "data_load_id"))
     stored = (wh.read("artists").where(F.col("artist_id") != "-1")
               .select("artist_id", "artist_src_id", F.col("data_load_id").alias("stored_id"))
-              .join(F.broadcast(ledger.withColumnRenamed("data_load_id", "stored_id")
+              .join(broadcast_if_small(ledger.withColumnRenamed("data_load_id", "stored_id")
                                 .withColumnRenamed("snapshot_date", "stored_snapshot_dt")), "stored_id"))
     j = held.join(stored, "artist_id")
     newer_before = (F.col("data_load_id") < F.col("stored_id")) & (F.col("snapshot_date") > F.col("stored_snapshot_dt"))
@@ -328,7 +329,7 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and column: values too long, or not a 32-bit integer where one is declared."""
     wh = load_warehouse(spark, data_dir)
     files = wh.read("ledger").select("data_load_id", "file_path")
-    parts = [audits.audit_columns(wh.landing(e).join(F.broadcast(files), "data_load_id"), e)
+    parts = [audits.audit_columns(wh.landing(e).join(broadcast_if_small(files), "data_load_id"), e)
              for e in FEED_COLUMNS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -383,7 +384,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = spark.createDataFrame(batches, "version int, arrived_ts timestamp")
     parts = []
     for table in STORE_SCHEMAS:
-        hist = wh.table_history(table).join(F.broadcast(versions), "version")
+        hist = wh.table_history(table).join(broadcast_if_small(versions), "version")
         parts.append(hist.groupBy("arrived_ts").agg(
             F.lit(table).alias("table_name"),
             F.count_if(F.col("_change") == "insert").alias("inserted"),
