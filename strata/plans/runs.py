@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from strata.operators import runs as ops
 
 
+# Log lines per ordering range when timing states from launcher logs.
+LOG_LINES_PER_BUCKET = 10_000
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/job_runs.parquet")
 
@@ -58,7 +62,8 @@ def run_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """State durations straight from the log files, polls ordered by line number."""
     polls = ops.run_log_polls(_log_lines(spark, data_dir))
-    return ops.state_durations(polls, order_cols=["log_file", "line_no"])
+    return ops.state_durations(polls, order_cols=["log_file", "line_no"],
+                               bucket=F.floor(F.col("line_no") / F.lit(LOG_LINES_PER_BUCKET)))
 
 
 def job_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +72,4 @@ def job_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["state_durations", "capacity_hours", "classify_runs", "run_cost", "compare_runs",
-           "service_ratios", "run_log_scan", "log_state_durations", "job_run_metrics", "F"]
+           "service_ratios", "run_log_scan", "log_state_durations", "job_run_metrics"]

@@ -58,3 +58,58 @@ def test_reports_cover_every_run(spark, medium):
     assert runs.job_run_metrics(spark, medium).count() == n
     assert runs.service_ratios(spark, medium).count() <= 3
     assert runs.log_state_durations(spark, medium).count() > 0
+
+
+def _python_durations(polls):
+    out = {}
+    by_run = {}
+    for run, ts, st in sorted(set(polls)):
+        by_run.setdefault(run, []).append((ts, st))
+    for run, seq in by_run.items():
+        i = 0
+        while i < len(seq):
+            j = i
+            while j + 1 < len(seq) and seq[j + 1][1] == seq[i][1]:
+                j += 1
+            end = seq[j + 1][0] if j + 1 < len(seq) else seq[-1][0]
+            out[(run, seq[i][1])] = (end - seq[i][0]).total_seconds()
+            i = j + 1
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_bucketed_visits_match_a_plain_model(spark, seed):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2024, 1, 1)
+    polls = []
+    for run in ["hot", "r2", "r3"]:
+        t = t0
+        for _ in range(300 if run == "hot" else 20):
+            t += dt.timedelta(seconds=rnd.choice([1, 2, 2, 3, 7]), microseconds=rnd.randint(0, 999))
+            polls.append((run, t, rnd.choice("AAB" if rnd.random() < 0.7 else "BCD")))
+    polls += polls[:15]  # exact repeats count once
+    df = spark.createDataFrame(polls, "run_id string, ts timestamp, state string")
+    # Ten-second buckets put many bucket edges inside visits.
+    got = {(r.run_id, r.state): r.seconds for r in ops.state_durations(
+        df, bucket=F.floor(F.unix_micros("ts") / F.lit(10_000_000))).collect()}
+    want = _python_durations(polls)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-6, k
+
+
+def test_log_owner_carries_across_line_ranges(spark):
+    # Made-up launcher log: two runs, with lines spread over many tiny ranges.
+    lines = [(1, "2024-01-01 10:00:00 - INFO - Job Run started. Job Run ID: r1")]
+    lines += [(n, f"2024-01-01 10:00:{n:02d} - INFO - {'PENDING' if n < 20 else 'RUNNING'}") for n in range(2, 30)]
+    lines += [(30, "2024-01-01 10:00:30 - INFO - Job Run started. Job Run ID: r2")]
+    lines += [(n, f"2024-01-01 10:00:{n:02d} - INFO - RUNNING") for n in range(31, 45)]
+    df = spark.createDataFrame([("f.log", n, t) for n, t in lines], "log_file string, line_no int, line string")
+    tiny = {(r.line_no, r.run_id) for r in ops.run_log_polls(df, lines_per_bucket=3).collect()}
+    whole = {(r.line_no, r.run_id) for r in ops.run_log_polls(df, lines_per_bucket=1000).collect()}
+    assert tiny == whole
+    assert {run for n, run in tiny if n < 30} == {"r1"} and {run for n, run in tiny if n > 30} == {"r2"}
