@@ -261,7 +261,8 @@ def increment_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         if phase == "finish" and commit in wh.versions("artists", commit):
             first = commit
             break
-    cols = "artist_id string, hdif string, data_load_id int, file_path string, snapshot_date date, rn int, ds_artist_id string"
+    cols = ("artist_id string, hdif string, data_load_id int, file_path string, snapshot_date date, rn int, "
+            "ds_artist_id string")
     if first is None:
         return spark.createDataFrame([], cols)
     ledger = wh.read("ledger", commit=first)
