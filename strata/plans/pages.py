@@ -40,15 +40,20 @@ def extract_to_snapshots(artist_pages: DataFrame, album_pages: DataFrame, track_
         "tracks": nested.flatten_tracks(nested.followed_pages(track_pages, artist_pages)),
     }
     stamp = run_date.strftime("%Y_%m_%d")
+    names = {entity: f"{entity}_{stamp}.csv" for entity in feeds}
     written = []
     for entity, df in feeds.items():
         cols = FEED_COLUMNS[entity]
-        name = f"{entity}_{stamp}.csv"
-        write_snapshot(df.select(*[F.col(c).cast("string") for c in cols]), f"{out_dir}/{name}")
-        back = read_snapshots(spark, [(f"{out_dir}/{name}", "#".join(cols))], cols, multi_line=True)
-        written.append(back.select(F.lit(entity).alias("entity"), F.lit(name).alias("file_name")))
-    out = written[0].unionByName(written[1]).unionByName(written[2])
-    return out.groupBy("entity", "file_name").agg(F.count(F.lit(1)).alias("rows"))
+        path = f"{out_dir}/{names[entity]}"
+        write_snapshot(df.select(*[F.col(c).cast("string") for c in cols]), path)
+        back = read_snapshots(spark, [(path, "#".join(cols))], cols, multi_line=True)
+        written.append(back.select(F.lit(entity).alias("entity")))
+    counts = (written[0].unionByName(written[1]).unionByName(written[2])
+              .groupBy("entity").agg(F.count(F.lit(1)).alias("rows")))
+    # Every written file gets a row, an empty one included.
+    files = spark.createDataFrame(list(names.items()), "entity string, file_name string")
+    return (files.join(counts, "entity", "left")
+            .select("entity", "file_name", F.coalesce("rows", F.lit(0)).alias("rows")))
 
 
 def extract_snapshots(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -44,3 +44,12 @@ def test_pages_load_through_to_the_store(spark, small):
     for table in ["artists", "genres", "artist_genres", "albums", "tracks"]:
         assert bag(from_csv.read(table).collect()) == bag(from_tables.read(table).collect()), table
     assert {r.status for r in from_csv.read("ledger").collect()} == {"finished"}
+
+
+def test_extract_reports_empty_feeds(spark, small):
+    base = scratch_dir(spark, "extract-empty")
+    ap = spark.read.parquet(f"{small}/artist_pages.parquet")
+    alp = spark.read.parquet(f"{small}/album_pages.parquet").where("false")
+    tp = spark.read.parquet(f"{small}/track_pages.parquet").where("false")
+    got = {r.entity: r.rows for r in extract_to_snapshots(ap, alp, tp, base, DEFAULT_RUN_DATE).collect()}
+    assert got["albums"] == 0 and got["tracks"] == 0 and got["artists"] > 0
