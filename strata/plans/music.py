@@ -35,7 +35,7 @@ from strata.specs import FEED_COLUMNS, FINISHED, STORE_SCHEMAS
 _FEED_TABLES = {"artists": "artist_rows", "albums": "album_rows", "tracks": "track_rows"}
 
 # Poll used by the pending-files report unless another is given.
-DEFAULT_AS_OF = dt.datetime(2024, 3, 4, 12, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2024, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 _loaded: dict[tuple[str, str, object], str] = {}
 

@@ -233,14 +233,15 @@ class Warehouse:
         ``manifest`` has ``file_path``, ``arrived_ts`` and ``header``; ``feeds``
         supplies each file's rows. Files already 'finished' are skipped; files
         registered earlier but not finished keep their load id. ``until`` stops
-        before polls at or after that time. ``on_write`` is called with a label
+        before polls at or after that time (give it a time zone; naive means UTC
+        only when the process runs in UTC). ``on_write`` is called with a label
         after every write, which lets callers stop the load at any point.
         """
-        files = [ManifestFile(r.file_path, r.arrived_ts, r.entity, r.snapshot_date, bool(r.valid))
-                 for r in prepare_manifest(manifest)
-                 .select("file_path", "arrived_ts", "entity", "snapshot_date", "valid").collect()]
+        prepared = prepare_manifest(manifest)
         if until is not None:
-            files = [f for f in files if f.arrived_ts < until]
+            prepared = prepared.where(F.col("arrived_ts") < F.lit(until))
+        files = [ManifestFile(r.file_path, r.arrived_ts, r.entity, r.snapshot_date, bool(r.valid))
+                 for r in prepared.select("file_path", "arrived_ts", "entity", "snapshot_date", "valid").collect()]
         ledger = self.ledger_rows()
         pending = [f for f in files if f.file_path not in ledger or ledger[f.file_path].status != FINISHED]
         polls: dict[dt.datetime, list[ManifestFile]] = {}
