@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import audits
@@ -396,3 +396,39 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored genre: its artists, their mean popularity and total followers.
+
+    Joins the bridge to the artist store; a genre without stored artists
+    shows zero artists and NULL statistics.
+    """
+    wh = load_warehouse(spark, data_dir)
+    artists = wh.read("artists").where(F.col("artist_id") != "-1").select(
+        "artist_id", "artist_popularity", "artist_followers")
+    pairs = wh.read("artist_genres").select("genre_id", "artist_id").distinct().join(artists, "artist_id")
+    stats = pairs.groupBy("genre_id").agg(
+        F.count(F.lit(1)).alias("artists"),
+        F.avg("artist_popularity").alias("mean_popularity"),
+        F.sum(F.col("artist_followers").cast("bigint")).alias("total_followers"))
+    return (wh.read("genres").join(stats, "genre_id", "left")
+            .select("genre_nm", F.coalesce("artists", F.lit(0)).alias("artists"), "mean_popularity",
+                    "total_followers"))
+
+
+def top_tracks_per_artist(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most popular stored tracks of every stored artist (ties by track id).
+
+    The rank filter lets Spark keep only the top rows per artist inside each
+    task before the shuffle, so an artist with a third of all tracks does not
+    send them all to one task.
+    """
+    wh = load_warehouse(spark, data_dir)
+    artists = wh.read("artists").where(F.col("artist_id") != "-1").select("artist_id", "artist_src_id", "artist_nm")
+    tracks = wh.read("tracks").where(F.col("artist_id") != "-1").select(
+        "artist_id", "track_src_id", "track_nm", "track_popularity")
+    w = Window.partitionBy("artist_id").orderBy(F.col("track_popularity").desc_nulls_last(), "track_src_id")
+    top = tracks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.join(artists, "artist_id").select("artist_src_id", "artist_nm", "rank", "track_src_id",
+                                                 "track_nm", "track_popularity")
