@@ -57,7 +57,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, until: dt.datetime | None
     """
     memo = (spark.sparkContext.applicationId, data_dir, until)
     if root is None and memo in _loaded:
-        return Warehouse(spark, _loaded[memo])
+        wh = Warehouse(spark, _loaded[memo])
+        if wh.commit > 0:
+            return wh
+        del _loaded[memo]  # its folder is gone: load again
     target = root or scratch_dir(spark, "warehouse")
     wh = Warehouse(spark, target)
     wh.load(read_manifest(spark, data_dir), read_feeds(spark, data_dir), until=until)
