@@ -296,11 +296,23 @@ class Warehouse:
                             for f in batch])
         hook("register")
 
-        # 2. land the raw rows of valid files, replacing any earlier attempt
-        valid = [f for f in batch if f.valid]
+        # 2. land the raw rows of valid files, replacing any earlier attempt.
+        #    A file whose header is right but holds a row of the wrong width
+        #    fails as a whole, when the feed source can tell.
         by_entity: dict[str, list[ManifestFile]] = {}
-        for f in valid:
-            by_entity.setdefault(f.entity, []).append(f)
+        for f in batch:
+            if f.valid:
+                by_entity.setdefault(f.entity, []).append(f)
+        check = getattr(self._feeds, "bad_files", None)
+        malformed: set[str] = set()
+        if check is not None:
+            for entity, fs in by_entity.items():
+                malformed |= check(entity, [f.file_path for f in fs])
+        if malformed:
+            by_entity = {e: [f for f in fs if f.file_path not in malformed] for e, fs in by_entity.items()}
+            by_entity = {e: fs for e, fs in by_entity.items() if fs}
+        valid = [f for fs in by_entity.values() for f in fs]
+        ok = {f.file_path for f in valid}
 
         def land(entity: str) -> None:
             paths = [f.file_path for f in by_entity[entity]]
@@ -346,7 +358,7 @@ class Warehouse:
         # 4. mark files finished (invalid ones failed) and commit the batch
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._write_commit(c_fin, versions, "finish", arrived_ts,
-                           [(f.file_path, ids[f.file_path], FINISHED if f.valid else FAILED, f.arrived_ts,
+                           [(f.file_path, ids[f.file_path], FINISHED if f.file_path in ok else FAILED, f.arrived_ts,
                              registered[f.file_path], done) for f in batch])
         hook("finish")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.snapshots import read_snapshot_group
+from strata.sources.snapshots import CORRUPT_COLUMN, read_snapshot_group
 from strata.specs import FEED_COLUMNS
 
 
@@ -25,6 +25,10 @@ class TableFeeds:
     def __init__(self, tables: dict[str, DataFrame]):
         self.tables = tables
 
+    def bad_files(self, entity: str, files: list[str]) -> set[str]:
+        """Table rows are already split into fields, so no file is malformed."""
+        return set()
+
     def rows(self, entity: str, files: list[str]) -> DataFrame:
         cols = FEED_COLUMNS[entity]
         return self.tables[entity].where(F.col("file_path").isin(files)).select("file_path", *cols)
@@ -43,6 +47,25 @@ class CsvFeeds:
         self.headers = headers
         self.multi_line = multi_line
 
+    def bad_files(self, entity: str, files: list[str]) -> set[str]:
+        """Files holding a row with more or fewer fields than their header (one pass)."""
+        parts = []
+        for path in sorted(files):
+            header = self.headers[path].split("#")
+            df = read_snapshot_group(self.spark, [path], header, self.multi_line, mode="PERMISSIVE")
+            # Spark only fills the flag when real columns are read too, and
+            # reading all of them keeps every field in the width check.
+            flagged = (df.where(F.col(CORRUPT_COLUMN).isNotNull())
+                       .groupBy(F.lit(path).alias("file_path"))
+                       .agg(F.max(F.concat_ws("#", *header)).alias("_fields")))
+            parts.append(flagged)
+        if not parts:
+            return set()
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r.file_path for r in out.collect()}
+
     def rows(self, entity: str, files: list[str]) -> DataFrame:
         cols = FEED_COLUMNS[entity]
         parts = []

@@ -47,16 +47,25 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite",
      .csv(path))
 
 
+# Column that flags rows of the wrong width when reading with ``PERMISSIVE``.
+CORRUPT_COLUMN = "_corrupt_record"
+
+
 def read_snapshot_group(spark: SparkSession, paths: Iterable[str], header: list[str],
                         multi_line: bool = False, mode: str = "FAILFAST") -> DataFrame:
     """Read files sharing one header, binding columns by that header's names.
 
     Returns the header's columns as strings plus ``file_path``. ``FAILFAST``
-    makes a row of the wrong width fail the read, as a malformed file must.
+    makes a row of the wrong width fail the read, as a malformed file must;
+    ``PERMISSIVE`` instead keeps such rows and flags them in ``CORRUPT_COLUMN``.
     ``multi_line`` allows quoted newlines at the cost of one task per file.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    fields = [T.StructField(c, T.StringType(), True) for c in header]
+    if mode == "PERMISSIVE":
+        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType(), True))
+    schema = T.StructType(fields)
     df = (spark.read.options(**_COMMON)
+          .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
           .option("header", "true")
           .option("enforceSchema", "true")
           .option("nullValue", _NO_NULL)
@@ -65,7 +74,8 @@ def read_snapshot_group(spark: SparkSession, paths: Iterable[str], header: list[
           .option("mode", mode)
           .schema(schema)
           .csv(list(paths)))
-    return df.select(*header, F.col("_metadata.file_path").alias("file_path"))
+    extra = [CORRUPT_COLUMN] if mode == "PERMISSIVE" else []
+    return df.select(*header, *extra, F.col("_metadata.file_path").alias("file_path"))
 
 
 def read_snapshots(spark: SparkSession, files: list[tuple[str, str]], columns: list[str],

@@ -53,3 +53,24 @@ def test_extract_reports_empty_feeds(spark, small):
     tp = spark.read.parquet(f"{small}/track_pages.parquet").where("false")
     got = {r.entity: r.rows for r in extract_to_snapshots(ap, alp, tp, base, DEFAULT_RUN_DATE).collect()}
     assert got["albums"] == 0 and got["tracks"] == 0 and got["artists"] > 0
+
+
+def test_a_row_of_the_wrong_width_fails_its_file(spark, tmp_path):
+    # Made-up snapshot files: one clean, one with a row carrying an extra field.
+    good = tmp_path / "artists_2024_03_01.csv"
+    bad = tmp_path / "artists_2024_03_02.csv"
+    header = '"genre"#"name"#"id"#"popularity"#"followers"\n'
+    good.write_text(header + '"pop"#"A ""q"""#"A1"#"1"#"10"\n', encoding="utf-8")
+    bad.write_text(header + '"pop"#"B"#"B1"#"1"#"10"\n"rock"#"C"#"C1"#"2"#"20"#"x"\n', encoding="utf-8")
+    import datetime as dt
+
+    rows = [(str(good), dt.datetime(2024, 3, 2, 6), "genre#name#id#popularity#followers"),
+            (str(bad), dt.datetime(2024, 3, 2, 6), "genre#name#id#popularity#followers")]
+    manifest = spark.createDataFrame(rows, "file_path string, arrived_ts timestamp, header string")
+    wh = Warehouse(spark, scratch_dir(spark, "wrong-width"))
+    wh.load(manifest, CsvFeeds(spark, {r[0]: r[2] for r in rows}))
+    status = {r.file_path: r.status for r in wh.read("ledger").collect()}
+    assert status == {str(good): "finished", str(bad): "failed"}
+    assert [(r.artist_src_id, r.artist_nm) for r in wh.read("artists").where("artist_id != '-1'").collect()] == [
+        ("A1", 'A "q"')]
+    assert wh.landing("artists").count() == 1
