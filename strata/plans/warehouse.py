@@ -99,10 +99,17 @@ def _in_parallel(tasks: list[Callable[[], None]]) -> None:
 
 
 class Warehouse:
-    """One warehouse root: versioned store tables plus their commit log."""
+    """One warehouse root: versioned store tables plus their commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``overlap`` each table's store merge runs alongside its stage write
+    and computes the stage rows itself. That saves a sequential step per
+    table, which helps tiny batches, but computes every stage twice; the
+    default reads the written stage rows instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overlap: bool = False):
         self.spark = spark
+        self.overlap = overlap
         self.root = root.rstrip("/")
         self.log: dict[int, dict[str, list[int]]] = {}
         self.log_info: dict[int, tuple[str, dt.datetime | None]] = {}
@@ -325,8 +332,9 @@ class Warehouse:
 
         _in_parallel([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
 
-        # 3. stage and store, parents before children. A table's stage write and
-        #    its store merge both start from the landed rows, so they run together.
+        # 3. stage and store, parents before children. Each table's merge reads
+        #    its written stage rows, so the stage is computed once; tables split
+        #    from the same feed are written concurrently.
         c_fin = c_reg + 1
         dates = {ids[f.file_path]: f.snapshot_date for f in valid}
         for entity in FEED_COLUMNS:
@@ -349,11 +357,17 @@ class Warehouse:
                 hook(f"stage:{table}")
 
             def store_one(table: str, st: DataFrame) -> None:
-                versions[table] = self._merge(table, st, entity_dates, versions[table], c_fin)
+                source = st if self.overlap else self.stage(table, entity_ids)
+                versions[table] = self._merge(table, source, entity_dates, versions[table], c_fin)
                 hook(f"store:{table}")
 
-            _in_parallel([lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()]
-                         + [lambda t=t, st=st: store_one(t, st) for t, st in staged.items()])
+            stage_jobs = [lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()]
+            store_jobs = [lambda t=t, st=st: store_one(t, st) for t, st in staged.items()]
+            if self.overlap:
+                _in_parallel(stage_jobs + store_jobs)
+            else:
+                _in_parallel(stage_jobs)
+                _in_parallel(store_jobs)
 
         # 4. mark files finished (invalid ones failed) and commit the batch
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
