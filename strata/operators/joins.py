@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest table (in rows) that is broadcast on request; per-file and
 # per-commit tables stay far below it.
@@ -17,3 +18,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     hint, so adaptive execution picks the join from measured sizes.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A table built from driver-side metadata rows, broadcast when their count allows.
+
+    The row count is known on the driver, so no counting job is needed.
+    """
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= max_rows else df

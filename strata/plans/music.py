@@ -15,10 +15,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import small_table
 from strata.operators.merge import increment_view
 from strata.operators.stage import (
     stage_albums as _stage_albums,
@@ -91,6 +92,23 @@ def _manifest_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_load_ids(prepare_manifest(read_manifest(spark, data_dir)))
 
 
+_FILE_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("data_load_id", T.IntegerType()),
+    T.StructField("entity", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("valid", T.BooleanType()),
+])
+
+
+def _valid_files(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
+    """Valid snapshot files with load ids and dates: a small table built once on the driver."""
+    cols = _FILE_SCHEMA.fieldNames()
+    rows = [tuple(r[c] for c in cols) for r in _manifest_with_ids(spark, data_dir).select(*cols).collect()
+            if r.valid and (entity is None or r.entity == entity)]
+    return small_table(spark, rows, _FILE_SCHEMA)
+
+
 def register_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ids for every file, polls in arrival order and paths ascending within a poll."""
     return _manifest_with_ids(spark, data_dir).select(
@@ -100,9 +118,9 @@ def register_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- one batch of all valid files (no prior store) --------------------------
 def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Rows of every valid file of an entity, stamped with load ids, without writing."""
-    m = _manifest_with_ids(spark, data_dir).where(F.col("valid") & (F.col("entity") == entity))
+    m = _valid_files(spark, data_dir, entity)
     rows = spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet")
-    return rows.join(broadcast_if_small(m.select("file_path", "data_load_id")), "file_path").select(
+    return rows.join(m.select("file_path", "data_load_id"), "file_path").select(
         *FEED_COLUMNS[entity], "data_load_id")
 
 
@@ -136,9 +154,9 @@ def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest snapshot values of each artist id, with the genres of that same file."""
-    m = _manifest_with_ids(spark, data_dir).where(F.col("valid") & (F.col("entity") == "artists"))
+    m = _valid_files(spark, data_dir, "artists")
     rows = (spark.read.parquet(f"{data_dir}/artist_rows.parquet")
-            .join(broadcast_if_small(m.select("file_path", "data_load_id", "snapshot_date")), "file_path"))
+            .join(m.select("file_path", "data_load_id", "snapshot_date"), "file_path"))
     best = (rows.groupBy("id")
             .agg(F.max(F.struct("snapshot_date", "data_load_id", "name", "popularity", "followers")).alias("w"))
             .select("id", "w.*"))
@@ -153,10 +171,10 @@ def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid file: rows, distinct rows (NULL equals NULL) and rows removed."""
-    m = prepare_manifest(read_manifest(spark, data_dir)).where("valid").select("file_path")
+    m = _valid_files(spark, data_dir).select("file_path")
     parts = []
     for entity, table in _FEED_TABLES.items():
-        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").join(broadcast_if_small(m), "file_path", "left_semi")
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").join(m, "file_path", "left_semi")
         per_row = rows.groupBy("file_path", *FEED_COLUMNS[entity]).agg(F.count(F.lit(1)).alias("n"))
         parts.append(per_row.groupBy("file_path").agg(F.sum("n").alias("rows"),
                                                       F.count(F.lit(1)).alias("distinct_rows")))
@@ -197,7 +215,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity in FEED_COLUMNS:
         c = wh.landing(entity).groupBy("data_load_id").agg(F.count(F.lit(1)).alias("rows_landed"))
         counts = c if counts is None else counts.unionByName(c)
-    ledger = wh.read("ledger").select("file_path", "data_load_id")
+    ledger = wh.ledger_table().select("file_path", "data_load_id")
     return (ledger.join(counts, "data_load_id", "left")
             .select("file_path", "data_load_id", F.coalesce("rows_landed", F.lit(0)).alias("rows_landed")))
 
@@ -219,7 +237,7 @@ store_tracks = _store("tracks")
 
 def _batch_polls(wh: Warehouse) -> DataFrame:
     """Load id -> arrival poll for every registered file."""
-    return wh.read("ledger").select("data_load_id", "arrived_ts")
+    return wh.ledger_table().select("data_load_id", "arrived_ts")
 
 
 def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +249,8 @@ def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((commit, arrived))
     if not rows:
         return spark.createDataFrame([], "arrived_ts timestamp, inserted bigint, updated bigint, unchanged bigint")
-    versions = spark.createDataFrame(rows, "version int, arrived_ts timestamp")
-    hist = wh.table_history("artists").join(broadcast_if_small(versions), "version")
+    versions = small_table(spark, rows, "version int, arrived_ts timestamp")
+    hist = wh.table_history("artists").join(versions, "version")
     return (hist.groupBy("arrived_ts")
             .agg(F.count_if(F.col("_change") == "insert").alias("inserted"),
                  F.count_if(F.col("_change") == "update").alias("updated"),
@@ -242,7 +260,7 @@ def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, staged albums and tracks that point to the unknown artist or album."""
     wh = load_warehouse(spark, data_dir)
-    polls = broadcast_if_small(_batch_polls(wh))
+    polls = _batch_polls(wh)
     albums = wh.stage("albums").join(polls, "data_load_id")
     tracks = wh.stage("tracks").join(polls, "data_load_id")
 
@@ -284,15 +302,16 @@ def increment_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_snapshot_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored artists whose values come from a snapshot older than one loaded before it."""
     wh = load_warehouse(spark, data_dir)
-    m = prepare_manifest(read_manifest(spark, data_dir)).select("file_path", "snapshot_date")
-    ledger = wh.read("ledger").where(F.col("status") == FINISHED).join(m, "file_path").select(
-        "data_load_id", "snapshot_date")
-    held = (wh.stage("artists").select("artist_id", "data_load_id").distinct()
-            .join(broadcast_if_small(ledger), "data_load_id"))
+    ledger_rows = wh.ledger_rows()
+    dates = [(ledger_rows[r.file_path].data_load_id, r.snapshot_date)
+             for r in _valid_files(spark, data_dir, "artists").collect()
+             if r.file_path in ledger_rows and ledger_rows[r.file_path].status == FINISHED]
+    ledger = small_table(spark, dates, "data_load_id int, snapshot_date date")
+    stored_dates = small_table(spark, dates, "stored_id int, stored_snapshot_dt date")
+    held = wh.stage("artists").select("artist_id", "data_load_id").distinct().join(ledger, "data_load_id")
     stored = (wh.read("artists").where(F.col("artist_id") != "-1")
               .select("artist_id", "artist_src_id", F.col("data_load_id").alias("stored_id"))
-              .join(broadcast_if_small(ledger.withColumnRenamed("data_load_id", "stored_id")
-                                .withColumnRenamed("snapshot_date", "stored_snapshot_dt")), "stored_id"))
+              .join(stored_dates, "stored_id"))
     j = held.join(stored, "artist_id")
     newer_before = (F.col("data_load_id") < F.col("stored_id")) & (F.col("snapshot_date") > F.col("stored_snapshot_dt"))
     agg = j.groupBy("artist_id", "artist_src_id", "stored_id", "stored_snapshot_dt").agg(
@@ -332,8 +351,8 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and column: values too long, or not a 32-bit integer where one is declared."""
     wh = load_warehouse(spark, data_dir)
-    files = wh.read("ledger").select("data_load_id", "file_path")
-    parts = [audits.audit_columns(wh.landing(e).join(broadcast_if_small(files), "data_load_id"), e)
+    files = wh.ledger_table().select("data_load_id", "file_path")
+    parts = [audits.audit_columns(wh.landing(e).join(files, "data_load_id"), e)
              for e in FEED_COLUMNS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -385,10 +404,10 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], "arrived_ts timestamp, table_name string, inserted bigint, "
                                          "updated bigint, unchanged bigint, kept bigint")
-    versions = spark.createDataFrame(batches, "version int, arrived_ts timestamp")
+    versions = small_table(spark, batches, "version int, arrived_ts timestamp")
     parts = []
     for table in STORE_SCHEMAS:
-        hist = wh.table_history(table).join(broadcast_if_small(versions), "version")
+        hist = wh.table_history(table).join(versions, "version")
         parts.append(hist.groupBy("arrived_ts").agg(
             F.lit(table).alias("table_name"),
             F.count_if(F.col("_change") == "insert").alias("inserted"),

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strata.operators.joins import small_table
 from strata.operators.manifest import prepare_manifest
 from strata.operators.merge import attach_snapshot_dates, insert_new, latest_per_key, upsert
 from strata.operators.stage import (
@@ -233,6 +234,11 @@ class Warehouse:
         """The current ledger on the driver (one small row per file)."""
         return dict(self._ledger)
 
+    def ledger_table(self) -> DataFrame:
+        """The current ledger as a small local table, broadcast when its size allows."""
+        rows = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames()) for r in self._ledger.values()]
+        return small_table(self.spark, rows, LEDGER_SCHEMA)
+
     def load(self, manifest: DataFrame, feeds, until: dt.datetime | None = None,
              on_write: Callable[[str], None] | None = None) -> DataFrame:
         """Load every pending file, one batch per arrival poll, oldest poll first.
