@@ -101,11 +101,17 @@ _FILE_SCHEMA = T.StructType([
 ])
 
 
-def _valid_files(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
-    """Valid snapshot files with load ids and dates: a small table built once on the driver."""
+def _file_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Every snapshot file with its load id, entity, date and validity (driver-side metadata)."""
     cols = _FILE_SCHEMA.fieldNames()
-    rows = [tuple(r[c] for c in cols) for r in _manifest_with_ids(spark, data_dir).select(*cols).collect()
-            if r.valid and (entity is None or r.entity == entity)]
+    return [tuple(r[c] for c in cols) for r in _manifest_with_ids(spark, data_dir).select(*cols).collect()]
+
+
+def _valid_files(spark: SparkSession, data_dir: str, entity: str | None = None,
+                 files: list[tuple] | None = None) -> DataFrame:
+    """Valid snapshot files with load ids and dates, as a small broadcast table."""
+    rows = [r for r in (files if files is not None else _file_rows(spark, data_dir))
+            if r[4] and (entity is None or r[2] == entity)]
     return small_table(spark, rows, _FILE_SCHEMA)
 
 
@@ -116,9 +122,10 @@ def register_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- one batch of all valid files (no prior store) --------------------------
-def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str,
+                       files: list[tuple] | None = None) -> DataFrame:
     """Rows of every valid file of an entity, stamped with load ids, without writing."""
-    m = _valid_files(spark, data_dir, entity)
+    m = _valid_files(spark, data_dir, entity, files)
     rows = spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet")
     return rows.join(m.select("file_path", "data_load_id"), "file_path").select(
         *FEED_COLUMNS[entity], "data_load_id")
@@ -141,15 +148,17 @@ def stage_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Album rows of all valid files as one batch on an empty store."""
-    artists = _stage_artists(_all_valid_landing(spark, data_dir, "artists")).select("artist_id")
-    return _stage_albums(_all_valid_landing(spark, data_dir, "albums"), artists)
+    files = _file_rows(spark, data_dir)
+    artists = _all_valid_landing(spark, data_dir, "artists", files).select(F.md5("id").alias("artist_id"))
+    return _stage_albums(_all_valid_landing(spark, data_dir, "albums", files), artists)
 
 
 def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track rows of all valid files as one batch on an empty store."""
-    artists = _stage_artists(_all_valid_landing(spark, data_dir, "artists")).select("artist_id")
-    albums = _all_valid_landing(spark, data_dir, "albums").select(F.md5("album_id").alias("album_id"))
-    return _stage_tracks(_all_valid_landing(spark, data_dir, "tracks"), artists, albums)
+    files = _file_rows(spark, data_dir)
+    artists = _all_valid_landing(spark, data_dir, "artists", files).select(F.md5("id").alias("artist_id"))
+    albums = _all_valid_landing(spark, data_dir, "albums", files).select(F.md5("album_id").alias("album_id"))
+    return _stage_tracks(_all_valid_landing(spark, data_dir, "tracks", files), artists, albums)
 
 
 def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
