@@ -463,3 +463,24 @@ def top_tracks_per_artist(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     top = tracks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(artists, "artist_id").select("artist_src_id", "artist_nm", "rank", "track_src_id",
                                                  "track_nm", "track_popularity")
+
+
+def artist_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist rows each batch inserted or updated, with their new values and the change kind.
+
+    A change-data feed read from the versioned store: replaying it batch by
+    batch (later batches replacing earlier rows of the same artist) rebuilds
+    the final artist store.
+    """
+    wh = load_warehouse(spark, data_dir)
+    batches = [(c, arrived) for c, (phase, arrived) in sorted(wh.log_info.items())
+               if phase == "finish" and c in wh.versions("artists", c)]
+    if not batches:
+        return spark.createDataFrame([], "arrived_ts timestamp, change string, artist_id string, "
+                                         "artist_src_id string, artist_nm string, artist_popularity int, "
+                                         "artist_followers int, hdif string, data_load_id int")
+    versions = small_table(spark, batches, "version int, arrived_ts timestamp")
+    changed = (wh.table_history("artists").join(versions, "version")
+               .where(F.col("_change").isin("insert", "update")))
+    return changed.select("arrived_ts", F.col("_change").alias("change"),
+                          *STORE_SCHEMAS["artists"].fieldNames())

@@ -39,3 +39,17 @@ def test_genre_profile_and_top_tracks_follow_the_store(spark, small):
         want_top |= {(artists[a][1], i + 1, t[3]) for i, t in enumerate(ranked)}
     got_top = {(r.artist_src_id, r.rank, r.track_src_id) for r in music.top_tracks_per_artist(spark, small).collect()}
     assert got_top == want_top
+
+
+def test_change_feed_replays_to_the_store(spark, small):
+    feed = sorted(music.artist_change_feed(spark, small).collect(), key=lambda r: r.arrived_ts)
+    rebuilt = {}
+    for r in feed:
+        rebuilt[r.artist_id] = tuple(r)[2:]
+    store = {r.artist_id: tuple(r) for r in music.store_artists(spark, small).collect() if r.artist_id != "-1"}
+    assert rebuilt == store
+    counts = {r.arrived_ts: r.inserted + r.updated for r in music.classify_artist_changes(spark, small).collect()}
+    per_batch = {}
+    for r in feed:
+        per_batch[r.arrived_ts] = per_batch.get(r.arrived_ts, 0) + 1
+    assert per_batch == {k: v for k, v in counts.items() if v}
