@@ -276,13 +276,9 @@ class Warehouse:
 
     def _seed(self, hook: Callable[[str], None]) -> None:
         """Commit 1: the unknown artist and album, and empty versions of the rest."""
-        versions: dict[str, list[int]] = {}
-        for table in STORE_SCHEMAS:
-            if table in ("artists", "albums"):
-                self._write_version(table, _unknown_rows(self.spark, table), 1)
-                versions[table] = [1]
-            else:
-                versions[table] = []
+        seeded = ["artists", "albums"]
+        _in_parallel([lambda t=t: self._write_version(t, _unknown_rows(self.spark, t), 1) for t in seeded])
+        versions = {table: ([1] if table in seeded else []) for table in STORE_SCHEMAS}
         self._write_commit(1, versions, "seed", None)
         hook("seed")
 
