@@ -42,10 +42,12 @@ _loaded: dict[tuple[str, str, object], str] = {}
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot file manifest: path, arrival poll and header of every file."""
     return spark.read.parquet(f"{data_dir}/snapshot_files.parquet").select("file_path", "arrived_ts", "header")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> TableFeeds:
+    """The feed rows of every snapshot file, one table per entity."""
     return TableFeeds({e: spark.read.parquet(f"{data_dir}/{t}.parquet") for e, t in _FEED_TABLES.items()})
 
 

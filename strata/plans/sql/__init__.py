@@ -12,8 +12,10 @@ _DIR = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
+    """The SQL text stated for job ``name``."""
     return (_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in _DIR.glob("*.sql"))

@@ -140,9 +140,11 @@ class Warehouse:
 
     @property
     def commit(self) -> int:
+        """Number of the latest commit (0 for an empty warehouse)."""
         return max(self.log, default=0)
 
     def versions(self, table: str, commit: int | None = None) -> list[int]:
+        """Version folders that make up ``table`` as of a commit (default: the latest)."""
         c = self.commit if commit is None else commit
         return list(self.log.get(c, {}).get(table, []))
 

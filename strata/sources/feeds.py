@@ -30,6 +30,7 @@ class TableFeeds:
         return set()
 
     def rows(self, entity: str, files: list[str]) -> DataFrame:
+        """Raw rows of the given files: ``file_path`` and the feed columns."""
         cols = FEED_COLUMNS[entity]
         return self.tables[entity].where(F.col("file_path").isin(files)).select("file_path", *cols)
 
@@ -67,6 +68,7 @@ class CsvFeeds:
         return {r.file_path for r in out.collect()}
 
     def rows(self, entity: str, files: list[str]) -> DataFrame:
+        """Raw rows of the given files, each bound by its own header."""
         cols = FEED_COLUMNS[entity]
         parts = []
         for path in sorted(files):
