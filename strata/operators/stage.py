@@ -59,42 +59,50 @@ def lookup_key(df: DataFrame, src_col: str, parent_keys: DataFrame, out_col: str
     return joined.withColumn(out_col, key_or_unknown(F.col("_pk"))).drop("_sk", "_pk")
 
 
-def stage_albums(landing: DataFrame, artist_keys: DataFrame) -> DataFrame:
-    """Typed albums with completed dates and the artist resolved.
+def album_rows(resolved: DataFrame, artist_key: str = "_artist_key") -> DataFrame:
+    """Typed album stage rows from landing rows whose artist key is already resolved.
 
     The change hash covers the *source* artist id, so an album first stored
     with the unknown artist keeps it until a hashed field changes.
     """
-    resolved = lookup_key(landing, "artist_id", artist_keys, "_artist_key")
     return resolved.select(
         surrogate_key("album_id").alias("album_id"),
-        F.col("_artist_key").alias("artist_id"),
+        F.col(artist_key).alias("artist_id"),
         F.col("album_id").alias("album_src_id"),
         F.col("name").alias("album_nm"),
         complete_date("release_date").alias("release_dt"),
         cast_int("total_tracks").alias("total_tracks"),
         hash_diff(["artist_id", "name", "release_date", "total_tracks"]).alias("hdif"),
         F.col("data_load_id").cast("int"),
-    ).distinct()
+    )
 
 
-def stage_tracks(landing: DataFrame, artist_keys: DataFrame, album_keys: DataFrame) -> DataFrame:
-    """Typed tracks with album and artist resolved independently.
+def stage_albums(landing: DataFrame, artist_keys: DataFrame) -> DataFrame:
+    """Typed albums with completed dates and the artist resolved; distinct rows."""
+    return album_rows(lookup_key(landing, "artist_id", artist_keys, "_artist_key")).distinct()
+
+
+def track_rows(resolved: DataFrame, album_key: str = "_album_key", artist_key: str = "_artist_key") -> DataFrame:
+    """Typed track stage rows from landing rows whose album and artist keys are resolved.
 
     The change hash covers the *resolved* keys, so a track stored with an
     unknown parent is repaired when a later load sees the parent.
     """
-    resolved = lookup_key(landing, "album_id", album_keys, "_album_key")
-    resolved = lookup_key(resolved, "artist_id", artist_keys, "_artist_key")
     return resolved.select(
         surrogate_key("track_id").alias("track_id"),
-        F.col("_album_key").alias("album_id"),
-        F.col("_artist_key").alias("artist_id"),
+        F.col(album_key).alias("album_id"),
+        F.col(artist_key).alias("artist_id"),
         F.col("track_id").alias("track_src_id"),
         F.col("track_name").alias("track_nm"),
         cast_int("popularity").alias("track_popularity"),
         cast_int("duration_ms").alias("duration_ms"),
-        hash_diff([F.col("_artist_key"), F.col("_album_key"), "track_name", "popularity", "duration_ms"])
-        .alias("hdif"),
+        hash_diff([F.col(artist_key), F.col(album_key), "track_name", "popularity", "duration_ms"]).alias("hdif"),
         F.col("data_load_id").cast("int"),
-    ).distinct()
+    )
+
+
+def stage_tracks(landing: DataFrame, artist_keys: DataFrame, album_keys: DataFrame) -> DataFrame:
+    """Typed tracks with album and artist resolved independently; distinct rows."""
+    resolved = lookup_key(landing, "album_id", album_keys, "_album_key")
+    resolved = lookup_key(resolved, "artist_id", artist_keys, "_artist_key")
+    return track_rows(resolved).distinct()

@@ -4,9 +4,10 @@ Each public function takes ``(spark, data_dir)``, reads the snapshot manifest
 (``snapshot_files``) and the feed rows (``artist_rows``, ``album_rows``,
 ``track_rows``) from Parquet in that folder, and returns a DataFrame.
 
-The warehouse load is the expensive step; a session loads a given folder once
-into its checkpoint folder and every report over the loaded store reads that
-warehouse, as reports over a production warehouse would.
+Reports on the final store tables use :func:`final_store`, which rebuilds
+them in one Spark plan per table. Reports that need the load's own records
+(ledger, landing, stage rows, per-batch versions) use the incremental load,
+which a session runs once per folder into its checkpoint folder and reuses.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from strata.operators.stage import (
     stage_genres as _stage_genres,
     stage_tracks as _stage_tracks,
 )
+from strata.plans.rebuild import rebuild_store
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
@@ -72,6 +74,14 @@ def load_warehouse(spark: SparkSession, data_dir: str, until: dt.datetime | None
     return wh
 
 
+def final_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five store tables after loading every snapshot file, rebuilt in one pass per table.
+
+    Equal to the incremental load's final tables, without a loop over polls.
+    """
+    return rebuild_store(spark, read_manifest(spark, data_dir), read_feeds(spark, data_dir))
+
+
 # ---- manifest reports -------------------------------------------------------
 def parse_snapshot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity and snapshot date of each file, for routing."""
@@ -233,7 +243,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(table: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return load_warehouse(spark, data_dir).read(table).select(*STORE_SCHEMAS[table].fieldNames())
+        return final_store(spark, data_dir)[table].select(*STORE_SCHEMAS[table].fieldNames())
     run.__name__ = f"store_{table}"
     run.__doc__ = f"The {table} store table after loading every snapshot file."
     return run
@@ -333,17 +343,17 @@ def late_snapshot_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored artists per stored genre, stale bridge pairs included."""
-    wh = load_warehouse(spark, data_dir)
-    counts = wh.read("artist_genres").groupBy("genre_id").agg(F.countDistinct("artist_id").alias("artists"))
-    return (wh.read("genres").join(counts, "genre_id", "left")
+    store = final_store(spark, data_dir)
+    counts = store["artist_genres"].groupBy("genre_id").agg(F.countDistinct("artist_id").alias("artists"))
+    return (store["genres"].join(counts, "genre_id", "left")
             .select("genre_nm", F.coalesce("artists", F.lit(0)).alias("artists")))
 
 
 def album_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks stored per album against the track count its snapshot claims."""
-    wh = load_warehouse(spark, data_dir)
-    tracks = wh.read("tracks").groupBy("album_id").agg(F.count(F.lit(1)).alias("stored_tracks"))
-    albums = wh.read("albums").where(F.col("album_id") != "-1")
+    store = final_store(spark, data_dir)
+    tracks = store["tracks"].groupBy("album_id").agg(F.count(F.lit(1)).alias("stored_tracks"))
+    albums = store["albums"].where(F.col("album_id") != "-1")
     j = albums.join(tracks, "album_id", "left").withColumn("stored_tracks", F.coalesce("stored_tracks", F.lit(0)))
     return j.select("album_src_id", "total_tracks", "stored_tracks",
                     (F.col("total_tracks") - F.col("stored_tracks")).alias("missing"))
@@ -351,12 +361,14 @@ def album_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and repeated keys of the five store tables after the load."""
-    return audits.audit_primary_keys(load_warehouse(spark, data_dir).read)
+    store = final_store(spark, data_dir)
+    return audits.audit_primary_keys(lambda table: store[table])
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned and unknown references among the store tables after the load."""
-    return audits.audit_foreign_keys(load_warehouse(spark, data_dir).read)
+    store = final_store(spark, data_dir)
+    return audits.audit_foreign_keys(lambda table: store[table])
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,15 +449,15 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Joins the bridge to the artist store; a genre without stored artists
     shows zero artists and NULL statistics.
     """
-    wh = load_warehouse(spark, data_dir)
-    artists = wh.read("artists").where(F.col("artist_id") != "-1").select(
+    store = final_store(spark, data_dir)
+    artists = store["artists"].where(F.col("artist_id") != "-1").select(
         "artist_id", "artist_popularity", "artist_followers")
-    pairs = wh.read("artist_genres").select("genre_id", "artist_id").distinct().join(artists, "artist_id")
+    pairs = store["artist_genres"].select("genre_id", "artist_id").distinct().join(artists, "artist_id")
     stats = pairs.groupBy("genre_id").agg(
         F.count(F.lit(1)).alias("artists"),
         F.avg("artist_popularity").alias("mean_popularity"),
         F.sum(F.col("artist_followers").cast("bigint")).alias("total_followers"))
-    return (wh.read("genres").join(stats, "genre_id", "left")
+    return (store["genres"].join(stats, "genre_id", "left")
             .select("genre_nm", F.coalesce("artists", F.lit(0)).alias("artists"), "mean_popularity",
                     "total_followers"))
 
@@ -457,9 +469,9 @@ def top_tracks_per_artist(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     task before the shuffle, so an artist with a third of all tracks does not
     send them all to one task.
     """
-    wh = load_warehouse(spark, data_dir)
-    artists = wh.read("artists").where(F.col("artist_id") != "-1").select("artist_id", "artist_src_id", "artist_nm")
-    tracks = wh.read("tracks").where(F.col("artist_id") != "-1").select(
+    store = final_store(spark, data_dir)
+    artists = store["artists"].where(F.col("artist_id") != "-1").select("artist_id", "artist_src_id", "artist_nm")
+    tracks = store["tracks"].where(F.col("artist_id") != "-1").select(
         "artist_id", "track_src_id", "track_nm", "track_popularity")
     w = Window.partitionBy("artist_id").orderBy(F.col("track_popularity").desc_nulls_last(), "track_src_id")
     top = tracks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

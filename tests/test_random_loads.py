@@ -84,3 +84,14 @@ def test_random_feeds_match_the_replay(spark, tmp_path, seed):
     for table in ["artists", "genres", "artist_genres", "albums", "tracks"]:
         rows = {tuple(r) for r in getattr(music, f"store_{table}")(spark, data_dir).collect()}
         assert rows == set(store[table].values()), table
+
+
+@pytest.mark.parametrize("seed", [44, 55])
+def test_random_feeds_rebuild_in_one_pass(spark, tmp_path, seed):
+    from strata.plans.rebuild import rebuild_store
+
+    data_dir = build(tmp_path, seed)
+    _, store, _ = model.replay(data_dir)
+    rebuilt = rebuild_store(spark, music.read_manifest(spark, data_dir), music.read_feeds(spark, data_dir))
+    for table in ["artists", "genres", "artist_genres", "albums", "tracks"]:
+        assert {tuple(r) for r in rebuilt[table].collect()} == set(store[table].values()), table
