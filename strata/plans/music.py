@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +31,7 @@ from strata.operators.stage import (
     stage_tracks as _stage_tracks,
 )
 from strata.plans.rebuild import rebuild_store
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import Warehouse, run_concurrently
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
 from strata.specs import FEED_COLUMNS, FINISHED, STORE_SCHEMAS
@@ -74,12 +75,29 @@ def load_warehouse(spark: SparkSession, data_dir: str, until: dt.datetime | None
     return wh
 
 
+_rebuilt: dict[tuple[str, str], str] = {}
+
+
 def final_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five store tables after loading every snapshot file, rebuilt in one pass per table.
 
     Equal to the incremental load's final tables, without a loop over polls.
+    The first call of a session writes them below the checkpoint folder (the
+    five writes run concurrently); later calls read those tables.
     """
-    return rebuild_store(spark, read_manifest(spark, data_dir), read_feeds(spark, data_dir))
+    memo = (spark.sparkContext.applicationId, data_dir)
+    root = _rebuilt.get(memo)
+    if root is not None:
+        try:
+            return {t: spark.read.schema(STORE_SCHEMAS[t]).parquet(f"{root}/{t}") for t in STORE_SCHEMAS}
+        except AnalysisException:
+            del _rebuilt[memo]  # its folder is gone: rebuild
+    root = scratch_dir(spark, "store")
+    tables = rebuild_store(spark, read_manifest(spark, data_dir), read_feeds(spark, data_dir))
+    run_concurrently([lambda t=t, df=df: df.write.mode("overwrite").parquet(f"{root}/{t}")
+                      for t, df in tables.items()])
+    _rebuilt[memo] = root
+    return {t: spark.read.schema(STORE_SCHEMAS[t]).parquet(f"{root}/{t}") for t in STORE_SCHEMAS}
 
 
 # ---- manifest reports -------------------------------------------------------

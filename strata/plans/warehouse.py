@@ -88,7 +88,7 @@ def _unknown_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([tuple(values)], schema).withColumn("_change", F.lit("seed"))
 
 
-def _in_parallel(tasks: list[Callable[[], None]]) -> None:
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
     """Run independent Spark jobs concurrently from driver threads; re-raise the first error."""
     if len(tasks) <= 1:
         for t in tasks:
@@ -279,7 +279,7 @@ class Warehouse:
     def _seed(self, hook: Callable[[str], None]) -> None:
         """Commit 1: the unknown artist and album, and empty versions of the rest."""
         seeded = ["artists", "albums"]
-        _in_parallel([lambda t=t: self._write_version(t, _unknown_rows(self.spark, t), 1) for t in seeded])
+        run_concurrently([lambda t=t: self._write_version(t, _unknown_rows(self.spark, t), 1) for t in seeded])
         versions = {table: ([1] if table in seeded else []) for table in STORE_SCHEMAS}
         self._write_commit(1, versions, "seed", None)
         hook("seed")
@@ -334,7 +334,7 @@ class Warehouse:
             self._write_partitions("landing", entity, landed)
             hook(f"landing:{entity}")
 
-        _in_parallel([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
+        run_concurrently([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
 
         # 3. stage and store, parents before children. Each table's merge reads
         #    its written stage rows, so the stage is computed once; tables split
@@ -368,10 +368,10 @@ class Warehouse:
             stage_jobs = [lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()]
             store_jobs = [lambda t=t, st=st: store_one(t, st) for t, st in staged.items()]
             if self.overlap:
-                _in_parallel(stage_jobs + store_jobs)
+                run_concurrently(stage_jobs + store_jobs)
             else:
-                _in_parallel(stage_jobs)
-                _in_parallel(store_jobs)
+                run_concurrently(stage_jobs)
+                run_concurrently(store_jobs)
 
         # 4. mark files finished (invalid ones failed) and commit the batch
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
