@@ -74,18 +74,21 @@ class ManifestFile:
     valid: bool
 
 
-def _unknown_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The unknown member: '-1' in every text column, -1 in every number, no date."""
-    schema = STORE_SCHEMAS[table]
+def unknown_member(spark: SparkSession, table: str) -> DataFrame:
+    """The unknown member row: '-1' in every text column, -1 in every number, no date."""
     values = []
-    for f in schema.fields:
+    for f in STORE_SCHEMAS[table].fields:
         if isinstance(f.dataType, T.StringType):
             values.append("-1")
         elif isinstance(f.dataType, T.IntegerType):
             values.append(-1)
         else:
             values.append(None)
-    return spark.createDataFrame([tuple(values)], schema).withColumn("_change", F.lit("seed"))
+    return spark.createDataFrame([tuple(values)], STORE_SCHEMAS[table])
+
+
+def _unknown_rows(spark: SparkSession, table: str) -> DataFrame:
+    return unknown_member(spark, table).withColumn("_change", F.lit("seed"))
 
 
 def run_concurrently(tasks: list[Callable[[], None]]) -> None:
