@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, packing, token_files
+from strata.llm import bpe, exact, language, packing, quality, repeats, sharding, simhash, token_files
 from strata.session import scratch_dir
 
 
@@ -35,3 +35,44 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack_documents(documents(spark, data_dir), bpe.tokenizer_file(bpe.WORD_FILE))
     return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's measures and whether it is good enough to train on."""
+    docs = documents(spark, data_dir)
+    model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.judge(docs.select("doc_id", "text"), model).select(
+        "doc_id", *[f"verdict.{m}" for m in quality.MEASURES], "verdict.base_failed", "verdict.kept", "verdict.probability")
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the 200-byte strings that the corpus holds more than once."""
+    return repeats.remove_repeats(documents(spark, data_dir), scratch_dir(spark, "repeats")).select(
+        "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and its slot there; shards have nearly equal bytes and equal texts stay together."""
+    return sharding.deal_shards(documents(spark, data_dir), scratch_dir(spark, "shards")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts and the document that stays of it."""
+    docs = documents(spark, data_dir)
+    return exact.find_copies(docs, exact.build_index(docs, scratch_dir(spark, "exact")))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document of its near-duplicate group."""
+    found = simhash.near_duplicates(documents(spark, data_dir), scratch_dir(spark, "simhash"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language, learned from two thirds of the labelled documents."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.train(docs.where(~held_out), scratch_dir(spark, "language"))
+    return language.identify(docs, model, keep=[held_out.alias("held_out")])
