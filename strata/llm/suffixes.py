@@ -103,16 +103,18 @@ def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None)
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """Whole 8-byte words, up to ``limit`` bytes, that each suffix of ``order`` shares with the one before it.
+    """How many bytes, up to ``limit``, each suffix of ``order`` shares with the one before it.
 
-    The result is in bytes and exact where it reaches ``limit``, a multiple of 8.
+    Lengths below the limit are rounded down to whole 8-byte words.
     """
     words = _words(data, limit)
     shared = np.zeros(len(order), np.int64)
     at = np.arange(1, len(order))
     for done in range(0, limit, WORD):
-        at = at[words[order[at] + done] == words[order[at - 1] + done]]
-        shared[at] = done + WORD
+        # Of the last word only the bytes within the limit count.
+        differ = words[order[at] + done] ^ words[order[at - 1] + done]
+        at = at[differ >> np.uint64(8 * max(0, done + WORD - limit)) == 0]
+        shared[at] = min(done + WORD, limit)
     return shared
 
 
