@@ -95,10 +95,8 @@ def find_copies(documents: DataFrame, index: DataFrame, id_column: str = "doc_id
 
 
 def drop_copies(documents: DataFrame, index: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.
-
-    The rows to drop are few next to the corpus, so their ids are joined rather than all texts.
-    """
-    dropped = find_copies(documents, index, id_column, text_column).where(~F.col("kept")).select(F.col(id_column).alias("id"), "text_sha256")
+    """The documents that stay, with all their columns."""
+    dropped = broadcast_if_small(find_copies(documents, index, id_column, text_column).where(~F.col("kept"))
+                                 .select(F.col(id_column).alias("id"), "text_sha256"))
     digest = F.sha2(_text(text_column), 256)
     return documents.join(dropped, documents[id_column].eqNullSafe(dropped["id"]) & (digest == dropped["text_sha256"]), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, language, packing, quality, repeats, sharding, simhash, token_files
+from strata.llm import bpe, exact, language, packing, privacy, quality, repeats, sharding, simhash, token_files
 from strata.session import scratch_dir
 
 
@@ -64,6 +64,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.find_copies(docs, exact.build_index(docs, scratch_dir(spark, "exact")))
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's personal data: matches per kind, and all spans with the terms that disclose them."""
+    found = privacy.protect(documents(spark, data_dir).select("doc_id", "text"), scratch_dir(spark, "privacy"))
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    kinds = [k for k in privacy.LABELS if k != "term"]
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = simhash.near_duplicates(documents(spark, data_dir), scratch_dir(spark, "simhash"))
