@@ -2,10 +2,10 @@
 
 from strata.functions.keys import (
     UNKNOWN_KEY,
+    cast_double,
     cast_int,
     complete_date,
     hash_diff,
-    is_int_text,
     key_or_unknown,
     surrogate_key,
 )
@@ -18,10 +18,10 @@ from strata.functions.names import (
 
 __all__ = [
     "UNKNOWN_KEY",
+    "cast_double",
     "cast_int",
     "complete_date",
     "hash_diff",
-    "is_int_text",
     "key_or_unknown",
     "surrogate_key",
     "snapshot_date",

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 UNKNOWN_KEY = "-1"
 
 # Text accepted as a 32-bit integer: optional sign, then ASCII digits only.
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end of the text, where ``$`` would also allow a line break.
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+
+# Text accepted as a decimal number, with or without an exponent.
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -40,11 +44,6 @@ def hash_diff(cols: list[str | Column], trim: bool = True, sep: str = "|") -> Co
     return F.md5(F.concat(*parts))
 
 
-def is_int_text(c: str | Column) -> Column:
-    """True when the text, after trimming spaces, is a sign and digits only."""
-    return F.trim(_col(c)).rlike(_INT_PATTERN)
-
-
 def cast_int(c: str | Column, trim: bool = True) -> Column:
     """Text to a 32-bit integer; anything else (junk, decimals, overflow) is NULL.
 
@@ -55,6 +54,12 @@ def cast_int(c: str | Column, trim: bool = True) -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast("int"))
 
 
+def cast_double(c: str | Column) -> Column:
+    """Text to a double if it is written as a decimal number; suffixes, hexadecimal digits and words are NULL."""
+    t = _col(c)
+    return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def key_or_unknown(c: str | Column) -> Column:
     """Replace a missing key by the unknown member's key (a string literal)."""
     return F.coalesce(_col(c), F.lit(UNKNOWN_KEY))
@@ -68,8 +73,8 @@ def complete_date(c: str | Column) -> Column:
     """
     t = F.trim(_col(c))
     full = (
-        F.when(t.rlike(r"^[0-9]{4}$"), F.concat(t, F.lit("-01-01")))
-        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.concat(t, F.lit("-01")))
-        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t)
+        F.when(t.rlike(r"^[0-9]{4}\z"), F.concat(t, F.lit("-01-01")))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.concat(t, F.lit("-01")))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t)
     )
     return F.when(~t.startswith("0000"), F.try_to_date(full, "yyyy-MM-dd"))

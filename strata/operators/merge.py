@@ -40,53 +40,22 @@ def rank_snapshots(increment: DataFrame, keys: list[str]) -> Column:
     return F.row_number().over(w)
 
 
-def attach_snapshot_dates(stage: DataFrame, load_dates: dict[int, object]) -> DataFrame:
-    """Add each row's snapshot date from its load id; rows of unknown loads drop out.
+def changed_rows(store: DataFrame, winners: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The winners that a type-1 upsert inserts or updates, with ``_change``.
 
-    ``load_dates`` maps the batch's load ids to their file's snapshot date. It
-    has one entry per file of the batch, so it travels as a literal map.
+    A new key is an 'insert', a stored key whose hash differs an 'update'. Other
+    winners change nothing and are left out, and so are stored keys that the
+    batch lacks: they are never removed.
     """
-    if not load_dates:
-        return stage.where(F.lit(False)).withColumn("snapshot_date", F.lit(None).cast("date"))
-    pairs = []
-    for load_id, day in sorted(load_dates.items()):
-        pairs += [F.lit(int(load_id)), F.lit(day).cast("date")]
-    lookup = F.create_map(*pairs)
-    return (stage.where(F.col("data_load_id").isin(list(load_dates)))
-            .withColumn("snapshot_date", F.element_at(lookup, F.col("data_load_id"))))
-
-
-def classify_changes(store_hdif: Column, new_hdif: Column, in_store: Column, in_batch: Column) -> Column:
-    """insert / update / unchanged for batch keys; kept for store-only keys."""
-    return (F.when(~in_store, F.lit("insert"))
-            .when(~in_batch, F.lit("kept"))
-            .when(~store_hdif.eqNullSafe(new_hdif), F.lit("update"))
-            .otherwise(F.lit("unchanged")))
-
-
-def upsert(store: DataFrame, winners: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Type-1 upsert in one full outer join.
-
-    New keys are inserted; a stored key whose hash differs takes the winner's
-    values, hash and load id; otherwise the stored row stays as it was. Keys
-    are never removed. The result carries ``_change`` for load reports.
-    """
-    s = store.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in columns if c not in keys],
-                     F.lit(True).alias("_in_s"))
-    w = winners.select(*keys, *[F.col(c).alias(f"_w_{c}") for c in columns if c not in keys],
-                       F.lit(True).alias("_in_w"))
-    j = s.join(w, keys, "full_outer")
-    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    in_w = F.coalesce(F.col("_in_w"), F.lit(False))
-    change = classify_changes(F.col("_s_hdif"), F.col("_w_hdif"), in_s, in_w)
-    take_new = change.isin("insert", "update")
-    out = [F.col(c) if c in keys else F.when(take_new, F.col(f"_w_{c}")).otherwise(F.col(f"_s_{c}")).alias(c)
-           for c in columns]
-    return j.select(*out, change.alias("_change"))
+    held = store.select(*keys, F.col("hdif").alias("_hdif"), F.lit(True).alias("_held"))
+    change = (F.when(F.col("_held").isNull(), F.lit("insert"))
+              .when(~F.col("_hdif").eqNullSafe(F.col("hdif")), F.lit("update")))
+    return (winners.join(held, keys, "left").select(*columns, change.alias("_change"))
+            .where(F.col("_change").isNotNull()))
 
 
 def insert_new(store: DataFrame, winners: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Rows of unseen keys only, for tables that are appended to and never updated."""
+    """Rows of keys that ``store`` lacks, for tables that are appended to and never updated."""
     return (winners.join(store.select(*keys), keys, "left_anti")
             .select(*columns, F.lit("insert").alias("_change")))
 

@@ -49,11 +49,11 @@ def stage_artist_genres(landing: DataFrame) -> DataFrame:
 def lookup_key(df: DataFrame, src_col: str, parent_keys: DataFrame, out_col: str) -> DataFrame:
     """Resolve a source id to its parent's surrogate key, or the unknown member.
 
-    ``parent_keys`` holds one column of existing keys. It is made distinct so
-    the left join cannot multiply rows; adaptive execution broadcasts it when
-    its measured size allows and splits skewed partitions otherwise.
+    ``parent_keys`` holds one column with each existing key once, read from
+    written tables. Grouping it here would keep Spark from splitting a parent
+    that many rows point to.
     """
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).distinct()
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk"))
     joined = (df.withColumn("_sk", surrogate_key(src_col))
               .join(keys, F.col("_sk") == F.col("_pk"), "left"))
     return joined.withColumn(out_col, key_or_unknown(F.col("_pk"))).drop("_sk", "_pk")

@@ -4,21 +4,23 @@ Each public function takes ``(spark, data_dir)``, reads the snapshot manifest
 (``snapshot_files``) and the feed rows (``artist_rows``, ``album_rows``,
 ``track_rows``) from Parquet in that folder, and returns a DataFrame.
 
-Reports on the final store tables use :func:`final_store`, which rebuilds
+Reports on the final store tables use :class:`FinalStore`, which rebuilds
 them in one Spark plan per table. Reports that need the load's own records
-(ledger, landing, stage rows, per-batch versions) use the incremental load,
-which a session runs once per folder into its checkpoint folder and reuses.
+(ledger, landing, stage rows, changes per batch) use the incremental load,
+which a session keeps per folder below its checkpoint folder and goes on with.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions import surrogate_key
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
 from strata.operators.joins import small_table
@@ -30,20 +32,17 @@ from strata.operators.stage import (
     stage_genres as _stage_genres,
     stage_tracks as _stage_tracks,
 )
-from strata.plans.rebuild import rebuild_store
-from strata.plans.warehouse import Warehouse, run_concurrently
+from strata.plans.rebuild import rebuild_table
+from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
-from strata.specs import FEED_COLUMNS, FINISHED, STORE_SCHEMAS
+from strata.specs import FEED_COLUMNS, FINISHED, STORE_KEYS, STORE_SCHEMAS
 
 _FEED_TABLES = {"artists": "artist_rows", "albums": "album_rows", "tracks": "track_rows"}
 
 # Poll used by the pending-files report unless another is given.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
-_loaded: dict[tuple[str, str, object], str] = {}
-
-
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot file manifest: path, arrival poll and header of every file."""
     return spark.read.parquet(f"{data_dir}/snapshot_files.parquet").select("file_path", "arrived_ts", "header")
@@ -54,50 +53,61 @@ def read_feeds(spark: SparkSession, data_dir: str) -> TableFeeds:
     return TableFeeds({e: spark.read.parquet(f"{data_dir}/{t}.parquet") for e, t in _FEED_TABLES.items()})
 
 
+_loaded: dict[tuple[str, str, object], str] = {}
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, until: dt.datetime | None = None,
                    root: str | None = None) -> Warehouse:
     """Load the folder's snapshot files into a warehouse and return it.
 
     Without ``root`` the warehouse goes to a new folder below the checkpoint
-    folder, and later calls of the same session reuse it.
+    folder. Later calls of the same session go on with it and load the files
+    that have arrived since.
     """
     memo = (spark.sparkContext.applicationId, data_dir, until)
-    if root is None and memo in _loaded:
-        wh = Warehouse(spark, _loaded[memo])
-        if wh.commit > 0:
-            return wh
-        del _loaded[memo]  # its folder is gone: load again
-    target = root or scratch_dir(spark, "warehouse")
+    target = root or _loaded.get(memo) or scratch_dir(spark, "warehouse")
     wh = Warehouse(spark, target)
-    wh.load(read_manifest(spark, data_dir), read_feeds(spark, data_dir), until=until)
+    wh.load(read_manifest(spark, data_dir), read_feeds(spark, data_dir), until=until, retry_failed=root is not None)
     if root is None:
         _loaded[memo] = target
     return wh
 
 
-_rebuilt: dict[tuple[str, str], str] = {}
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the input files, which change when an input does."""
+    found = []
+    for table in ["snapshot_files", *_FEED_TABLES.values()]:
+        meta = spark.read.parquet(f"{data_dir}/{table}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time").alias("time"))
+        found += [tuple(r) for r in meta.distinct().collect()]
+    return tuple(sorted(found))
 
 
-def final_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five store tables after loading every snapshot file, rebuilt in one pass per table.
+class FinalStore:
+    """The store tables after loading every snapshot file, each rebuilt in one pass when it is first read.
 
-    Equal to the incremental load's final tables, without a loop over polls.
-    The first call of a session writes them below the checkpoint folder (the
-    five writes run concurrently); later calls read those tables.
+    Equal to the incremental load's final tables, without a loop over polls. A
+    session writes each table once below the checkpoint folder and reads it from
+    there until an input changes.
     """
-    memo = (spark.sparkContext.applicationId, data_dir)
-    root = _rebuilt.get(memo)
-    if root is not None:
-        try:
-            return {t: spark.read.schema(STORE_SCHEMAS[t]).parquet(f"{root}/{t}") for t in STORE_SCHEMAS}
-        except AnalysisException:
-            del _rebuilt[memo]  # its folder is gone: rebuild
-    root = scratch_dir(spark, "store")
-    tables = rebuild_store(spark, read_manifest(spark, data_dir), read_feeds(spark, data_dir))
-    run_concurrently([lambda t=t, df=df: df.write.mode("overwrite").parquet(f"{root}/{t}")
-                      for t, df in tables.items()])
-    _rebuilt[memo] = root
-    return {t: spark.read.schema(STORE_SCHEMAS[t]).parquet(f"{root}/{t}") for t in STORE_SCHEMAS}
+
+    _written: dict[tuple, str] = {}
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self.memo = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir))
+
+    def __getitem__(self, table: str) -> DataFrame:
+        folder = self._written.get((*self.memo, table))
+        if folder is not None:
+            try:
+                return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(folder)
+            except AnalysisException:
+                pass  # its folder is gone: rebuild
+        folder = scratch_dir(self.spark, f"store-{table}")
+        rebuild_table(self.spark, read_manifest(self.spark, self.data_dir), read_feeds(self.spark, self.data_dir), table).write.parquet(folder)
+        self._written[(*self.memo, table)] = folder
+        return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(folder)
 
 
 # ---- manifest reports -------------------------------------------------------
@@ -176,18 +186,25 @@ def stage_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_artist_genres(_all_valid_landing(spark, data_dir, "artists"))
 
 
+def _written_keys(rows: DataFrame, source_id: str) -> DataFrame:
+    """The distinct keys of ``rows`` as a written table, so joins with it can split hot keys."""
+    folder = scratch_dir(rows.sparkSession, "keys")
+    rows.select(surrogate_key(source_id).alias("key")).where("key IS NOT NULL").distinct().write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def stage_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Album rows of all valid files as one batch on an empty store."""
     files = _file_rows(spark, data_dir)
-    artists = _all_valid_landing(spark, data_dir, "artists", files).select(F.md5("id").alias("artist_id"))
+    artists = _written_keys(_all_valid_landing(spark, data_dir, "artists", files), "id")
     return _stage_albums(_all_valid_landing(spark, data_dir, "albums", files), artists)
 
 
 def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track rows of all valid files as one batch on an empty store."""
     files = _file_rows(spark, data_dir)
-    artists = _all_valid_landing(spark, data_dir, "artists", files).select(F.md5("id").alias("artist_id"))
-    albums = _all_valid_landing(spark, data_dir, "albums", files).select(F.md5("album_id").alias("album_id"))
+    artists = _written_keys(_all_valid_landing(spark, data_dir, "artists", files), "id")
+    albums = _written_keys(_all_valid_landing(spark, data_dir, "albums", files), "album_id")
     return _stage_tracks(_all_valid_landing(spark, data_dir, "tracks", files), artists, albums)
 
 
@@ -254,14 +271,14 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity in FEED_COLUMNS:
         c = wh.landing(entity).groupBy("data_load_id").agg(F.count(F.lit(1)).alias("rows_landed"))
         counts = c if counts is None else counts.unionByName(c)
-    ledger = wh.ledger_table().select("file_path", "data_load_id")
+    ledger = wh.read("ledger").select("file_path", "data_load_id")
     return (ledger.join(counts, "data_load_id", "left")
             .select("file_path", "data_load_id", F.coalesce("rows_landed", F.lit(0)).alias("rows_landed")))
 
 
 def _store(table: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return final_store(spark, data_dir)[table].select(*STORE_SCHEMAS[table].fieldNames())
+        return FinalStore(spark, data_dir)[table].select(*STORE_SCHEMAS[table].fieldNames())
     run.__name__ = f"store_{table}"
     run.__doc__ = f"The {table} store table after loading every snapshot file."
     return run
@@ -274,53 +291,44 @@ store_albums = _store("albums")
 store_tracks = _store("tracks")
 
 
-def _batch_polls(wh: Warehouse) -> DataFrame:
-    """Load id -> arrival poll for every registered file."""
-    return wh.ledger_table().select("data_load_id", "arrived_ts")
+def _changes_per_batch(wh: Warehouse, table: str) -> DataFrame:
+    """Keys inserted, updated and unchanged by each batch that held valid files for ``table``."""
+    keys = STORE_KEYS[table]
+    polls = wh.read("ledger").select("data_load_id", "arrived_ts")
+    staged = (wh.stage(table).dropna(subset=keys).join(polls, "data_load_id").select("arrived_ts", *keys).distinct()
+              .groupBy("arrived_ts").agg(F.count(F.lit(1)).alias("staged")))
+    changed = wh.changes(table).groupBy("arrived_ts").agg(F.count_if(F.col("_change") == "insert").alias("inserted"),
+                                                          F.count_if(F.col("_change") == "update").alias("updated"))
+    none = {"staged": 0, "inserted": 0, "updated": 0}
+    return (wh.batches(table).select("arrived_ts").distinct().join(staged, "arrived_ts", "left").join(changed, "arrived_ts", "left").fillna(none)
+            .select("arrived_ts", "inserted", "updated", (F.col("staged") - F.col("inserted") - F.col("updated")).alias("unchanged")))
 
 
 def classify_artist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists inserted, updated and unchanged by each batch that carried artists."""
-    wh = load_warehouse(spark, data_dir)
-    rows = []
-    for commit, (phase, arrived) in sorted(wh.log_info.items()):
-        if phase == "finish" and commit in wh.versions("artists", commit):
-            rows.append((commit, arrived))
-    if not rows:
-        return spark.createDataFrame([], "arrived_ts timestamp, inserted bigint, updated bigint, unchanged bigint")
-    versions = small_table(spark, rows, "version int, arrived_ts timestamp")
-    hist = wh.table_history("artists").join(versions, "version")
-    return (hist.groupBy("arrived_ts")
-            .agg(F.count_if(F.col("_change") == "insert").alias("inserted"),
-                 F.count_if(F.col("_change") == "update").alias("updated"),
-                 F.count_if(F.col("_change") == "unchanged").alias("unchanged")))
+    return _changes_per_batch(load_warehouse(spark, data_dir), "artists")
 
 
 def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, staged albums and tracks that point to the unknown artist or album."""
+    """Per batch with a valid file of the child, its staged rows and those that point to the unknown parent."""
     wh = load_warehouse(spark, data_dir)
-    polls = _batch_polls(wh)
-    albums = wh.stage("albums").join(polls, "data_load_id")
-    tracks = wh.stage("tracks").join(polls, "data_load_id")
+    polls = wh.read("ledger").select("data_load_id", "arrived_ts")
 
-    def count(df: DataFrame, col: str, edge: str) -> DataFrame:
-        return df.groupBy("arrived_ts").agg(F.lit(edge).alias("edge"),
-                                            F.count(F.lit(1)).alias("staged_rows"),
-                                            F.count_if(F.col(col) == "-1").alias("unknown"))
+    def count(table: str, col: str, edge: str) -> DataFrame:
+        counts = wh.stage(table).join(polls, "data_load_id").groupBy("arrived_ts").agg(
+            F.count(F.lit(1)).alias("staged_rows"), F.count_if(F.col(col) == "-1").alias("unknown"))
+        return (wh.batches(table).select("arrived_ts").distinct().join(counts, "arrived_ts", "left").fillna(0, ["staged_rows", "unknown"])
+                .select("arrived_ts", F.lit(edge).alias("edge"), "staged_rows", "unknown"))
 
-    return (count(albums, "artist_id", "albums_artist")
-            .unionByName(count(tracks, "album_id", "tracks_album"))
-            .unionByName(count(tracks, "artist_id", "tracks_artist")))
+    return (count("albums", "artist_id", "albums_artist")
+            .unionByName(count("tracks", "album_id", "tracks_album"))
+            .unionByName(count("tracks", "artist_id", "tracks_artist")))
 
 
 def increment_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The increment view of the first batch that carried valid artists files."""
     wh = load_warehouse(spark, data_dir)
-    first = None
-    for commit, (phase, arrived) in sorted(wh.log_info.items()):
-        if phase == "finish" and commit in wh.versions("artists", commit):
-            first = commit
-            break
+    first = next((c for c in wh.changed["artists"] if wh.commits[c][0] == "finish"), None)
     cols = ("artist_id string, hdif string, data_load_id int, file_path string, snapshot_date date, rn int, "
             "ds_artist_id string")
     if first is None:
@@ -341,12 +349,9 @@ def increment_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_snapshot_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored artists whose values come from a snapshot older than one loaded before it."""
     wh = load_warehouse(spark, data_dir)
-    ledger_rows = wh.ledger_rows()
-    dates = [(ledger_rows[r.file_path].data_load_id, r.snapshot_date)
-             for r in _valid_files(spark, data_dir, "artists").collect()
-             if r.file_path in ledger_rows and ledger_rows[r.file_path].status == FINISHED]
-    ledger = small_table(spark, dates, "data_load_id int, snapshot_date date")
-    stored_dates = small_table(spark, dates, "stored_id int, stored_snapshot_dt date")
+    ledger = (parse_snapshot_names(spark, data_dir).where("entity = 'artists'")
+              .join(wh.read("ledger").where(F.col("status") == FINISHED), "file_path").select("data_load_id", "snapshot_date"))
+    stored_dates = ledger.select(F.col("data_load_id").alias("stored_id"), F.col("snapshot_date").alias("stored_snapshot_dt"))
     held = wh.stage("artists").select("artist_id", "data_load_id").distinct().join(ledger, "data_load_id")
     stored = (wh.read("artists").where(F.col("artist_id") != "-1")
               .select("artist_id", "artist_src_id", F.col("data_load_id").alias("stored_id"))
@@ -361,7 +366,7 @@ def late_snapshot_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored artists per stored genre, stale bridge pairs included."""
-    store = final_store(spark, data_dir)
+    store = FinalStore(spark, data_dir)
     counts = store["artist_genres"].groupBy("genre_id").agg(F.countDistinct("artist_id").alias("artists"))
     return (store["genres"].join(counts, "genre_id", "left")
             .select("genre_nm", F.coalesce("artists", F.lit(0)).alias("artists")))
@@ -369,7 +374,7 @@ def artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def album_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks stored per album against the track count its snapshot claims."""
-    store = final_store(spark, data_dir)
+    store = FinalStore(spark, data_dir)
     tracks = store["tracks"].groupBy("album_id").agg(F.count(F.lit(1)).alias("stored_tracks"))
     albums = store["albums"].where(F.col("album_id") != "-1")
     j = albums.join(tracks, "album_id", "left").withColumn("stored_tracks", F.coalesce("stored_tracks", F.lit(0)))
@@ -378,21 +383,19 @@ def album_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL and repeated keys of the five store tables after the load."""
-    store = final_store(spark, data_dir)
-    return audits.audit_primary_keys(lambda table: store[table])
+    """NULL and repeated keys of the five store tables that the load wrote."""
+    return audits.audit_primary_keys(load_warehouse(spark, data_dir).read)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphaned and unknown references among the store tables after the load."""
-    store = final_store(spark, data_dir)
-    return audits.audit_foreign_keys(lambda table: store[table])
+    """Orphaned and unknown references among the store tables that the load wrote."""
+    return audits.audit_foreign_keys(load_warehouse(spark, data_dir).read)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and column: values too long, or not a 32-bit integer where one is declared."""
     wh = load_warehouse(spark, data_dir)
-    files = wh.ledger_table().select("data_load_id", "file_path")
+    files = wh.read("ledger").select("data_load_id", "file_path")
     parts = [audits.audit_columns(wh.landing(e).join(files, "data_load_id"), e)
              for e in FEED_COLUMNS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -435,30 +438,16 @@ def resume_ingest(spark: SparkSession, data_dir: str, stop_points: tuple[int, ..
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and store table: rows inserted, updated, unchanged and kept.
+    """Per batch and store table: keys inserted, updated, unchanged, and kept although the batch lacks them.
 
-    Read from the change flag each store version carries, so the report
-    costs no extra work during the load. Append-only tables only ever insert.
+    Append-only tables only ever insert.
     """
     wh = load_warehouse(spark, data_dir)
-    batches = [(c, arrived) for c, (phase, arrived) in sorted(wh.log_info.items()) if phase == "finish"]
-    if not batches:
-        return spark.createDataFrame([], "arrived_ts timestamp, table_name string, inserted bigint, "
-                                         "updated bigint, unchanged bigint, kept bigint")
-    versions = small_table(spark, batches, "version int, arrived_ts timestamp")
-    parts = []
-    for table in STORE_SCHEMAS:
-        hist = wh.table_history(table).join(versions, "version")
-        parts.append(hist.groupBy("arrived_ts").agg(
-            F.lit(table).alias("table_name"),
-            F.count_if(F.col("_change") == "insert").alias("inserted"),
-            F.count_if(F.col("_change") == "update").alias("updated"),
-            F.count_if(F.col("_change") == "unchanged").alias("unchanged"),
-            F.count_if(F.col("_change") == "kept").alias("kept")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    before = Window.partitionBy("table_name").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
+    parts = [wh.batches(t).join(_changes_per_batch(wh, t), "arrived_ts").withColumn("table_name", F.lit(t)) for t in STORE_SCHEMAS]
+    held = F.coalesce(F.sum("inserted").over(before), F.lit(0)) + F.when(F.col("table_name").isin("artists", "albums"), 1).otherwise(0)
+    return reduce(DataFrame.unionByName, parts).select(
+        "arrived_ts", "table_name", "inserted", "updated", "unchanged", (held - F.col("updated") - F.col("unchanged")).alias("kept"))
 
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +456,7 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Joins the bridge to the artist store; a genre without stored artists
     shows zero artists and NULL statistics.
     """
-    store = final_store(spark, data_dir)
+    store = FinalStore(spark, data_dir)
     artists = store["artists"].where(F.col("artist_id") != "-1").select(
         "artist_id", "artist_popularity", "artist_followers")
     pairs = store["artist_genres"].select("genre_id", "artist_id").distinct().join(artists, "artist_id")
@@ -487,7 +476,7 @@ def top_tracks_per_artist(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     task before the shuffle, so an artist with a third of all tracks does not
     send them all to one task.
     """
-    store = final_store(spark, data_dir)
+    store = FinalStore(spark, data_dir)
     artists = store["artists"].where(F.col("artist_id") != "-1").select("artist_id", "artist_src_id", "artist_nm")
     tracks = store["tracks"].where(F.col("artist_id") != "-1").select(
         "artist_id", "track_src_id", "track_nm", "track_popularity")
@@ -504,15 +493,31 @@ def artist_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     batch (later batches replacing earlier rows of the same artist) rebuilds
     the final artist store.
     """
+    changed = load_warehouse(spark, data_dir).changes("artists")
+    return changed.select("arrived_ts", F.col("_change").alias("change"), *STORE_SCHEMAS["artists"].fieldNames())
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stored row: the batch that wrote it and the one that replaced it."""
     wh = load_warehouse(spark, data_dir)
-    batches = [(c, arrived) for c, (phase, arrived) in sorted(wh.log_info.items())
-               if phase == "finish" and c in wh.versions("artists", c)]
-    if not batches:
-        return spark.createDataFrame([], "arrived_ts timestamp, change string, artist_id string, "
-                                         "artist_src_id string, artist_nm string, artist_popularity int, "
-                                         "artist_followers int, hdif string, data_load_id int")
-    versions = small_table(spark, batches, "version int, arrived_ts timestamp")
-    changed = (wh.table_history("artists").join(versions, "version")
-               .where(F.col("_change").isin("insert", "update")))
-    return changed.select("arrived_ts", F.col("_change").alias("change"),
-                          *STORE_SCHEMAS["artists"].fieldNames())
+    parts = [wh.changes(t).select(F.lit(t).alias("table_name"), F.concat_ws("|", *STORE_KEYS[t]).alias("row_key"), "hdif", "data_load_id",
+                                  F.col("arrived_ts").alias("written_ts")) for t in STORE_SCHEMAS]
+    # A row has at most one version per batch.
+    versions = Window.partitionBy("table_name", "row_key").orderBy("written_ts")
+    return reduce(DataFrame.unionByName, parts).withColumn("replaced_ts", F.lead("written_ts").over(versions))
+
+
+def stale_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored artists, albums and tracks that the newest snapshot no longer holds, and when one last did."""
+    store, files = FinalStore(spark, data_dir), _file_rows(spark, data_dir)
+    parts = []
+    for entity, source, (src_id, name) in [("artists", "id", ("artist_src_id", "artist_nm")), ("albums", "album_id", ("album_src_id", "album_nm")),
+                                           ("tracks", "track_id", ("track_src_id", "track_nm"))]:
+        own = _valid_files(spark, data_dir, entity, files)
+        newest = max((day for _, _, e, day, valid in files if valid and e == entity), default=None)
+        seen = (spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet").join(own, "file_path")
+                .groupBy(F.col(source).alias("src_id")).agg(F.max("snapshot_date").alias("last_seen_dt")))
+        stored = store[entity].where((F.col(STORE_KEYS[entity][0]) != "-1") & (F.col(src_id) != "")).select(
+            F.lit(entity).alias("entity"), F.col(src_id).alias("src_id"), F.col(name).alias("name"))
+        parts.append(stored.join(seen.where(F.col("last_seen_dt") < F.lit(newest)), "src_id").select("entity", "src_id", "name", "last_seen_dt"))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import runs as ops
 
 
-# Log lines per ordering range when timing states from launcher logs.
-LOG_LINES_PER_BUCKET = 10_000
-
-
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/job_runs.parquet")
 
@@ -61,15 +56,19 @@ def run_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """State durations straight from the log files, polls ordered by line number."""
-    polls = ops.run_log_polls(_log_lines(spark, data_dir))
-    return ops.state_durations(polls, order_cols=["log_file", "line_no"],
-                               bucket=F.floor(F.col("line_no") / F.lit(LOG_LINES_PER_BUCKET)))
+    return ops.log_state_durations(_log_lines(spark, data_dir))
+
+
+def benchmark_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's result table, collated from the launcher log files."""
+    return ops.benchmark_results(_log_lines(spark, data_dir))
+
+
+def monthly_job_bill(spark: SparkSession, data_dir: str, prices: dict[str, dict[str, float]] = ops.PRICES) -> DataFrame:
+    """What the runs of each service and job cost per month."""
+    return ops.monthly_bill(_runs(spark, data_dir), prices)
 
 
 def job_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, autoscaling, running time, billed hours and cost per run."""
     return ops.job_run_metrics(_runs(spark, data_dir), _polls(spark, data_dir))
-
-
-__all__ = ["state_durations", "capacity_hours", "classify_runs", "run_cost", "compare_runs",
-           "service_ratios", "run_log_scan", "log_state_durations", "job_run_metrics"]

@@ -5,16 +5,19 @@ Storage layout under one root folder (any Hadoop path):
 * ``landing/<entity>/data_load_id=<id>`` - raw rows, rewritten per load id, so
   a retried load replaces rather than duplicates its rows.
 * ``stage/<table>/data_load_id=<id>`` - typed, hashed rows of each load.
-* ``store/<table>/c=<n>`` - table versions. Upserted tables get a full new
-  version per batch; append-only tables get a version holding only new rows.
-* ``_log/c=<n>`` - the commit record: which versions make up each table,
-  and the ledger rows (one per file) that the commit sets.
+* ``store/<table>/changes/c=<n>`` - the rows that commit ``n`` inserted or
+  updated, and nothing else.
+* ``store/<table>/full/c=<n>`` - the whole table as of commit ``n``, written
+  after every ``COMPACT_AFTER`` changes so reads stay short.
+* ``_log/c=<n>`` - the commit record: the tables it wrote, and the ledger rows
+  (one per file) that it sets.
 
 A batch commits twice: once when its files are registered ('in progress'),
 and once after every store table is written, with the ledger marked
-'finished' last. Readers only see committed versions, so a stop at any point
+'finished' last. Readers only see committed changes, so a stop at any point
 leaves the last committed state intact, and a rerun retries unfinished files
-under their original load ids.
+under their original load ids. Changes stay, so each table can be read as of
+any earlier commit.
 """
 
 from __future__ import annotations
@@ -23,16 +26,16 @@ import datetime as dt
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from strata.operators.joins import small_table
 from strata.operators.manifest import prepare_manifest
-from strata.operators.merge import attach_snapshot_dates, insert_new, latest_per_key, upsert
+from strata.operators.merge import changed_rows, insert_new, latest_per_key
 from strata.operators.stage import (
     stage_albums,
     stage_artist_genres,
@@ -50,28 +53,21 @@ from strata.specs import (
     STORE_KEYS,
     STORE_SCHEMAS,
 )
+from strata.times import collect_utc
 
-# One commit record: a row per table (its live versions) and a row per file
-# whose ledger entry the commit sets. The ledger is each file's latest row.
+# One commit record: a row for the commit, a row per table it wrote, and a row
+# per file whose ledger entry it sets. The ledger is each file's latest row.
 _LOG_SCHEMA = T.StructType([
     T.StructField("commit", T.IntegerType(), False),
     T.StructField("phase", T.StringType(), True),
     T.StructField("batch_ts", T.TimestampType(), True),
     T.StructField("table", T.StringType(), True),
-    T.StructField("versions", T.ArrayType(T.IntegerType()), True),
+    T.StructField("full", T.BooleanType(), True),
     *LEDGER_SCHEMA.fields,
 ])
 
-
-@dataclass(frozen=True)
-class ManifestFile:
-    """File-level metadata of one snapshot file (never its rows)."""
-
-    file_path: str
-    arrived_ts: dt.datetime
-    entity: str | None
-    snapshot_date: dt.date | None
-    valid: bool
+# A table is written in full once this many commits have changed it since.
+COMPACT_AFTER = 8
 
 
 def unknown_member(spark: SparkSession, table: str) -> DataFrame:
@@ -87,10 +83,6 @@ def unknown_member(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([tuple(values)], STORE_SCHEMAS[table])
 
 
-def _unknown_rows(spark: SparkSession, table: str) -> DataFrame:
-    return unknown_member(spark, table).withColumn("_change", F.lit("seed"))
-
-
 def run_concurrently(tasks: list[Callable[[], None]]) -> None:
     """Run independent Spark jobs concurrently from driver threads; re-raise the first error."""
     if len(tasks) <= 1:
@@ -103,22 +95,20 @@ def run_concurrently(tasks: list[Callable[[], None]]) -> None:
 
 
 class Warehouse:
-    """One warehouse root: versioned store tables plus their commit log.
+    """One warehouse root: store tables kept as changes, and their commit log."""
 
-    With ``overlap`` each table's store merge runs alongside its stage write
-    and computes the stage rows itself. That saves a sequential step per
-    table, which helps tiny batches, but computes every stage twice; the
-    default reads the written stage rows instead.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, overlap: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.overlap = overlap
         self.root = root.rstrip("/")
-        self.log: dict[int, dict[str, list[int]]] = {}
-        self.log_info: dict[int, tuple[str, dt.datetime | None]] = {}
-        self._ledger: dict[str, T.Row] = {}
-        self._read_log()
+        # Phase and arrival poll of each commit, and the commits that wrote each table.
+        self.commits: dict[int, tuple[str, dt.datetime | None]] = {}
+        self.changed: dict[str, list[int]] = {t: [] for t in STORE_SCHEMAS}
+        self.full: dict[str, list[int]] = {t: [] for t in STORE_SCHEMAS}
+        log = self._log_rows()
+        if log is not None:
+            for r in sorted(collect_utc(log.where("file_path IS NULL").select("commit", "phase", "batch_ts", "table", "full")),
+                            key=lambda r: r.commit):
+                self._note(r.commit, r.phase, r.batch_ts, {} if r.table is None else {r.table: r.full})
 
     # ---- commit log -------------------------------------------------
     def _log_rows(self) -> DataFrame | None:
@@ -127,91 +117,82 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def _read_log(self) -> None:
-        """Load the commit log: table versions of every commit and the current ledger."""
-        df = self._log_rows()
-        latest: dict[str, tuple[int, T.Row]] = {}
-        for r in ([] if df is None else df.collect()):
-            self.log_info[r.commit] = (r.phase, r.batch_ts)
-            if r.table is not None:
-                self.log.setdefault(r.commit, {})[r.table] = list(r.versions)
-            elif r.file_path is not None and (r.file_path not in latest or latest[r.file_path][0] < r.commit):
-                latest[r.file_path] = (r.commit, T.Row(**{f: r[f] for f in LEDGER_SCHEMA.fieldNames()}))
-        for c in self.log_info:
-            self.log.setdefault(c, {})
-        self._ledger = {p: row for p, (_, row) in latest.items()}
+    def _note(self, commit: int, phase: str, batch_ts: dt.datetime | None, tables: dict[str, bool]) -> None:
+        self.commits[commit] = (phase, batch_ts)
+        for table, full in tables.items():
+            self.changed[table].append(commit)
+            if full:
+                self.full[table].append(commit)
 
     @property
     def commit(self) -> int:
         """Number of the latest commit (0 for an empty warehouse)."""
-        return max(self.log, default=0)
-
-    def versions(self, table: str, commit: int | None = None) -> list[int]:
-        """Version folders that make up ``table`` as of a commit (default: the latest)."""
-        c = self.commit if commit is None else commit
-        return list(self.log.get(c, {}).get(table, []))
+        return max(self.commits, default=0)
 
-    def _write_commit(self, commit: int, versions: dict[str, list[int]], phase: str,
-                      batch_ts: dt.datetime | None, files: list[tuple] = ()) -> None:
+    def _write_commit(self, commit: int, phase: str, batch_ts: dt.datetime | None, tables: dict[str, bool],
+                      files: list[tuple] = ()) -> None:
         """Write one commit record; once it exists the commit is visible to readers."""
-        n_ledger = len(LEDGER_SCHEMA.fields)
-        rows = [(commit, phase, batch_ts, t, v) + (None,) * n_ledger for t, v in sorted(versions.items())]
-        rows += [(commit, phase, batch_ts, None, None) + tuple(f) for f in files]
+        none = (None,) * len(LEDGER_SCHEMA.fields)
+        rows = [(commit, phase, batch_ts, None, None, *none)]
+        rows += [(commit, phase, batch_ts, t, full, *none) for t, full in sorted(tables.items())]
+        rows += [(commit, phase, batch_ts, None, None, *f) for f in files]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/_log/c={commit}"))
-        self.log[commit] = {t: list(v) for t, v in versions.items()}
-        self.log_info[commit] = (phase, batch_ts)
-        for f in files:
-            self._ledger[f[0]] = T.Row(**dict(zip(LEDGER_SCHEMA.fieldNames(), f)))
+        self._note(commit, phase, batch_ts, tables)
+
+    def batches(self, table: str | None = None) -> DataFrame:
+        """``c`` and ``arrived_ts`` of every finished batch, or of those that held valid files for ``table``."""
+        rows = [(c, ts) for c, (phase, ts) in sorted(self.commits.items())
+                if phase == "finish" and (table is None or c in self.changed[table])]
+        return small_table(self.spark, rows, "c int, arrived_ts timestamp")
 
     # ---- tables -----------------------------------------------------
-    def _schema(self, table: str) -> T.StructType:
-        return T.StructType(STORE_SCHEMAS[table].fields + [T.StructField("_change", T.StringType(), True)])
+    def _read_folders(self, table: str, kind: str, commits: list[int]) -> DataFrame:
+        schema = T.StructType([*STORE_SCHEMAS[table].fields, T.StructField("_change", T.StringType()), T.StructField("c", T.IntegerType())])
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        top = f"{self.root}/store/{table}/{kind}"
+        return self.spark.read.schema(schema).option("basePath", top).parquet(*[f"{top}/c={c}" for c in commits])
 
-    def _dir(self, table: str) -> str:
-        return f"{self.root}/store/{table}"
+    def _parts(self, table: str, commit: int | None) -> tuple[DataFrame, DataFrame, int]:
+        """The last full table up to ``commit``, the changes since, and the number of folders read."""
+        c = self.commit if commit is None else commit
+        full = [v for v in self.full[table] if v <= c][-1:]
+        since = [v for v in self.changed[table] if v <= c and v > max(full, default=0)]
+        return self._read_folders(table, "full", full), self._read_folders(table, "changes", since), len(full) + len(since)
 
-    def read(self, table: str, commit: int | None = None, with_change: bool = False) -> DataFrame:
+    def read(self, table: str, commit: int | None = None) -> DataFrame:
         """A table (or ``"ledger"``) as of a commit (default: the latest)."""
         if table == "ledger":
             return self.read_ledger(commit)
-        schema = self._schema(table)
-        vs = self.versions(table, commit)
-        if not vs:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(*[f"{self._dir(table)}/c={v}" for v in vs])
-        return df if with_change else df.drop("_change")
+        full, since, folders = self._parts(table, commit)
+        rows, columns, keys = full.unionByName(since), STORE_SCHEMAS[table].fieldNames(), STORE_KEYS[table]
+        if folders < 2 or table in APPEND_ONLY:
+            return rows.select(*columns)
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "c").alias("_r"))
+        return latest.select(*keys, "_r.*").select(*columns)
+
+    def keys(self, table: str) -> DataFrame:
+        """The stored keys of a table, each once: those of the last full table and those inserted since.
+
+        They need no grouping, so joins with them can split a hot key.
+        """
+        full, since, _ = self._parts(table, None)
+        return full.unionByName(since.where("_change != 'update'")).select(*STORE_KEYS[table])
+
+    def changes(self, table: str) -> DataFrame:
+        """Every row that a batch inserted or updated, with ``_change`` and the batch's ``arrived_ts``."""
+        return self._read_folders(table, "changes", self.changed[table]).join(self.batches(), "c").drop("c")
 
     def read_ledger(self, commit: int | None = None) -> DataFrame:
         """Each file's latest ledger row among commits up to ``commit``."""
-        c = self.commit if commit is None else commit
-        df = self._log_rows()
-        if df is None or c == 0:
+        log = self._log_rows()
+        if log is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        files = df.where(F.col("file_path").isNotNull() & (F.col("commit") <= c))
-        latest = files.groupBy("file_path").agg(
-            F.max_by(F.struct(*LEDGER_SCHEMA.fieldNames()), "commit").alias("_r"))
+        files = log.where(F.col("file_path").isNotNull() & (F.col("commit") <= (self.commit if commit is None else commit)))
+        latest = files.groupBy("file_path").agg(F.max_by(F.struct(*LEDGER_SCHEMA.fieldNames()), "commit").alias("_r"))
         return latest.select("_r.*")
 
-    def read_version(self, table: str, version: int) -> DataFrame:
-        """Exactly the rows written by one version, with their change flag."""
-        return self.spark.read.schema(self._schema(table)).parquet(f"{self._dir(table)}/c={version}")
-
-    def table_history(self, table: str) -> DataFrame:
-        """Every committed version of a table, tagged with ``version``."""
-        finished = sorted({v for c, t in self.log.items() for v in t.get(table, [])})
-        parts = [self.read_version(table, v).withColumn("version", F.lit(v)) for v in finished]
-        if not parts:
-            return self.spark.createDataFrame([], self._schema(table)).withColumn("version", F.lit(0))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _write_version(self, table: str, df: DataFrame, commit: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self._dir(table)}/c={commit}")
-
     def landing(self, entity: str, load_ids: list[int] | None = None) -> DataFrame:
         """Landed raw rows; a load-id list prunes to those partitions."""
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[entity]]
@@ -235,35 +216,27 @@ class Warehouse:
          .partitionBy("data_load_id").parquet(f"{self.root}/{kind}/{name}"))
 
     # ---- the load ---------------------------------------------------
-    def ledger_rows(self) -> dict[str, T.Row]:
-        """The current ledger on the driver (one small row per file)."""
-        return dict(self._ledger)
-
-    def ledger_table(self) -> DataFrame:
-        """The current ledger as a small local table, broadcast when its size allows."""
-        rows = [tuple(r[f] for f in LEDGER_SCHEMA.fieldNames()) for r in self._ledger.values()]
-        return small_table(self.spark, rows, LEDGER_SCHEMA)
-
     def load(self, manifest: DataFrame, feeds, until: dt.datetime | None = None,
-             on_write: Callable[[str], None] | None = None) -> DataFrame:
+             on_write: Callable[[str], None] | None = None, retry_failed: bool = True) -> DataFrame:
         """Load every pending file, one batch per arrival poll, oldest poll first.
 
         ``manifest`` has ``file_path``, ``arrived_ts`` and ``header``; ``feeds``
         supplies each file's rows. Files already 'finished' are skipped; files
-        registered earlier but not finished keep their load id. ``until`` stops
-        before polls at or after that time (give it a time zone; naive means UTC
-        only when the process runs in UTC). ``on_write`` is called with a label
-        after every write, which lets callers stop the load at any point.
+        registered earlier but not finished keep their load id. Failed files are
+        tried again unless ``retry_failed`` is off. ``until`` stops before polls
+        at or after that time (give it a time zone; naive means UTC only when the
+        process runs in UTC). ``on_write`` is called with a label after every
+        write, which lets callers stop the load at any point.
         """
         prepared = prepare_manifest(manifest)
         if until is not None:
             prepared = prepared.where(F.col("arrived_ts") < F.lit(until))
-        files = [ManifestFile(r.file_path, r.arrived_ts, r.entity, r.snapshot_date, bool(r.valid))
-                 for r in prepared.select("file_path", "arrived_ts", "entity", "snapshot_date", "valid").collect()]
-        ledger = self.ledger_rows()
-        pending = [f for f in files if f.file_path not in ledger or ledger[f.file_path].status != FINISHED]
-        polls: dict[dt.datetime, list[ManifestFile]] = {}
-        for f in pending:
+        done = [FINISHED] if retry_failed else [FINISHED, FAILED]
+        ledger = self.read("ledger").select("file_path", "data_load_id", "status", "registered_ts")
+        pending = (prepared.select("file_path", "arrived_ts", "entity", "snapshot_date", "valid").join(ledger, "file_path", "left")
+                   .where(F.col("status").isNull() | ~F.col("status").isin(done)))
+        polls: dict[dt.datetime, list[Row]] = {}
+        for f in collect_utc(pending):
             polls.setdefault(f.arrived_ts, []).append(f)
         lock = threading.Lock()
 
@@ -272,40 +245,35 @@ class Warehouse:
                 with lock:
                     on_write(label)
 
-        self._feeds = feeds
         if self.commit == 0:
             self._seed(hook)
+        next_id = (ledger.agg(F.max("data_load_id")).first()[0] or 0) + 1 if polls else 1
         for ts in sorted(polls):
-            self._load_batch(ts, sorted(polls[ts], key=lambda f: f.file_path), hook)
+            next_id = self._load_batch(ts, sorted(polls[ts], key=lambda f: f.file_path), feeds, next_id, hook)
         return self.read("ledger")
 
     def _seed(self, hook: Callable[[str], None]) -> None:
-        """Commit 1: the unknown artist and album, and empty versions of the rest."""
+        """Commit 1: the unknown artist and album."""
         seeded = ["artists", "albums"]
-        run_concurrently([lambda t=t: self._write_version(t, _unknown_rows(self.spark, t), 1) for t in seeded])
-        versions = {table: ([1] if table in seeded else []) for table in STORE_SCHEMAS}
-        self._write_commit(1, versions, "seed", None)
+        run_concurrently([lambda t=t: self._write_changes(t, unknown_member(self.spark, t).withColumn("_change", F.lit("seed")), 1)
+                          for t in seeded])
+        self._write_commit(1, "seed", None, {t: False for t in seeded})
         hook("seed")
 
-    def _load_batch(self, arrived_ts: dt.datetime, batch: list[ManifestFile],
-                    hook: Callable[[str], None]) -> None:
-        ledger = self._ledger
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        next_id = max((r.data_load_id for r in ledger.values()), default=0) + 1
+    def _write_changes(self, table: str, rows: DataFrame, commit: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/store/{table}/changes/c={commit}")
+
+    def _load_batch(self, arrived_ts: dt.datetime, batch: list[Row], feeds, next_id: int, hook: Callable[[str], None]) -> int:
+        """Load one poll's files; returns the next free load id."""
+        now = dt.datetime.now(dt.timezone.utc)
         ids: dict[str, int] = {}
         for f in batch:
-            if f.file_path in ledger:
-                ids[f.file_path] = ledger[f.file_path].data_load_id
-            else:
-                ids[f.file_path] = next_id
-                next_id += 1
+            ids[f.file_path] = f.data_load_id or next_id
+            next_id += f.data_load_id is None
+        registered = {f.file_path: f.registered_ts or now for f in batch}
 
         # 1. register the batch's files as 'in progress'
-        registered = {f.file_path: (ledger[f.file_path].registered_ts if f.file_path in ledger else now)
-                      for f in batch}
-        c_reg = self.commit + 1
-        versions = {t: self.versions(t) for t in STORE_SCHEMAS}
-        self._write_commit(c_reg, versions, "register", arrived_ts,
+        self._write_commit(self.commit + 1, "register", arrived_ts, {},
                            [(f.file_path, ids[f.file_path], IN_PROGRESS, f.arrived_ts, registered[f.file_path], None)
                             for f in batch])
         hook("register")
@@ -313,97 +281,82 @@ class Warehouse:
         # 2. land the raw rows of valid files, replacing any earlier attempt.
         #    A file whose header is right but holds a row of the wrong width
         #    fails as a whole, when the feed source can tell.
-        by_entity: dict[str, list[ManifestFile]] = {}
-        for f in batch:
-            if f.valid:
-                by_entity.setdefault(f.entity, []).append(f)
-        check = getattr(self._feeds, "bad_files", None)
-        malformed: set[str] = set()
-        if check is not None:
-            for entity, fs in by_entity.items():
-                malformed |= check(entity, [f.file_path for f in fs])
-        if malformed:
-            by_entity = {e: [f for f in fs if f.file_path not in malformed] for e, fs in by_entity.items()}
-            by_entity = {e: fs for e, fs in by_entity.items() if fs}
-        valid = [f for fs in by_entity.values() for f in fs]
-        ok = {f.file_path for f in valid}
+        by_entity = {e: [f for f in batch if f.valid and f.entity == e] for e in FEED_COLUMNS}
+        for entity, files in by_entity.items():
+            malformed = feeds.bad_files(entity, [f.file_path for f in files]) if files else set()
+            by_entity[entity] = [f for f in files if f.file_path not in malformed]
+        by_entity = {e: files for e, files in by_entity.items() if files}
+        valid = [f for files in by_entity.values() for f in files]
+        loads = small_table(self.spark, [(f.file_path, ids[f.file_path], f.snapshot_date) for f in valid],
+                            "file_path string, data_load_id int, snapshot_date date")
 
         def land(entity: str) -> None:
-            paths = [f.file_path for f in by_entity[entity]]
-            id_map = F.create_map(*[x for p in paths for x in (F.lit(p), F.lit(ids[p]))])
-            raw = self._feeds.rows(entity, paths)
-            landed = raw.select(*FEED_COLUMNS[entity],
-                                F.element_at(id_map, F.col("file_path")).cast("int").alias("data_load_id"))
+            raw = feeds.rows(entity, [f.file_path for f in by_entity[entity]])
+            landed = raw.join(loads, "file_path").select(*FEED_COLUMNS[entity], "data_load_id")
             self._write_partitions("landing", entity, landed)
             hook(f"landing:{entity}")
 
-        run_concurrently([lambda e=e: land(e) for e in FEED_COLUMNS if e in by_entity])
+        run_concurrently([lambda e=e: land(e) for e in by_entity])
 
         # 3. stage and store, parents before children. Each table's merge reads
         #    its written stage rows, so the stage is computed once; tables split
         #    from the same feed are written concurrently.
-        c_fin = c_reg + 1
-        dates = {ids[f.file_path]: f.snapshot_date for f in valid}
-        for entity in FEED_COLUMNS:
-            entity_ids = [ids[f.file_path] for f in by_entity.get(entity, [])]
-            if not entity_ids:
-                continue
-            entity_dates = {i: dates[i] for i in entity_ids}
+        commit = self.commit + 1
+        written: dict[str, bool] = {}
+        for entity in by_entity:
+            entity_ids = [ids[f.file_path] for f in by_entity[entity]]
             la = self.landing(entity, entity_ids)
             if entity == "artists":
                 staged = {"artists": stage_artists(la), "genres": stage_genres(la),
                           "artist_genres": stage_artist_genres(la)}
             elif entity == "albums":
-                staged = {"albums": stage_albums(la, self._current("artists", versions).select("artist_id"))}
+                staged = {"albums": stage_albums(la, self._keys_with("artists", written, commit))}
             else:
-                staged = {"tracks": stage_tracks(la, self._current("artists", versions).select("artist_id"),
-                                                 self._current("albums", versions).select("album_id"))}
+                staged = {"tracks": stage_tracks(la, self._keys_with("artists", written, commit),
+                                                 self._keys_with("albums", written, commit))}
 
-            def stage_one(table: str, st: DataFrame) -> None:
-                self._write_partitions("stage", table, st)
+            def stage_one(table: str, rows: DataFrame) -> None:
+                self._write_partitions("stage", table, rows)
                 hook(f"stage:{table}")
 
-            def store_one(table: str, st: DataFrame) -> None:
-                source = st if self.overlap else self.stage(table, entity_ids)
-                versions[table] = self._merge(table, source, entity_dates, versions[table], c_fin)
+            def store_one(table: str) -> None:
+                written[table] = self._merge(table, self.stage(table, entity_ids).join(loads.drop("file_path"), "data_load_id"), commit)
                 hook(f"store:{table}")
 
-            stage_jobs = [lambda t=t, st=st: stage_one(t, st) for t, st in staged.items()]
-            store_jobs = [lambda t=t, st=st: store_one(t, st) for t, st in staged.items()]
-            if self.overlap:
-                run_concurrently(stage_jobs + store_jobs)
-            else:
-                run_concurrently(stage_jobs)
-                run_concurrently(store_jobs)
+            run_concurrently([lambda t=t, rows=rows: stage_one(t, rows) for t, rows in staged.items()])
+            run_concurrently([lambda t=t: store_one(t) for t in staged])
 
         # 4. mark files finished (invalid ones failed) and commit the batch
-        done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._write_commit(c_fin, versions, "finish", arrived_ts,
+        ok = {f.file_path for f in valid}
+        finished = dt.datetime.now(dt.timezone.utc)
+        self._write_commit(commit, "finish", arrived_ts, written,
                            [(f.file_path, ids[f.file_path], FINISHED if f.file_path in ok else FAILED, f.arrived_ts,
-                             registered[f.file_path], done) for f in batch])
+                             registered[f.file_path], finished) for f in batch])
         hook("finish")
-
-    def _current(self, table: str, versions: dict[str, list[int]]) -> DataFrame:
-        schema = self._schema(table)
-        vs = versions[table]
-        if not vs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self._dir(table)}/c={v}" for v in vs])
-
-    def _merge(self, table: str, stage: DataFrame, load_dates: dict, current: list[int], commit: int) -> list[int]:
-        keys = STORE_KEYS[table]
-        columns = STORE_SCHEMAS[table].fieldNames()
-        increment = attach_snapshot_dates(stage, load_dates)
+        return next_id
+
+    def _keys_with(self, table: str, written: dict[str, bool], commit: int) -> DataFrame:
+        """The committed keys of a parent table and those that the running batch has inserted."""
+        keys = self.keys(table)
+        if table not in written:
+            return keys
+        return keys.union(self._read_folders(table, "changes", [commit]).where("_change = 'insert'").select(*STORE_KEYS[table]))
+
+    def _merge(self, table: str, increment: DataFrame, commit: int) -> bool:
+        """Write what the batch inserts or updates; True if the table was written in full as well."""
+        keys, columns = STORE_KEYS[table], STORE_SCHEMAS[table].fieldNames()
         # A row without a natural key cannot be stored under a primary key.
-        has_key = F.lit(True)
-        for k in keys:
-            has_key = has_key & F.col(k).isNotNull()
+        has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         winners = latest_per_key(increment, keys).where(has_key)
-        store = self._current(table, {table: current}).drop("_change")
         if table in APPEND_ONLY:
-            new_rows = insert_new(store, winners, keys, columns)
-            self._write_version(table, new_rows, commit)
-            return current + [commit]
-        merged = upsert(store, winners, keys, columns)
-        self._write_version(table, merged, commit)
-        return [commit]
+            new = insert_new(self.keys(table), winners, keys, columns)
+        else:
+            new = changed_rows(self.read(table), winners, keys, columns)
+        self._write_changes(table, new, commit)
+        if len([v for v in self.changed[table] if v > max(self.full[table], default=0)]) + 1 < COMPACT_AFTER:
+            return False
+        before = self.read(table)
+        new = self._read_folders(table, "changes", [commit]).select(*columns)
+        whole = before.join(new, keys, "left_anti").unionByName(new).withColumn("_change", F.lit("full"))
+        whole.write.mode("overwrite").parquet(f"{self.root}/store/{table}/full/c={commit}")
+        return True

@@ -8,6 +8,7 @@ file name keeps its meaning however many tasks write it.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.lake import first_lines
+from strata.times import collect_utc
+
 # Reader and writer options of the dialect.
 _COMMON = {
     "sep": "#",
@@ -123,28 +127,22 @@ def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
 
     Returns ``file_path`` (the snapshot: the ``.csv`` folder a part file sits
     in, or the file itself), ``arrived_ts`` (latest modification time of its
-    parts) and ``header`` (its column names joined by '#'). Header lines are
-    found with a text scan: a line of quoted or bare names separated by '#'
-    whose first name is a known feed column. No match gives an empty manifest.
+    parts) and ``header`` (its column names joined by '#'), the first line of its
+    first part that has one. No other line is read. No match gives an empty
+    manifest.
     """
-    from strata.specs import FEED_COLUMNS
-
-    schema = T.StructType([T.StructField("file_path", T.StringType()),
-                           T.StructField("arrived_ts", T.TimestampType()),
-                           T.StructField("header", T.StringType())])
+    schema = "file_path string, arrived_ts timestamp, header string"
     try:
-        lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("_part"),
-                                                F.col("_metadata.file_modification_time").alias("_mtime"))
+        parts = collect_utc(spark.read.format("binaryFile").load(pattern).select("path", "modificationTime"))
     except AnalysisException:
         # A pattern that matches nothing raises in a batch read: an empty manifest.
         return spark.createDataFrame([], schema)
-    names = sorted({c for cols in FEED_COLUMNS.values() for c in cols})
-    unquoted = F.regexp_replace("value", '"', "")
-    first = F.substring_index(unquoted, "#", 1)
-    snapshot = F.regexp_replace("_part", r"/[^/]*$", "")
-    path = F.when(snapshot.endswith(".csv"), snapshot).otherwise(F.col("_part"))
-    tagged = lines.select(path.alias("file_path"), "_mtime", unquoted.alias("_line"), first.alias("_first"))
-    headers = (tagged.where(F.col("_first").isin(names) & F.col("_line").contains("#"))
-               .groupBy("file_path").agg(F.min("_line").alias("header")))
-    times = tagged.groupBy("file_path").agg(F.max("_mtime").alias("arrived_ts"))
-    return times.join(headers, "file_path", "left").select("file_path", "arrived_ts", "header")
+    lines = first_lines(spark, [r.path for r in parts])
+    found: dict[str, tuple] = {}
+    for r in sorted(parts, key=lambda r: r.path):
+        folder = r.path.rsplit("/", 1)[0]
+        name = folder if folder.endswith(".csv") else r.path
+        time, header = found.get(name, (r.modificationTime, None))
+        own = lines[r.path] and "#".join(next(csv.reader([lines[r.path]], delimiter="#")))
+        found[name] = max(time, r.modificationTime), header or own
+    return spark.createDataFrame([(name, *rest) for name, rest in found.items()], schema)

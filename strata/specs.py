@@ -25,7 +25,6 @@ INT_COLUMNS: dict[str, list[str]] = {
 # Longest text the landing layer declares for a raw value.
 MAX_TEXT_LENGTH = 360
 
-ENTITIES = list(FEED_COLUMNS)
 
 _S, _I, _D = T.StringType(), T.IntegerType(), T.DateType()
 
@@ -60,9 +59,6 @@ STORE_KEYS: dict[str, list[str]] = {
 # Tables that only ever gain rows; the others are upserted without history.
 APPEND_ONLY = {"genres", "artist_genres"}
 
-# Store tables in load order: parents before children.
-STORE_ORDER = ["artists", "genres", "artist_genres", "albums", "tracks"]
-
 # Foreign keys of the store: (edge name, child table, child column, parent table).
 FOREIGN_KEYS = [
     ("albums_artist", "albums", "artist_id", "artists"),

@@ -1,74 +1,48 @@
 """State durations maintained while job-run polls stream in.
 
 Polls of one run may arrive in any order across micro-batches, and a late
-poll can split or merge visits, so each run keeps its distinct polls as
-state (bounded by the run's length, about one poll per two seconds) and its
-durations are recomputed whenever new polls arrive for it. Results are
-upserted by (run_id, state): a later micro-batch's row replaces an earlier one.
+poll can split or merge visits. So each micro-batch adds its polls to a table
+and computes the durations of the runs it touched anew, with the same operator
+as the batch report: no task holds a run's whole history. Results are kept by
+(run_id, state): a later micro-batch's rows of a run replace its earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = "run_id string, state string, seconds double"
-STATE_SCHEMA = "ts_us array<bigint>, states array<string>"
-
 
-def visit_durations(ts_us: list[int], states: list[str]) -> dict[str, float]:
-    """Seconds of the last visit of each state, polls given in time order."""
-    out: dict[str, float] = {}
-    n = len(ts_us)
-    i = 0
-    while i < n:
-        j = i
-        while j + 1 < n and states[j + 1] == states[i]:
-            j += 1
-        end = ts_us[j + 1] if j + 1 < n else ts_us[-1]
-        out[states[i]] = (end - ts_us[i]) / 1_000_000.0
-        i = j + 1
-    return out
+from strata.operators.runs import state_durations
 
-
-def _update_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (run_id,) = key
-    polls: dict[int, str] = {}
-    if state.exists:
-        ts_prev, st_prev = state.get
-        polls.update(zip((int(t) for t in ts_prev), st_prev))
-    for pdf in batches:
-        polls.update(zip(pdf["ts_us"].astype("int64").tolist(), pdf["state"].tolist()))
-    ordered = sorted(polls)
-    states = [polls[t] for t in ordered]
-    state.update((ordered, states))
-    durations = visit_durations(ordered, states)
-    yield pd.DataFrame({"run_id": [run_id] * len(durations), "state": list(durations),
-                        "seconds": list(durations.values())})
+# Folders that stored polls are dealt into by run, so few are read per micro-batch.
+POLL_FOLDERS = 64
 
 
 def stream_state_durations(polls: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream; every micro-batch writes the updated rows under ``out_dir``."""
-    keyed = polls.select("run_id", F.unix_micros("ts").alias("ts_us"), "state")
-    updates = keyed.groupBy("run_id").applyInPandasWithState(
-        _update_run, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
-
-    w = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    """Start the stream; polls and durations are kept below ``out_dir``."""
+    schema = "run_id string, ts timestamp, state string, folder int, epoch long"
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = F.pmod(F.xxhash64("run_id"), F.lit(POLL_FOLDERS)).cast("int")
+        # A replayed micro-batch replaces what it wrote before.
+        (batch.select("run_id", "ts", "state", folder.alias("folder"), F.lit(epoch_id).alias("epoch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder", "epoch").parquet(f"{out_dir}/polls"))
+        stored = spark.read.schema(schema).parquet(f"{out_dir}/polls")
+        new = stored.where(F.col("epoch") == epoch_id)
+        folders = [r.folder for r in new.select("folder").distinct().collect()]
+        touched = stored.where(F.col("folder").isin(folders)).join(new.select("run_id").distinct(), "run_id", "left_semi")
+        state_durations(touched).write.mode("overwrite").parquet(f"{out_dir}/durations/epoch={epoch_id}")
+
+    w = polls.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
 
 def current_durations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest row of every (run_id, state) written by the stream."""
-    rows = spark.read.parquet(out_dir)
+    rows = spark.read.parquet(f"{out_dir}/durations")
     return (rows.groupBy("run_id", "state").agg(F.max_by("seconds", "epoch").alias("seconds"))
             .select("run_id", "state", "seconds"))
