@@ -71,8 +71,10 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    kinds = [k for k in privacy.LABELS if k != "term"]
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    def number_of(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number_of(kind) for kind in privacy.LABELS if kind != "term"]
     return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

@@ -112,13 +112,13 @@ def even_shards(sizes: list[int], shards: int) -> list[int]:
     return placed
 
 
-def number_rows(rows: DataFrame, group: str, order: str, run_rows: int = RUN_ROWS) -> DataFrame:
-    """``rows`` with ``slot``, which numbers each group's rows from 0 without gaps.
+def number_rows(rows: DataFrame, group: str, groups: int, order: str, run_rows: int = RUN_ROWS) -> DataFrame:
+    """``rows`` with ``slot``, which numbers the rows of each of about ``groups`` equal groups from 0 without gaps.
 
     Rows of a group are dealt by hash into runs that separate tasks number; the
     counts of the runs before give each run's first number.
     """
-    runs = max(1, math.ceil(rows.count() / run_rows / SHARDS))
+    runs = max(1, math.ceil(rows.count() / run_rows / groups))
     rows = rows.withColumn("run", F.pmod(F.xxhash64(order), F.lit(runs)))
     before = F.sum("n").over(Window.partitionBy(group).orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
     firsts = rows.groupBy(group, "run").agg(F.count("*").alias("n")).select(group, "run", F.coalesce(before, F.lit(0)).alias("first"))
@@ -154,4 +154,4 @@ def deal_shards(documents: DataFrame, folder: str, shards: int = SHARDS, id_colu
     shared = small_table(spark, [(i.item, s) for i, s in placed if not i.alone], "bundle long, shared_shard int")
     dealt = rows.withColumn("bundle", bundle).join(alone, "key", "left").join(shared, "bundle", "left").select(
         "id", "size", "text_crc32", F.coalesce("own_shard", "shared_shard").alias("shard"))
-    return number_rows(dealt, "shard", "id").withColumnRenamed("id", id_column)
+    return number_rows(dealt, "shard", shards, "id").withColumnRenamed("id", id_column)

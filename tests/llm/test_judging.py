@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from strata.llm import language, privacy, quality
+from strata.llm import language, privacy, quality, queries
 from strata.session import scratch_dir
 
 
@@ -93,6 +94,18 @@ def test_patterns_equal_their_plain_form():
     assert privacy.find_personal_data("9" * 300_000 + "a" * 300_000) == []
 
 
+def test_personal_data_digests(spark, small):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    found = queries.find_personal_data(spark, small).collect()
+    assert len(found) == len(texts) and sum(r.n_email + r.n_ip + r.n_phone for r in found) > 0
+    for r in found:
+        base = plain_spans(texts[r.doc_id])
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, *_ in base) for kind in PLAIN)
+        listed = [":".join(map(str, s)) for s in base]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(",")) or not listed
+
+
 def test_terms_that_disclose_an_entity_go(spark):
     filler = [" ".join(f"w{chr(97 + k % 26)}{chr(97 + k * j % 26)}q" for k in range(40)) for j in range(1, 60)]
     texts = [f"{f} Zanzibert wrote from zed@example.com today {f}" for f in filler[:6]]
