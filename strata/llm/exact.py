@@ -23,6 +23,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import written
 from strata.operators.joins import broadcast_if_small
 
 #: Most entries of a bucket before it splits.
@@ -62,21 +63,18 @@ def build_index(documents: DataFrame, folder: str, id_column: str = "doc_id", te
     Columns: ``bucket``, ``key`` (hash), ``chain`` (place among the texts of that
     hash, from 1), ``digest`` (SHA-256), ``keep_id`` and ``group_size``.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), _text(text_column).alias("text"))
     entries = (texts.groupBy(F.xxhash64("text").alias("key"), "text")
                .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
                .select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"))
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
+    entries = written(entries, f"{folder}/entries")
     buckets, depth = directory(entries, capacity)
-    buckets.write.parquet(f"{folder}/directory")
-    buckets = broadcast_if_small(spark.read.parquet(f"{folder}/directory").select("cell", "bucket"))
+    buckets = broadcast_if_small(written(buckets, f"{folder}/directory").select("cell", "bucket"))
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest"))
-    (entries.withColumn("cell", F.shiftrightunsigned("key", 64 - depth)).join(buckets, "cell")
-     .repartitionByRange("bucket").select("bucket", "key", chain.alias("chain"), "digest", "keep_id", "group_size")
-     .write.parquet(f"{folder}/buckets"))
-    return spark.read.parquet(f"{folder}/buckets")
+    chained = (entries.withColumn("cell", F.shiftrightunsigned("key", 64 - depth)).join(buckets, "cell")
+               .repartitionByRange("bucket")
+               .select("bucket", "key", chain.alias("chain"), "digest", "keep_id", "group_size"))
+    return written(chained, f"{folder}/buckets")
 
 
 def find_copies(documents: DataFrame, index: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -133,7 +133,8 @@ def _table(found: list, languages: list[str]) -> tuple[list, np.ndarray]:
 def train(labelled: DataFrame, folder: str, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Count words and n-grams of all ``labelled`` texts; the counts are written below ``folder``."""
     spark = labelled.sparkSession
-    rows = labelled.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).cast("string").alias("text")).where("language is not null")
+    rows = labelled.select(F.col(language_column).cast("string").alias("language"),
+                           F.col(text_column).cast("string").alias("text")).where("language is not null")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +163,10 @@ def train(labelled: DataFrame, folder: str, text_column: str = "text", language_
                     mine = own[word] == k
                     entries, place = np.unique(keys[mine], return_inverse=True)
                     n = np.bincount(place, weights[word[mine]], len(entries)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * len(entries), pa.string()), pa.array(np.full(len(entries), length, np.int32)), pa.array(entries), pa.array(n)],
-                        ["language", "length", "entry", "n"])
+                    yield pa.RecordBatch.from_pydict({
+                        "language": pa.array([language] * len(entries), pa.string()),
+                        "length": pa.array(np.full(len(entries), length, np.int32)),
+                        "entry": pa.array(entries), "n": pa.array(n)})
 
     pairs = words.mapInArrow(count_grams, "language string, length int, entry long, n long")
     pairs.groupBy("language", "length", "entry").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
@@ -192,7 +194,8 @@ def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_i
             for texts in P.slices(batch.column(len(kept))):
                 languages, scores = shared.value.predict(texts)
                 columns = [c.slice(done, len(texts)) for c in batch.columns[: len(kept)]]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(languages, pa.string()), pa.array(scores)], [*(f.name for f in kept), "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(languages, pa.string()), pa.array(scores)],
+                                                 [*(f.name for f in kept), "lang_pred", "score"])
                 done += len(texts)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)

@@ -25,10 +25,10 @@ WHITE_SPACE = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680,
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 #: Distinct pieces a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 #: Bytes of text handled at once; bounds the arrays beside a batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 @cache
@@ -135,7 +135,8 @@ def pieces(data: np.ndarray, offsets: np.ndarray, find_starts) -> tuple[pa.Dicti
         return pa.array([], pa.large_binary()).dictionary_encode(), np.zeros(len(offsets), np.int64)
     starts = np.flatnonzero(find_starts(data, offsets[:-1][offsets[:-1] < len(data)]))
     bounds = np.append(starts, len(data)).astype(np.int64)
-    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers)
     return found.dictionary_encode(), np.searchsorted(starts, offsets)
 
 

@@ -116,7 +116,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for part in P.slices(batch.column(0)):
                 words, place, _ = words_of(part)
-                yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.bincount(place, minlength=len(words)))], ["term", "n"])
+                counts = np.bincount(place, minlength=len(words))
+                yield pa.RecordBatch.from_pydict({"term": words.cast(pa.string()), "n": pa.array(counts)})
 
     return texts.mapInArrow(count, "term string, n long")
 
@@ -132,18 +133,24 @@ def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, near = [], []
-            for n, text in enumerate(batch.column(2).to_pylist()):
-                spans = find_personal_data(text)
-                found = list(surroundings(text, spans)) if spans else []
-                row += [n] * len(found)
-                near += found
-            columns = zip(*near, strict=True) if near else [[]] * len(schema)
-            row = pa.array(row, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *(pa.array(c, t) for c, t in zip(columns, schema.types, strict=True))],
-                                             ["id", "tag", *schema.names])
-
-    documents.mapInArrow(look_around, f"id {kind}, tag long, entity long, place long, term string, start int, end int").write.parquet(f"{folder}/near")
+            done = 0
+            for texts in P.slices(batch.column(2)):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                row, near = [], []
+                for n, text in enumerate(texts.to_pylist()):
+                    spans = find_personal_data(text)
+                    found = list(surroundings(text, spans)) if spans else []
+                    row += [n] * len(found)
+                    near += found
+                columns = zip(*near, strict=True) if near else [[]] * len(schema)
+                columns = [pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)]
+                row = pa.array(row, pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *columns],
+                                                 ["id", "tag", *schema.names])
+
+    result = f"id {kind}, tag long, entity long, place long, term string, start int, end int"
+    documents.mapInArrow(look_around, result).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
     # Grouping by place first keeps an entity in many copies of a text from meeting in one task.
     together = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
@@ -174,24 +181,29 @@ def protect(documents: DataFrame, folder: str, id_column: str = "doc_id", text_c
     terms = disclosing_terms(keyed, folder).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("terms"))
     terms.write.parquet(f"{folder}/terms")
     terms = broadcast_if_small(documents.sparkSession.read.parquet(f"{folder}/terms"))
-    joined = rows.join(terms, rows[id_column].eqNullSafe(terms["id"]) & (F.xxhash64(rows[text_column].cast("string")) == terms["tag"]), "left").select(
-        *[rows[c] for c in rows.columns], terms["terms"])
+    same = rows[id_column].eqNullSafe(terms["id"]) & (F.xxhash64(rows[text_column].cast("string")) == terms["tag"])
+    joined = rows.join(terms, same, "left").select(*[rows[c] for c in rows.columns], terms["terms"])
     names = rows.columns
     at, order = names.index(text_column), list(LABELS)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new, found = [], []
-            for old, terms in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist(), strict=True):
-                spans = find_personal_data(old)
-                if terms:
-                    spans = sorted([*spans, *(("term", t["start"], t["end"]) for t in terms)], key=lambda s: (s[1], order.index(s[0])))
-                new.append(sanitized(old, spans))
-                found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            columns = [*batch.columns[: len(names)], pa.array(found, kind)]
-            columns[at] = pa.array(new, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, [*names, spans_column])
+            done = 0
+            for texts in P.slices(batch.column(at)):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                new, found = [], []
+                for old, terms in zip(texts.to_pylist(), part.column(len(names)).to_pylist(), strict=True):
+                    spans = find_personal_data(old)
+                    if terms:
+                        spans += [("term", t["start"], t["end"]) for t in terms]
+                        spans.sort(key=lambda s: (s[1], order.index(s[0])))
+                    new.append(sanitized(old, spans))
+                    found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
+                columns = [*part.columns[: len(names)], pa.array(found, kind)]
+                columns[at] = pa.array(new, pa.string())
+                yield pa.RecordBatch.from_arrays(columns, [*names, spans_column])
 
     kinds = [f"`{f.name}` {'string' if f.name == text_column else f.dataType.simpleString()}" for f in rows.schema.fields]
     return joined.mapInArrow(replace, ", ".join([*kinds, f"`{spans_column}` array<struct<kind: string, start: bigint, end: bigint>>"]))

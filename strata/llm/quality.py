@@ -145,41 +145,43 @@ class QualityModel:
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
         total = np.full(len(offsets) - 1, self.bias)
-        for weights, buckets, bounds in zip(self.weights.reshape(3, -1), hashed(data, offsets, words), (offsets, words.before, words.before), strict=True):
+        bounds_of = (offsets, words.before, words.before)
+        for weights, buckets, bounds in zip(self.weights.reshape(3, -1), hashed(data, offsets, words), bounds_of, strict=True):
             total += _per_text(weights[buckets], bounds) / np.maximum(np.diff(bounds), 1)
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
     """Weights and bias by accelerated gradient descent."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    v = np.ones(x.shape[1], x.dtype)
+    v, c = np.ones(x.shape[1], x.dtype), 1.0
     for _ in range(12):
-        v = x.T @ (x @ (v / np.linalg.norm(v)))
-    rate = 1 / (0.3 * np.linalg.norm(v) / len(x) + penalty)
-    shrink = np.full(x.shape[1], penalty, x.dtype)
-    shrink[-1] = 0
+        size = float(np.sqrt(v @ v + c * c))
+        out = x @ (v / size) + c / size
+        v, c = x.T @ out, float(out.sum())
+    rate = x.dtype.type(1 / (0.3 * np.sqrt(v @ v + c * c) / len(x) + penalty))
     now = ahead = np.zeros(x.shape[1], x.dtype)
+    bias = ahead_bias = 0.0
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -50, 50))) - y) / len(x) + shrink * ahead
-        new = ahead - rate * slope
-        ahead = new + step / (step + 3) * (new - now)
-        now = new
-    return now[:-1], float(now[-1])
+        error = (1 / (1 + np.exp(-np.clip(x @ ahead + x.dtype.type(ahead_bias), -50, 50))) - y) / len(x)
+        new = ahead - rate * (x.T @ error + x.dtype.type(penalty) * ahead)
+        new_bias = ahead_bias - float(rate) * float(error.sum())
+        share = step / (step + 3)
+        ahead, ahead_bias = new + x.dtype.type(share) * (new - now), new_bias + share * (new_bias - bias)
+        now, bias = new, new_bias
+    return now, bias
 
 
 def fit(x: np.ndarray, good: np.ndarray) -> QualityModel | None:
-    """Fit on four fifths of the rows and calibrate on the others; rows are in random order."""
-    held = np.arange(len(x)) % 5 == 0
-    if len({*good[held]}) < 2 or len({*good[~held]}) < 2:
+    """Calibrate on the first fifth of the rows and fit on the others; rows are in random order."""
+    held = -(-len(x) // 5)
+    if len({*good[:held]}) < 2 or len({*good[held:]}) < 2:
         return None
-    scale = 1 / (np.sqrt(x.mean(0)) + 1e-2)
-    y = good.astype(np.float32)
-    weights, bias = _logistic(x[~held] * scale, y[~held], 1e-4, 300)
-    weights = weights * scale
-    score = (x[held] @ weights + bias).astype(np.float64)[:, None]
-    slope, shift = _logistic(score, y[held], 1e-3, 500)
-    return QualityModel(weights.astype(np.float64) * slope[0], bias * float(slope[0]) + shift)
+    scale = 1 / (np.sqrt(x.mean(0)) + np.float32(1e-2))
+    x, y = x * scale, good.astype(np.float32)
+    weights, bias = _logistic(x[held:], y[held:], 1e-4, 300)
+    score = (x[:held] @ weights + np.float32(bias)).astype(np.float64)[:, None]
+    slope, shift = _logistic(score, y[:held], 1e-3, 500)
+    return QualityModel((weights * scale).astype(np.float64) * slope[0], bias * float(slope[0]) + shift)
 
 
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -197,14 +199,15 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
             done = 0
             for texts in P.slices(batch.column(2)):
                 x = pa.array([row.tobytes() for row in features(texts)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), batch.column(1).slice(done, len(texts)), x], ["place", "good", "x"])
+                own = batch.slice(done, len(texts))
+                yield pa.RecordBatch.from_pydict({"place": own.column(0), "good": own.column(1), "x": x})
                 done += len(texts)
 
     found = rows.mapInArrow(count, "place long, good boolean, x binary").toArrow().sort_by("place")
     if not len(found):
         return None
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(len(found), -1)
-    return fit(x, np.asarray(found["good"]))
+    x, _ = P.flat(found["x"].combine_chunks())
+    return fit(x.view(np.float32).reshape(len(found), -1), np.asarray(found["good"]))
 
 
 def judge(documents: DataFrame, model: QualityModel | None, text_column: str = "text", verdict: str = "verdict") -> DataFrame:
@@ -215,7 +218,8 @@ def judge(documents: DataFrame, model: QualityModel | None, text_column: str = "
     """
     rows = documents.drop(verdict)
     text = rows.columns.index(text_column)
-    result = pa.struct([(m, pa.int64()) for m in MEASURES] + [("base_failed", pa.bool_()), ("probability", pa.float64()), ("kept", pa.bool_())])
+    result = pa.struct([*((m, pa.int64()) for m in MEASURES), ("base_failed", pa.bool_()),
+                        ("probability", pa.float64()), ("kept", pa.bool_())])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,9 +234,11 @@ def judge(documents: DataFrame, model: QualityModel | None, text_column: str = "
                 probability = pa.array(good) if model else pa.nulls(len(texts), pa.float64())
                 fields = [*map(pa.array, values), pa.array(failed), probability, pa.array(kept)]
                 own = batch.slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.StructArray.from_arrays(fields, fields=list(result))], [*own.schema.names, verdict])
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.StructArray.from_arrays(fields, fields=list(result))],
+                                                 [*own.schema.names, verdict])
                 done += len(texts)
 
     measures = ", ".join(f"{m}: bigint" for m in MEASURES)
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
-    return rows.mapInArrow(judged, ", ".join([*kinds, f"`{verdict}` struct<{measures}, base_failed: boolean, probability: double, kept: boolean>"]))
+    kinds.append(f"`{verdict}` struct<{measures}, base_failed: boolean, probability: double, kept: boolean>")
+    return rows.mapInArrow(judged, ", ".join(kinds))

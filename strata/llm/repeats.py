@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import pieces as P
 from strata.llm.suffixes import repeated_windows
+from strata.llm.tables import remove, written
 from strata.operators.joins import broadcast_if_small
 
 LENGTH = 200
@@ -80,8 +81,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) ->
     whole = np.arange(n) + length <= offsets[text + 1]
     new = np.ones(n, bool)
     new[1:] = (place[1:] != place[:-1]) | (text[1:] != text[:-1])
-    starts = np.flatnonzero(new & whole)
-    ends = np.minimum(np.append(np.flatnonzero(new), n)[np.searchsorted(np.flatnonzero(new), starts) + 1], offsets[text[starts] + 1] - length + 1)
+    starts, changes = np.flatnonzero(new & whole), np.append(np.flatnonzero(new), n)
+    ends = np.minimum(changes[np.searchsorted(changes, starts) + 1], offsets[text[starts] + 1] - length + 1)
     return text[starts], starts - offsets[text[starts]], ends - starts, hashes[place[starts].astype(np.int64)].view(np.int64)
 
 
@@ -99,9 +100,9 @@ def _find_anchors(rows: DataFrame, kind: str, length: int, anchor: int) -> DataF
         for part, data, offsets in _sliced(batches, 2):
             text, at, n, key = anchors(data, offsets, length, anchor)
             text = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(text), part.column(1).take(text), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key)],
-                ["id", "tag", "at", "n", "key"])
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column(0).take(text), "tag": part.column(1).take(text),
+                "at": pa.array(at.astype(np.int32)), "n": pa.array(n.astype(np.int32)), "key": pa.array(key)})
 
     return rows.mapInArrow(find, f"id {kind}, tag long, at int, n int, key long")
 
@@ -117,8 +118,9 @@ def _cut_surroundings(flagged: DataFrame, kind: str, length: int) -> DataFrame:
             first = offsets[text] + at
             body = [data[a : a + m].tobytes() for a, m in zip(first.tolist(), (n + length - 1).tolist(), strict=True)]
             text = pa.array(text)
-            yield pa.RecordBatch.from_arrays([part.column(0).take(text), part.column(1).take(text), pa.array(at), pa.array(key), pa.array(body, pa.binary())],
-                                             ["id", "tag", "at", "key", "body"])
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column(0).take(text), "tag": part.column(1).take(text),
+                "at": pa.array(at), "key": pa.array(key), "body": pa.array(body, pa.binary())})
 
     return flagged.mapInArrow(cut, f"id {kind}, tag long, at int, key long, body binary")
 
@@ -142,9 +144,10 @@ def _sort_surroundings(different: DataFrame, length: int) -> DataFrame:
             marked |= starts & np.asarray(rows.column(3)).astype(bool)[row]
             first, last = _runs(marked)
             owner = pa.array(row[first])
-            return pa.RecordBatch.from_arrays(
-                [rows.column(0).take(owner), rows.column(1).take(owner), pa.array((first - offsets[row[first]]).astype(np.int32)), pa.array((last - first).astype(np.int32))],
-                ["key", "digest", "skip", "n"])
+            return pa.RecordBatch.from_pydict({
+                "key": rows.column(0).take(owner), "digest": rows.column(1).take(owner),
+                "skip": pa.array((first - offsets[row[first]]).astype(np.int32)),
+                "n": pa.array((last - first).astype(np.int32))})
 
         held: pa.Table | None = None
         for batch in batches:
@@ -182,25 +185,28 @@ def repeated_strings(documents: DataFrame, folder: str, length: int = LENGTH, an
     """
     spark = documents.sparkSession
     kind = documents.schema["id"].dataType.simpleString()
-    _find_anchors(documents, kind, length, anchor).write.parquet(f"{folder}/anchors")
-    found = spark.read.parquet(f"{folder}/anchors")
+    found = written(_find_anchors(documents, kind, length, anchor), f"{folder}/anchors")
     repeated = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
     # A document has as many anchors as its length allows, however often they are repeated.
-    flagged = found.join(repeated, "key").groupBy("id", "tag").agg(F.collect_set(F.struct("at", "n", "key")).alias("anchors"))
+    flagged = written(found.join(repeated, "key").groupBy("id", "tag")
+                      .agg(F.collect_set(F.struct("at", "n", "key")).alias("anchors")), f"{folder}/flagged")
+    remove(spark, f"{folder}/anchors")
     texts = documents.join(flagged, documents["id"].eqNullSafe(flagged["id"]) & (documents["tag"] == flagged["tag"])).select(
         documents["id"], documents["tag"], "text", "anchors")
-    _cut_surroundings(texts, kind, length).withColumn("digest", F.xxhash64("body", F.crc32("body"))).write.parquet(f"{folder}/surroundings")
-    around = spark.read.parquet(f"{folder}/surroundings")
+    digest = F.xxhash64("body", F.crc32("body"))
+    around = written(_cut_surroundings(texts, kind, length).withColumn("digest", digest), f"{folder}/surroundings")
+    different = written(around.groupBy("key", "digest", "body").agg((F.count("*") > 1).alias("many")), f"{folder}/different")
+    places = written(around.select("id", "tag", "at", "key", "digest"), f"{folder}/places")
+    remove(spark, f"{folder}/surroundings")
 
-    different = around.groupBy("key", "digest", "body").agg((F.count("*") > 1).alias("many"))
-    different.write.parquet(f"{folder}/different")
-    different = spark.read.parquet(f"{folder}/different")
     frequent = broadcast_if_small(different.groupBy("key").count().where(F.col("count") > SURROUNDINGS).select("key"))
-    sorted_runs = _sort_surroundings(different.join(frequent, "key", "left_anti").repartition("key").sortWithinPartitions("key", "digest"), length)
+    others = different.join(frequent, "key", "left_anti").repartition("key").sortWithinPartitions("key", "digest")
+    sorted_runs = _sort_surroundings(others, length)
     counted_runs = _count_strings(different.join(frequent, "key", "left_semi"), length)
-    sorted_runs.union(counted_runs).write.parquet(f"{folder}/repeated")
-    return (around.select("id", "tag", "at", "key", "digest").join(spark.read.parquet(f"{folder}/repeated"), ["key", "digest"])
-            .groupBy("id", "tag").agg(F.collect_set(F.struct((F.col("at") + F.col("skip")).alias("at"), "n")).alias("runs")))
+    runs = written(sorted_runs.union(counted_runs), f"{folder}/runs")
+    remove(spark, f"{folder}/different")
+    return written(places.join(runs, ["key", "digest"]).groupBy("id", "tag")
+                   .agg(F.collect_set(F.struct((F.col("at") + F.col("skip")).alias("at"), "n")).alias("runs")), f"{folder}/repeated")
 
 
 def remove_repeats(documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
@@ -212,7 +218,7 @@ def remove_repeats(documents: DataFrame, folder: str, id_column: str = "doc_id",
     joined = rows.join(runs, rows["id"].eqNullSafe(runs["id"]) & (rows["tag"] == runs["tag"]), "left").select(rows["id"], "text", "runs")
     kind = rows.schema["id"].dataType.simpleString()
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in _sliced(batches, 1):
             found = part.column(2)
             sizes = np.diff(offsets)
@@ -228,4 +234,4 @@ def remove_repeats(documents: DataFrame, folder: str, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), spans, kept], ["id", "n_bytes", "spans", "kept"])
 
     schema = f"id {kind}, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return joined.mapInArrow(remove, schema).withColumnRenamed("id", id_column)
+    return joined.mapInArrow(cut_out, schema).withColumnRenamed("id", id_column)

@@ -147,8 +147,8 @@ def deal_shards(documents: DataFrame, folder: str, shards: int = SHARDS, id_colu
     large = F.col("bytes") > (groups.agg(F.sum("bytes")).first()[0] or 0) / bundles
     bundle = F.pmod("key", F.lit(bundles))
     # At most ``bundles`` groups exceed the limit, and there are as many bundles.
-    items = groups.groupBy(large.alias("alone"), F.when(large, F.col("key")).otherwise(bundle).alias("item")).agg(F.sum("bytes").alias("bytes")).collect()
-    items.sort()
+    item = F.when(large, F.col("key")).otherwise(bundle)
+    items = sorted(groups.groupBy(large.alias("alone"), item.alias("item")).agg(F.sum("bytes").alias("bytes")).collect())
     placed = list(zip(items, even_shards([i.bytes for i in items], shards), strict=True))
     alone = small_table(spark, [(i.item, s) for i, s in placed if i.alone], "key long, own_shard int")
     shared = small_table(spark, [(i.item, s) for i, s in placed if not i.alone], "bundle long, shared_shard int")

@@ -248,7 +248,8 @@ def near_duplicates(documents: DataFrame, folder: str, id_column: str = "doc_id"
     found.groupBy("print").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     roots = components(links(distinct.select("print"), max_bits), f"{folder}/components")
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     rooted.join(named, "root").select("print", "component_id").write.parquet(f"{folder}/named")
     return found.join(spark.read.parquet(f"{folder}/named"), "print").select(

@@ -190,7 +190,8 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, id_col
         if writer is not None:
             n_documents, n_tokens = writer.finish()
             sink.close()
-            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "file": name, "documents": n_documents, "tokens": n_tokens}])
+            part = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "documents": n_documents, "tokens": n_tokens}])
 
     rows.mapInArrow(write, "part long, file string, documents long, tokens long").write.parquet(f"{folder}/files")
     return documents.sparkSession.read.parquet(f"{folder}/files")
@@ -217,7 +218,8 @@ def read_token_files(files: DataFrame, folder: str, id_type: str = "bigint", id_
                     last = min(count, max(first + 1, last))
                     bounds = file.offsets[first : last + 1]
                     body = file.ids(int(bounds[0]), int(bounds[-1]))
-                    tokens = pa.BinaryArray.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(((bounds - bounds[0]) * 4).astype(np.int32)), pa.py_buffer(body)])
+                    ends = pa.py_buffer(((bounds - bounds[0]) * 4).astype(np.int32))
+                    tokens = pa.BinaryArray.from_buffers(pa.binary(), last - first, [None, ends, pa.py_buffer(body)])
                     part = file.documents.slice(first, last - first).combine_chunks()
                     yield pa.RecordBatch.from_arrays(
                         [part["id"].chunk(0), pa.array(bounds[:-1] + row["before"]), part["n_tokens"].chunk(0), tokens],
