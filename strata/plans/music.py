@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from strata.functions import surrogate_key
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
+from strata.operators.manifest import pending_files as unfinished_files
 from strata.operators.joins import small_table
 from strata.operators.merge import increment_view
 from strata.operators.stage import (
@@ -105,7 +106,8 @@ class FinalStore:
             except AnalysisException:
                 pass  # its folder is gone: rebuild
         folder = scratch_dir(self.spark, f"store-{table}")
-        rebuild_table(self.spark, read_manifest(self.spark, self.data_dir), read_feeds(self.spark, self.data_dir), table).write.parquet(folder)
+        manifest, feeds = read_manifest(self.spark, self.data_dir), read_feeds(self.spark, self.data_dir)
+        rebuild_table(self.spark, manifest, feeds, table).write.parquet(folder)
         self._written[(*self.memo, table)] = folder
         return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(folder)
 
@@ -252,11 +254,8 @@ def finish_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_files(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Files arrived by ``as_of`` and not finished, after loading the polls before it."""
     wh = load_warehouse(spark, data_dir, until=as_of)
-    ledger = wh.read("ledger").select("file_path", "status")
     arrived = read_manifest(spark, data_dir).where(F.col("arrived_ts") <= F.lit(as_of))
-    return (arrived.join(ledger, "file_path", "left")
-            .where(F.col("status").isNull() | (F.col("status") != FINISHED))
-            .select("file_path", "arrived_ts"))
+    return unfinished_files(arrived, wh.read("ledger")).select("file_path", "arrived_ts")
 
 
 def land_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +299,8 @@ def _changes_per_batch(wh: Warehouse, table: str) -> DataFrame:
     changed = wh.changes(table).groupBy("arrived_ts").agg(F.count_if(F.col("_change") == "insert").alias("inserted"),
                                                           F.count_if(F.col("_change") == "update").alias("updated"))
     none = {"staged": 0, "inserted": 0, "updated": 0}
-    return (wh.batches(table).select("arrived_ts").distinct().join(staged, "arrived_ts", "left").join(changed, "arrived_ts", "left").fillna(none)
+    return (wh.batches(table).select("arrived_ts").distinct()
+            .join(staged, "arrived_ts", "left").join(changed, "arrived_ts", "left").fillna(none)
             .select("arrived_ts", "inserted", "updated", (F.col("staged") - F.col("inserted") - F.col("updated")).alias("unchanged")))
 
 
@@ -511,13 +511,15 @@ def stale_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored artists, albums and tracks that the newest snapshot no longer holds, and when one last did."""
     store, files = FinalStore(spark, data_dir), _file_rows(spark, data_dir)
     parts = []
-    for entity, source, (src_id, name) in [("artists", "id", ("artist_src_id", "artist_nm")), ("albums", "album_id", ("album_src_id", "album_nm")),
-                                           ("tracks", "track_id", ("track_src_id", "track_nm"))]:
+    for entity, source, src_id, name in [("artists", "id", "artist_src_id", "artist_nm"),
+                                         ("albums", "album_id", "album_src_id", "album_nm"),
+                                         ("tracks", "track_id", "track_src_id", "track_nm")]:
         own = _valid_files(spark, data_dir, entity, files)
         newest = max((day for _, _, e, day, valid in files if valid and e == entity), default=None)
         seen = (spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet").join(own, "file_path")
                 .groupBy(F.col(source).alias("src_id")).agg(F.max("snapshot_date").alias("last_seen_dt")))
         stored = store[entity].where((F.col(STORE_KEYS[entity][0]) != "-1") & (F.col(src_id) != "")).select(
             F.lit(entity).alias("entity"), F.col(src_id).alias("src_id"), F.col(name).alias("name"))
-        parts.append(stored.join(seen.where(F.col("last_seen_dt") < F.lit(newest)), "src_id").select("entity", "src_id", "name", "last_seen_dt"))
+        gone = seen.where(F.col("last_seen_dt") < F.lit(newest))
+        parts.append(stored.join(gone, "src_id").select("entity", "src_id", "name", "last_seen_dt"))
     return reduce(DataFrame.unionByName, parts)

@@ -86,7 +86,8 @@ class CsvFeeds:
 
     def rows(self, entity: str, files: list[str]) -> DataFrame:
         """Raw rows of the given files, each bound by its own header."""
-        return reduce(DataFrame.unionByName, [rows.select("file_path", *FEED_COLUMNS[entity]) for _, rows in self._scans(files, "FAILFAST")])
+        scans = self._scans(files, "FAILFAST")
+        return reduce(DataFrame.unionByName, [rows.select("file_path", *FEED_COLUMNS[entity]) for _, rows in scans])
 
 
 class LineFeeds:
@@ -100,7 +101,8 @@ class LineFeeds:
         snapshot_rows(lines).write.parquet(f"{folder}/rows")
         self.parsed = lines.sparkSession.read.parquet(f"{folder}/rows")
         first = self.parsed.groupBy("file_path").agg(F.min(F.struct("line_no", "fields")).alias("_first"))
-        first.select("file_path", F.col("_first.fields").alias("header"), F.col("_first.line_no").alias("header_line")).write.parquet(f"{folder}/headers")
+        (first.select("file_path", F.col("_first.fields").alias("header"), F.col("_first.line_no").alias("header_line"))
+         .write.parquet(f"{folder}/headers"))
         self.headers = lines.sparkSession.read.parquet(f"{folder}/headers")
 
     def manifest(self) -> DataFrame:

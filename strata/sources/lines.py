@@ -40,4 +40,5 @@ def snapshot_rows(lines: DataFrame, lines_per_range: int = LINES_PER_RANGE) -> D
     found = F.regexp_extract_all(F.concat(F.lit("#"), "_text"), F.lit(_FIELD), F.lit(1))
     plain = F.transform(found, lambda f: F.when(
         f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
-    return rows.select("file_path", "line_no", F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(plain).alias("fields"))
+    fields = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(plain)
+    return rows.select("file_path", "line_no", fields.alias("fields"))
