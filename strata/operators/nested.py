@@ -48,10 +48,14 @@ def flatten_tracks(track_pages: DataFrame) -> DataFrame:
     )
 
 
+def _artist_ids(artist_pages: DataFrame) -> DataFrame:
+    """The ids on all followed-artist pages, repeats included."""
+    return artist_pages.select(F.explode("artists.items.id").alias("id")).where(F.col("id").isNotNull())
+
+
 def followed_ids(artist_pages: DataFrame) -> DataFrame:
     """Distinct ids of all followed artists, with or without genres."""
-    return (artist_pages.select(F.explode("artists.items.id").alias("id"))
-            .where(F.col("id").isNotNull()).distinct())
+    return _artist_ids(artist_pages).distinct()
 
 
 def followed_pages(pages: DataFrame, artist_pages: DataFrame, request_col: str = "requested_artist_id") -> DataFrame:
@@ -60,5 +64,5 @@ def followed_pages(pages: DataFrame, artist_pages: DataFrame, request_col: str =
     The credited artists of the items play no part: a page counts by whom it
     was requested for.
     """
-    ids = followed_ids(artist_pages)
+    ids = _artist_ids(artist_pages)
     return pages.join(ids, pages[request_col] == ids["id"], "left_semi")
