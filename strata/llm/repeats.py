@@ -186,7 +186,9 @@ def repeated_strings(documents: DataFrame, folder: str, length: int = LENGTH, an
     spark = documents.sparkSession
     kind = documents.schema["id"].dataType.simpleString()
     found = written(_find_anchors(documents, kind, length, anchor), f"{folder}/anchors")
-    repeated = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
+    # As a written table, so the join can split an anchor that very many documents hold.
+    repeated = written(found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"),
+                       f"{folder}/repeated-anchors")
     # A document has as many anchors as its length allows, however often they are repeated.
     flagged = written(found.join(repeated, "key").groupBy("id", "tag")
                       .agg(F.collect_set(F.struct("at", "n", "key")).alias("anchors")), f"{folder}/flagged")
