@@ -4,9 +4,10 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers; e
 distinct value is a protected entity. How much a nearby term reveals of an entity is
 the share of the entity's information content that the term carries: their pointwise
 mutual information, from counts over the whole corpus, over ``-log2 p(entity)``. A
-share of 1 means that the term never occurs without the entity. Terms that reach
-``DISCLOSURE`` are removed beside that entity like the entity itself, if they come
-with it in ``LEAST_SUPPORT`` different surroundings; copies of one text count once.
+share of 1 means that the term never occurs without the entity. Few occurrences say
+little, so the term's chance to come with the entity is taken as ``(together + 1) /
+(n + 2)`` (Laplace's rule). Copies of one text count once. Terms that reach
+``DISCLOSURE`` for an entity are removed beside entities like the entities themselves.
 
 A null text stays null and has no spans; an empty one has none either. Repeated rows
 get the same spans. A table without rows gives no rows. Columns other than the id and
@@ -26,13 +27,13 @@ from xxhash import xxh64_intdigest
 
 from strata.llm import pieces as P
 from strata.llm.language import words_of
+from strata.llm.tables import written
 from strata.operators.joins import broadcast_if_small
 
 #: What each kind of span is replaced by, in the order in which spans with equal starts are listed.
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
 
 DISCLOSURE = 0.95
-LEAST_SUPPORT = 3
 
 #: Words on either side of an entity, and the characters they are looked for in.
 NEAR_WORDS = 10
@@ -80,8 +81,12 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, str, int, int]]:
-    """Entity, surroundings (both hashed), term, start and end for the terms around each span."""
+def term_key(term: str) -> int:
+    return xxh64_intdigest(term.lower()) - (1 << 63)
+
+
+def surroundings(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Entity (hashed), its start, and key, start and end of the term, for the terms around each span."""
     taken = bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
@@ -93,9 +98,8 @@ def surroundings(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple
         after = [m for m in TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
         near = [m for m in before + after if 1 not in taken[m.start() : m.end()]]
         entity = xxh64_intdigest(f"{kind} {value}") - (1 << 63)
-        place = xxh64_intdigest(" ".join(m[0] for m in near)) - (1 << 63)
         for m in near:
-            yield entity, place, m[0].lower(), m.start(), m.end()
+            yield entity, start, term_key(m[0]), m.start(), m.end()
 
 
 def sanitized(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
@@ -111,15 +115,18 @@ def sanitized(text: str | None, spans: list[tuple[str, int, int]]) -> str | None
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    """``term`` and ``n``: partial counts of the lower-cased words of all texts."""
+    """``term`` (its key) and ``n``: partial counts of the words of all texts, each divided by the ``copies`` of its text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            done = 0
             for part in P.slices(batch.column(0)):
-                words, place, _ = words_of(part)
-                counts = np.bincount(place, minlength=len(words))
-                yield pa.RecordBatch.from_pydict({"term": words.cast(pa.string()), "n": pa.array(counts)})
+                copies = np.asarray(batch.column(1).slice(done, len(part)))
+                done += len(part)
+                words, place, text = words_of(part)
+                counts = np.bincount(place, 1 / copies[text], len(words))
+                yield pa.RecordBatch.from_pydict({"term": pa.array([*map(term_key, words.to_pylist())], pa.int64()), "n": pa.array(counts)})
 
-    return texts.mapInArrow(count, "term string, n long")
+    return texts.select("text", "copies").mapInArrow(count, "term long, n double")
 
 
 def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
@@ -129,7 +136,7 @@ def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
     """
     spark = documents.sparkSession
     kind = documents.schema["id"].dataType.simpleString()
-    schema = pa.schema([("entity", pa.int64()), ("place", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    schema = pa.schema([("entity", pa.int64()), ("at", pa.int32()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,24 +156,25 @@ def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *columns],
                                                  ["id", "tag", *schema.names])
 
-    result = f"id {kind}, tag long, entity long, place long, term string, start int, end int"
+    result = f"id {kind}, tag long, entity long, at int, term long, start int, end int"
     documents.mapInArrow(look_around, result).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    # Grouping by place first keeps an entity in many copies of a text from meeting in one task.
-    together = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
-                .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("places"))
-                .where(F.col("places") >= LEAST_SUPPORT))
-    together.write.parquet(f"{folder}/together")
-    together = spark.read.parquet(f"{folder}/together")
-    _count_words(documents.select("text")).groupBy("term").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    # Distinct places first: copies of a text count once and never meet in one task.
+    together = near.select("entity", "term", "tag", "start").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+    together = written(together, f"{folder}/together")
+    mentions = near.select("entity", "tag", "at").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
+    mentions = broadcast_if_small(written(mentions, f"{folder}/mentions"))
+    copies = documents.groupBy("tag").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = broadcast_if_small(written(copies, f"{folder}/copies"))
+    counted = documents.join(copies, "tag", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    words = written(_count_words(counted).groupBy("term").agg(F.round(F.sum("n"), 6).alias("n")), f"{folder}/words")
     total = float(words.agg(F.sum("n")).first()[0] or 1)
-    mentions = near.select("id", "tag", "entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-    content = -F.log2(F.col("mentions") / total)
-    # log2 p(entity | term) is what the term leaves open of the entity.
-    share = 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("n"))) / content
-    risky = (together.join(words, "term").join(mentions, "entity").where(share >= DISCLOSURE).select("entity", "term"))
-    return near.join(broadcast_if_small(risky), ["entity", "term"]).select("id", "tag", "start", "end").distinct()
+    # The share reaches DISCLOSURE where (together + 1) / (n + 2) >= p(entity) ** (1 - DISCLOSURE).
+    # The largest n for which it does is kept per term, so that common terms have one row to join.
+    most = (F.col("together") + 1) * F.pow(total / F.col("mentions"), F.lit(1 - DISCLOSURE)) - 2
+    bounds = together.join(mentions, "entity").groupBy("term").agg(F.max(most).alias("most"))
+    risky = written(bounds.join(words, "term").where("n <= most").select("term"), f"{folder}/risky")
+    return near.join(broadcast_if_small(risky), "term").select("id", "tag", "start", "end").distinct()
 
 
 def protect(documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",

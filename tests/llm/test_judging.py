@@ -121,6 +121,23 @@ def test_terms_that_disclose_an_entity_go(spark):
     assert privacy.protect(rows.limit(0), scratch_dir(spark, "test")).count() == 0
 
 
+def invented_words(number):
+    return " ".join("".join(chr(97 + (k * number + k // 7 + j * j) % 26) for j in range(4)) for k in range(200))
+
+
+def test_terms_of_rare_entities_and_signatures_go(spark):
+    # Names and addresses are made up for the test.
+    texts = [invented_words(n % 26) + f" {'x' * (n + 3)}" for n in range(100)]
+    texts += [f"{texts[0]} Quillfeather can be reached at qf@example.com {texts[1]}"]
+    signature = "Regards from your friend and colleague in the northern harbour office Brambleworth bw@example.com"
+    texts += [f"{t} {signature}" for t in texts[:50]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in privacy.protect(rows, scratch_dir(spark, "test")).collect()}
+    assert "Quillfeather" not in found[100] and "[TERM]" in found[100]
+    assert not any("Brambleworth" in t for t in found.values())
+    assert all(found[i] == texts[i] for i in range(100))
+
+
 @pytest.mark.parametrize("rows", ["all", "none"])
 def test_stages_handle_odd_rows(spark, odd, rows):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
