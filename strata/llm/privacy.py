@@ -7,7 +7,7 @@ mutual information, from counts over the whole corpus, over ``-log2 p(entity)``.
 share of 1 means that the term never occurs without the entity. Few occurrences say
 little, so the term's chance to come with the entity is taken as ``(together + 1) /
 (n + 2)`` (Laplace's rule). Copies of one text count once. Terms that reach
-``DISCLOSURE`` for an entity are removed beside entities like the entities themselves.
+``DISCLOSURE`` for an entity are removed like the entity itself, wherever they occur.
 
 A null text stays null and has no spans; an empty one has none either. Repeated rows
 get the same spans. A table without rows gives no rows. Columns other than the id and
@@ -39,6 +39,9 @@ DISCLOSURE = 0.95
 NEAR_WORDS = 10
 NEAR_CHARS = 200
 
+#: Most bits, as a power of two, of the table that picks out words which may be disclosing terms.
+FILTER_BITS = 27
+
 # A match can only begin where a run of its first class does, so each pattern reads a run once.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -81,25 +84,31 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
 
 
+def hide(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with spaces in place of the spans, so that no term is found in them."""
+    parts, done = [], 0
+    for _, start, end in spans:
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def term_key(term: str) -> int:
     return xxh64_intdigest(term.lower()) - (1 << 63)
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Entity (hashed), its start, and key, start and end of the term, for the terms around each span."""
-    taken = bytearray(len(text))
-    for _, start, end in spans:
-        taken[start:end] = b"\1" * (end - start)
+def surroundings(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Entity (hashed), its start, and key and start of the term, for the terms around each span."""
+    hidden = hide(text, spans)
     for kind, start, end in spans:
         value = text[start:end].lower() if kind in ("email", "ip") else NO_DIGIT.sub("", text[start:end])
         # Words that the edges cut are left out.
         low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        before = [m for m in TERM.finditer(text, low, start) if m.start() > low or not low][-NEAR_WORDS:]
-        after = [m for m in TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
-        near = [m for m in before + after if 1 not in taken[m.start() : m.end()]]
+        before = [m for m in TERM.finditer(hidden, low, start) if m.start() > low or not low][-NEAR_WORDS:]
+        after = [m for m in TERM.finditer(hidden, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
         entity = xxh64_intdigest(f"{kind} {value}") - (1 << 63)
-        for m in near:
-            yield entity, start, term_key(m[0]), m.start(), m.end()
+        for m in before + after:
+            yield entity, start, term_key(m[0]), m.start()
 
 
 def sanitized(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
@@ -129,14 +138,58 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text", "copies").mapInArrow(count, "term long, n double")
 
 
+def _filter(terms: DataFrame) -> np.ndarray:
+    """A bit table, as 64-bit words, in which the lowest bits of every term's key are set.
+
+    Its size is bounded. The more terms there are, the more other words pass as well.
+    """
+    bits = min(FILTER_BITS, max(10, (16 * terms.count()).bit_length()))
+    cell = F.col("term").bitwiseAND(F.lit((1 << bits) - 1))
+    filled = (terms.groupBy(F.shiftright(cell, 6).alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits")).toArrow())
+    table = np.zeros(1 << bits - 6, np.int64)
+    table[np.asarray(filled["word"])] = np.asarray(filled["bits"])
+    return table
+
+
+def _find_terms(documents: DataFrame, table: np.ndarray) -> DataFrame:
+    """``id``, ``tag``, ``term`` (its key), ``start`` and ``end`` of all words that pass the filter ``table``."""
+    kind = documents.schema["id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in P.slices(batch.column(2)):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                hidden = [hide(text or "", find_personal_data(text)) for text in texts.to_pylist()]
+                held = [set(TERM.findall(text)) for text in hidden]
+                words = [*set().union(*held)]
+                keys = np.fromiter(map(term_key, words), np.int64, len(words))
+                passed = table[keys >> 6 & len(table) - 1] >> (keys & 63) & 1
+                passed = {words[k]: int(keys[k]) for k in np.flatnonzero(passed)}
+                row, found = [], []
+                for n, own in enumerate(held):
+                    if not passed.keys().isdisjoint(own):
+                        new = [(passed[m[0]], *m.span()) for m in TERM.finditer(hidden[n]) if m[0] in passed]
+                        row += [n] * len(new)
+                        found += new
+                columns = zip(*found, strict=True) if found else [[]] * 3
+                columns = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)]
+                row = pa.array(row, pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *columns],
+                                                 ["id", "tag", "term", "start", "end"])
+
+    return documents.mapInArrow(find, f"id {kind}, tag long, term long, start int, end int")
+
+
 def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
     """The terms to remove: ``id`` and ``tag`` (a hash of the text) of their document, ``start`` and ``end``.
 
     ``documents`` holds ``id``, ``tag`` and ``text``. Tables between the steps are written below ``folder``.
     """
     spark = documents.sparkSession
-    kind = documents.schema["id"].dataType.simpleString()
-    schema = pa.schema([("entity", pa.int64()), ("at", pa.int32()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    schema = pa.schema([("entity", pa.int64()), ("at", pa.int32()), ("term", pa.int64()), ("start", pa.int32())])
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,11 +206,9 @@ def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*near, strict=True) if near else [[]] * len(schema)
                 columns = [pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)]
                 row = pa.array(row, pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *columns],
-                                                 ["id", "tag", *schema.names])
+                yield pa.RecordBatch.from_arrays([part.column(1).take(row), *columns], ["tag", *schema.names])
 
-    result = f"id {kind}, tag long, entity long, at int, term long, start int, end int"
-    documents.mapInArrow(look_around, result).write.parquet(f"{folder}/near")
+    documents.mapInArrow(look_around, "tag long, entity long, at int, term long, start int").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
     # Distinct places first: copies of a text count once and never meet in one task.
     together = near.select("entity", "term", "tag", "start").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
@@ -174,7 +225,8 @@ def disclosing_terms(documents: DataFrame, folder: str) -> DataFrame:
     most = (F.col("together") + 1) * F.pow(total / F.col("mentions"), F.lit(1 - DISCLOSURE)) - 2
     bounds = together.join(mentions, "entity").groupBy("term").agg(F.max(most).alias("most"))
     risky = written(bounds.join(words, "term").where("n <= most").select("term"), f"{folder}/risky")
-    return near.join(broadcast_if_small(risky), "term").select("id", "tag", "start", "end").distinct()
+    found = written(_find_terms(documents, _filter(risky)), f"{folder}/found")
+    return found.join(broadcast_if_small(risky), "term").select("id", "tag", "start", "end").distinct()
 
 
 def protect(documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",

@@ -117,7 +117,9 @@ def test_terms_that_disclose_an_entity_go(spark):
     for i in range(6):
         assert "[TERM]" in found[i].text and "[EMAIL]" in found[i].text and "Zanzibert" not in found[i].text
     assert found[6].text == "Onlyhere is [EMAIL] again"
-    assert all(found[i].text == texts[i] and not found[i].spans for i in range(15, len(texts)))
+    # A disclosing term goes in texts without the entity as well.
+    assert found[len(texts) - 1].text == "[TERM]"
+    assert all(found[i].text == texts[i] and not found[i].spans for i in range(15, len(texts) - 1))
     assert privacy.protect(rows.limit(0), scratch_dir(spark, "test")).count() == 0
 
 
@@ -131,10 +133,14 @@ def test_terms_of_rare_entities_and_signatures_go(spark):
     texts += [f"{texts[0]} Quillfeather can be reached at qf@example.com {texts[1]}"]
     signature = "Regards from your friend and colleague in the northern harbour office Brambleworth bw@example.com"
     texts += [f"{t} {signature}" for t in texts[:50]]
+    texts += [f"{t} Farnsbarrow fb@example.com" for t in texts[50:60]]
+    texts += [f"Farnsbarrow {texts[60]} {texts[61]} Farnsbarrow fb@example.com"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in privacy.protect(rows, scratch_dir(spark, "test")).collect()}
     assert "Quillfeather" not in found[100] and "[TERM]" in found[100]
     assert not any("Brambleworth" in t for t in found.values())
+    # Far from the address, too.
+    assert "Farnsbarrow" not in found[len(texts) - 1] and found[len(texts) - 1].count("[TERM]") >= 2
     assert all(found[i] == texts[i] for i in range(100))
 
 
