@@ -7,12 +7,12 @@ stage at most.
 
 Each stage has a result for every input: null texts fail the quality rules, and the
 stages after them treat null as empty; no rows give no rows; rows with equal ids are
-handled one by one; columns that the stages do not know pass through.
+handled one by one, and repeated rows count as copies; columns that the stages do not know pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact, packing, privacy, quality, simhash
@@ -20,6 +20,20 @@ from strata.operators.joins import broadcast_if_small
 from strata.session import scratch_dir
 
 
+def text_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+
+
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One of the rows that share both id and text; other rows don't move."""
+    repeated = (docs.groupBy(docs["doc_id"].alias("_id"), text_hash(docs).alias("_hash")).agg(F.count("*").alias("_n"))
+                .where("_n > 1").drop("_n"))
+    repeated = broadcast_if_small(repeated)
+    same = docs["doc_id"].eqNullSafe(repeated["_id"]) & (text_hash(docs) == repeated["_hash"])
+    one = docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    return docs.join(repeated, same, "left_anti").union(one)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality measures and the trained classifier."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -28,14 +42,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest id."""
-    return exact.drop_copies(docs, exact.build_index(docs, scratch_dir(spark, "exact")))
+    return exact.drop_copies(drop_repeated_rows(docs), exact.build_index(docs, scratch_dir(spark, "exact")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     found = simhash.near_duplicates(docs, scratch_dir(spark, "simhash"))
-    others = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("other"))
-    return docs.join(broadcast_if_small(others), docs["doc_id"].eqNullSafe(others["other"]), "left_anti")
+    others = broadcast_if_small(found.where(~F.col("kept")).select(F.col("doc_id").alias("_other"), F.col("tag").alias("_hash")))
+    rows = drop_repeated_rows(docs)
+    return rows.join(others, rows["doc_id"].eqNullSafe(others["_other"]) & (text_hash(rows) == others["_hash"]), "left_anti")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

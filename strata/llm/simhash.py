@@ -16,7 +16,8 @@ pairs.
 A null text counts as empty. Texts without words have fingerprint zero and are
 linked like any other. A table without rows gives no rows. Rows that share an id
 stay separate rows; the smallest id of a group names it, and null ids never do
-unless a group has no other. Only the id and text columns are read.
+unless a group has no other. Of a group's rows with that id, those with the smallest
+text hash are the ones to keep. Only the id and text columns are read.
 """
 
 from __future__ import annotations
@@ -227,30 +228,34 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: id, ``fingerprint`` (long) and ``component_id``, the smallest id of its group.
+    """One row per document: id, ``fingerprint`` (long), ``component_id``, the smallest id of its group, ``tag`` and ``kept``.
 
+    ``tag`` is a hash of the text. All ``kept`` rows of a group have the same id and text.
     Tables between the steps are written below ``folder``, which all executors share.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in P.slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), pa.array(fingerprints(texts, words).view(np.int64))], ["id", "print"])
+            for texts in P.slices(batch.column(2)):
+                own = [column.slice(done, len(texts)) for column in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(fingerprints(texts, words).view(np.int64))], ["id", "tag", "print"])
                 done += len(texts)
 
-    rows.mapInArrow(hashed, f"id {kind}, print long").write.parquet(f"{folder}/fingerprints")
+    rows.mapInArrow(hashed, f"id {kind}, tag long, print long").write.parquet(f"{folder}/fingerprints")
     found = spark.read.parquet(f"{folder}/fingerprints")
-    found.groupBy("print").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct")
+    # Null ids come last.
+    found.groupBy("print").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "tag")).alias("first")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     roots = components(links(distinct.select("print"), max_bits), f"{folder}/components")
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    rooted.join(named, "root").select("print", "component_id").write.parquet(f"{folder}/named")
+    named = rooted.groupBy("root").agg(F.min("first").alias("keep"))
+    rooted.join(named, "root").select("print", F.col("keep.id").alias("component_id"), F.col("keep.tag").alias("keep_tag")).write.parquet(f"{folder}/named")
     return found.join(spark.read.parquet(f"{folder}/named"), "print").select(
-        F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id")
+        F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id", "tag",
+        (F.col("id").eqNullSafe(F.col("component_id")) & (F.col("tag") == F.col("keep_tag"))).alias("kept"))

@@ -144,6 +144,21 @@ def test_terms_of_rare_entities_and_signatures_go(spark):
     assert all(found[i] == texts[i] for i in range(100))
 
 
+def test_copies_go_row_by_row(spark):
+    base = " ".join(f"word{k * k % 97}" for k in range(300))
+    near = [base + " end", base + " END", base.upper() + " end"]
+    rows = [(None, near[0]), (None, "clean text without an id"), (None, "another one"), (1, base), (7, near[1]), (7, "shares its id only"),
+            (9, "repeated row"), (9, "repeated row"), (None, "repeated, no id"), (None, "repeated, no id"), (None, near[2]), (1, base)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, tag string")
+    expected = sorted({(i or 0, t) for i, t in rows if t not in near})
+    for stages in ([corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies], [corpus_pipeline.drop_near_copies]):
+        left = docs
+        for stage in stages:
+            left = stage(spark, left, "")
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == expected
+
+
 @pytest.mark.parametrize("rows", ["all", "none"])
 def test_stages_handle_odd_rows(spark, odd, rows):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
