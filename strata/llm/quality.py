@@ -36,6 +36,10 @@ LEAST_PROBABILITY = 0.5
 #: Labelled documents that the classifier is fitted on at most.
 LABELLED_ROWS = 3000
 
+#: Rows added to them where one of the labels is rare, until it has this many, and the share it weighs at least.
+RARE_ROWS = 300
+LEAST_SHARE = 0.1
+
 #: Hash buckets of each kind of n-gram.
 BUCKETS = 2048
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -152,17 +156,20 @@ class QualityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and bias by accelerated gradient descent."""
+    """Weights and bias by accelerated gradient descent. A rare label weighs ``LEAST_SHARE`` of all rows."""
+    rare, weigh = min(y.mean(), 1 - y.mean()), x.dtype.type(1)
+    if rare < LEAST_SHARE:
+        weigh = np.where((y > 0) == (y.mean() < 0.5), LEAST_SHARE / rare, (1 - LEAST_SHARE) / (1 - rare)).astype(x.dtype)
     v, c = np.ones(x.shape[1], x.dtype), 1.0
     for _ in range(12):
         size = float(np.sqrt(v @ v + c * c))
-        out = x @ (v / size) + c / size
+        out = weigh * (x @ (v / size) + c / size)
         v, c = x.T @ out, float(out.sum())
     rate = x.dtype.type(1 / (0.3 * np.sqrt(v @ v + c * c) / len(x) + penalty))
     now = ahead = np.zeros(x.shape[1], x.dtype)
     bias = ahead_bias = 0.0
     for step in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ ahead + x.dtype.type(ahead_bias), -50, 50))) - y) / len(x)
+        error = weigh * (1 / (1 + np.exp(-np.clip(x @ ahead + x.dtype.type(ahead_bias), -50, 50))) - y) / len(x)
         new = ahead - rate * (x.T @ error + x.dtype.type(penalty) * ahead)
         new_bias = ahead_bias - float(rate) * float(error.sum())
         share = step / (step + 3)
@@ -172,12 +179,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple
 
 
 def fit(x: np.ndarray, good: np.ndarray) -> QualityModel | None:
-    """Calibrate on the first fifth of the rows and fit on the others; rows are in random order."""
-    held = -(-len(x) // 5)
-    if len({*good[:held]}) < 2 or len({*good[held:]}) < 2:
+    """Calibrate on the first fifth of each label's rows and fit on the others; rows are in random order.
+
+    The only row of a label serves for both.
+    """
+    kinds = [np.flatnonzero(good == kind) for kind in (False, True)]
+    if not all(map(len, kinds)):
         return None
+    first = [k[: -(-len(k) // 5)] for k in kinds]
+    others = [k[-(-len(k) // 5) :] if len(k) > 1 else k for k in kinds]
+    held, order = sum(map(len, first)), np.concatenate(first + others)
     scale = 1 / (np.sqrt(x.mean(0)) + np.float32(1e-2))
-    x, y = x * scale, good.astype(np.float32)
+    x, y = x[order], good[order].astype(np.float32)
+    x *= scale
     weights, bias = _logistic(x[held:], y[held:], 1e-4, 300)
     score = (x[:held] @ weights + np.float32(bias)).astype(np.float64)[:, None]
     slope, shift = _logistic(score, y[:held], 1e-3, 500)
@@ -186,11 +200,13 @@ def fit(x: np.ndarray, good: np.ndarray) -> QualityModel | None:
 
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "quality") -> QualityModel | None:
-    """Fit on at most ``LABELLED_ROWS`` labelled documents, picked by a hash of their ids."""
-    sample = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+    """Fit on ``LABELLED_ROWS`` labelled documents, picked by a hash of their ids, and up to ``RARE_ROWS`` more of a rare label."""
+    picked = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .select(F.col(id_column).alias("id"), (F.col(label_column) > 0).alias("good"), F.xxhash64(id_column).alias("place"))
-              .orderBy("place", "id").limit(LABELLED_ROWS))
-    # The sample has a fixed size, so it is safe to broadcast.
+              .orderBy("place", "id"))
+    sample = (picked.limit(LABELLED_ROWS).union(picked.where("good").limit(RARE_ROWS))
+              .union(picked.where("not good").limit(RARE_ROWS)).distinct())
+    # The sample has a bounded size, so it is safe to broadcast.
     rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
             .join(F.broadcast(sample), "id").select("place", "good", "text"))
 

@@ -39,6 +39,18 @@ def test_classifier_on_held_out_labels(spark, data_root):
     assert np.mean([r.kept == (r.quality == 1) for r in judged]) > 0.97
 
 
+@pytest.mark.parametrize("n_bad", [1, 40])
+def test_classifier_with_few_bad_labels(spark, data_root, n_bad):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    # The bad documents last in the order in which labels are picked.
+    bad = labels.where("quality = 0").orderBy(quality.F.xxhash64("doc_id").desc()).limit(n_bad)
+    model = quality.train(docs, labels.where("quality = 1").union(bad))
+    assert model is not None
+    judged = quality.judge(docs.join(labels, "doc_id"), model).where("not verdict.base_failed").select("quality", "verdict.kept").collect()
+    good, junk = ([r.kept for r in judged if r.quality == k] for k in (1, 0))
+    assert np.mean(good) > 0.97 and (n_bad < 40 or np.mean(junk) < 0.1)
+
+
 def test_quality_without_labels_and_rows(spark):
     docs = spark.createDataFrame([(1, "w%d " * 3, "x"), (None, None, "x"), (2, " ".join(map(str, range(60))), None)], "doc_id long, text string, verdict string")
     labels = spark.createDataFrame([(7, 1), (None, 0), (1, None)], "doc_id long, quality int")
