@@ -17,7 +17,9 @@ text pass through.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm import pieces as P
-from strata.llm.language import words_of
 from strata.llm.tables import written
 from strata.operators.joins import broadcast_if_small
 
@@ -124,16 +125,24 @@ def sanitized(text: str | None, spans: list[tuple[str, int, int]]) -> str | None
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    """``term`` (its key) and ``n``: partial counts of the words of all texts, each divided by the ``copies`` of its text."""
+    """``term`` (its key) and ``n``: partial counts of the terms of all texts, each divided by the ``copies`` of its text.
+
+    Words in personal data don't count: they never stand there without the entity.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in P.slices(batch.column(0)):
                 copies = np.asarray(batch.column(1).slice(done, len(part)))
                 done += len(part)
-                words, place, text = words_of(part)
-                counts = np.bincount(place, 1 / copies[text], len(words))
-                yield pa.RecordBatch.from_pydict({"term": pa.array([*map(term_key, words.to_pylist())], pa.int64()), "n": pa.array(counts)})
+                counts = defaultdict(float)
+                for number in np.unique(copies):
+                    texts = part.filter(pa.array(copies == number)).to_pylist()
+                    found = Counter(chain.from_iterable(TERM.findall(hide(text or "", find_personal_data(text))) for text in texts))
+                    for word, n in found.items():
+                        counts[word] += n / number
+                keys = pa.array(map(term_key, counts), pa.int64())
+                yield pa.RecordBatch.from_pydict({"term": keys, "n": pa.array(counts.values(), pa.float64())})
 
     return texts.select("text", "copies").mapInArrow(count, "term long, n double")
 

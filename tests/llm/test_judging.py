@@ -156,6 +156,16 @@ def test_terms_of_rare_entities_and_signatures_go(spark):
     assert all(found[i] == texts[i] for i in range(100))
 
 
+def test_names_after_an_apostrophe_go(spark):
+    # Names and addresses are made up for the test.
+    names = ["o'sullivan", "O'Reilly", "o'malley", "d'Tremaine"]
+    texts = [invented_words(n) for n in range(26)]
+    texts += [f"{texts[k]} {name} {k}{k}@example.com {texts[k + 9]}" for k, name in enumerate(names)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = " ".join(r.text for r in privacy.protect(rows, scratch_dir(spark, "test")).collect())
+    assert not [name for name in names if name[2:] in found]
+
+
 def test_copies_go_row_by_row(spark):
     base = " ".join(f"word{k * k % 97}" for k in range(300))
     near = [base + " end", base + " END", base.upper() + " end"]
