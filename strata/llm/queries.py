@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, language, packing, privacy, quality, repeats, sharding, simhash, token_files
+from strata.llm import bpe, centroids, chat, exact, fill_middle, language, packing, privacy, quality, repeats, sharding, simhash, token_files
 from strata.session import scratch_dir
 
 
@@ -91,3 +91,29 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language.train(docs.where(~held_out), scratch_dir(spark, "language"))
     return language.identify(docs, model, keep=[held_out.alias("held_out")])
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as an example with its middle last, and the text rebuilt from it."""
+    made = fill_middle.make_examples(documents(spark, data_dir))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def read_formatted(conversations: DataFrame) -> DataFrame:
+    """Every conversation in chat format, and its turns and learned texts read back from there."""
+    found = chat.format_conversations(conversations.select("conv_id", "turn", "role", "text")).withColumn("formatted", chat.joined(F.col("parts")))
+    turns = chat.read_turns(F.col("formatted"))
+    learned = F.transform(F.filter("parts", lambda p: p["learned"]), lambda p: chat.unescape(p["text"]))
+    return found.select("conv_id", "formatted", turns.alias("turns"), F.array_join(learned, "").alias("learned")).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster, its distance to the centroid there, and the inertia of the cluster and of all."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), scratch_dir(spark, "clusters"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
