@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import snapshot_date, snapshot_entity, snapshot_name
-from strata.specs import FEED_COLUMNS
+from strata.specs import MUSIC, Catalog
 
 
-def _entity_columns() -> Column:
+def _entity_columns(catalog: Catalog) -> Column:
     """Map literal entity -> its sorted column names."""
     pairs = []
-    for entity, cols in sorted(FEED_COLUMNS.items()):
-        pairs += [F.lit(entity), F.array(*[F.lit(c) for c in sorted(cols)])]
+    for name, entity in sorted(catalog.entities.items()):
+        pairs += [F.lit(name), F.array(*[F.lit(c) for c in sorted(entity.columns)])]
     return F.create_map(*pairs)
 
 
@@ -26,14 +26,14 @@ def parse_snapshot_names(manifest: DataFrame, path_col: str = "file_path") -> Da
             .withColumn("snapshot_date", snapshot_date("snapshot_name")))
 
 
-def validate_headers(manifest: DataFrame) -> DataFrame:
+def validate_headers(manifest: DataFrame, catalog: Catalog = MUSIC) -> DataFrame:
     """Add ``valid``, ``missing`` and ``extra`` by comparing each header with its entity.
 
     A header is valid when it names exactly the entity's columns, each once, in
     any order. Names compare exactly; unknown entities have no columns.
     """
     header = F.split(F.col("header"), "#", -1)
-    expected = F.coalesce(F.element_at(_entity_columns(), F.col("entity")), F.array().cast("array<string>"))
+    expected = F.coalesce(F.element_at(_entity_columns(catalog), F.col("entity")), F.array().cast("array<string>"))
     missing = F.sort_array(F.array_except(expected, header))
     extra = F.sort_array(F.array_except(header, expected))
     valid = ((F.size(missing) == 0) & (F.size(extra) == 0)
@@ -46,9 +46,9 @@ def validate_headers(manifest: DataFrame) -> DataFrame:
             .drop("_h"))
 
 
-def prepare_manifest(manifest: DataFrame) -> DataFrame:
+def prepare_manifest(manifest: DataFrame, catalog: Catalog = MUSIC) -> DataFrame:
     """Names, entity, snapshot date and validity for every manifest row."""
-    return validate_headers(parse_snapshot_names(manifest))
+    return validate_headers(parse_snapshot_names(manifest), catalog)
 
 
 def assign_load_ids(manifest: DataFrame, start: int = 1) -> DataFrame:

@@ -1,8 +1,8 @@
 """Flatten saved API pages into snapshot rows.
 
 Pages hold arrays of item structs; ``explode`` turns them into rows without
-leaving the JVM. Only the first credited artist of an album or track is
-kept, and an artist without genres yields no artist row.
+leaving the JVM. Albums and tracks keep their first credited artist only, other
+credits have rows of their own, and an artist without genres yields no artist row.
 """
 
 from __future__ import annotations
@@ -48,6 +48,12 @@ def flatten_tracks(track_pages: DataFrame) -> DataFrame:
     )
 
 
+def flatten_credits(track_pages: DataFrame) -> DataFrame:
+    """One row per track and artist credited on it, in any place."""
+    items = track_pages.select(F.explode("tracks").alias("it"))
+    return items.select(F.col("it.id").alias("track_id"), F.explode("it.artists.id").alias("artist_id"))
+
+
 def _artist_ids(artist_pages: DataFrame) -> DataFrame:
     """The ids on all followed-artist pages, repeats included."""
     return artist_pages.select(F.explode("artists.items.id").alias("id")).where(F.col("id").isNotNull())

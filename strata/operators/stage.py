@@ -1,49 +1,16 @@
-"""Landing -> stage: typed, hashed, de-duplicated rows per load.
+"""Landing -> stage: typed, hashed, de-duplicated rows per load, as a table's description says.
 
-Each function takes landing rows (raw text plus ``data_load_id``) and returns
-distinct stage rows. Keys are MD5 of the untrimmed natural key; change hashes
-use trimmed raw text, so a value that only gains outer spaces is no change.
+Keys are MD5 of the untrimmed natural key. Change hashes mostly use trimmed raw
+text, so a value that only gains outer spaces is no change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cast_int, complete_date, hash_diff, key_or_unknown, surrogate_key
-
-
-def stage_artists(landing: DataFrame) -> DataFrame:
-    """One row per distinct artist version and load; genre rows collapse."""
-    return landing.select(
-        surrogate_key("id").alias("artist_id"),
-        F.col("id").alias("artist_src_id"),
-        F.col("name").alias("artist_nm"),
-        cast_int("popularity").alias("artist_popularity"),
-        cast_int("followers").alias("artist_followers"),
-        hash_diff(["name", "popularity", "followers"]).alias("hdif"),
-        F.col("data_load_id").cast("int"),
-    ).distinct()
-
-
-def stage_genres(landing: DataFrame) -> DataFrame:
-    """The genre dimension split out of the artist feed; artists without genres add nothing."""
-    return landing.where(F.col("genre").isNotNull()).select(
-        surrogate_key("genre").alias("genre_id"),
-        F.col("genre").alias("genre_nm"),
-        hash_diff(["genre"]).alias("hdif"),
-        F.col("data_load_id").cast("int"),
-    ).distinct()
-
-
-def stage_artist_genres(landing: DataFrame) -> DataFrame:
-    """Artist-genre bridge rows; neither part is trimmed."""
-    return landing.where(F.col("genre").isNotNull() & F.col("id").isNotNull()).select(
-        surrogate_key("genre").alias("genre_id"),
-        surrogate_key("id").alias("artist_id"),
-        hash_diff(["genre", "id"], trim=False).alias("hdif"),
-        F.col("data_load_id").cast("int"),
-    ).distinct()
+from strata.specs import Made, StoreTable
 
 
 def lookup_key(df: DataFrame, src_col: str, parent_keys: DataFrame, out_col: str) -> DataFrame:
@@ -59,50 +26,26 @@ def lookup_key(df: DataFrame, src_col: str, parent_keys: DataFrame, out_col: str
     return joined.withColumn(out_col, key_or_unknown(F.col("_pk"))).drop("_sk", "_pk")
 
 
-def album_rows(resolved: DataFrame, artist_key: str = "_artist_key") -> DataFrame:
-    """Typed album stage rows from landing rows whose artist key is already resolved.
+def resolved_column(name: str) -> str:
+    """Where a landing row holds the resolved parent key of a store column."""
+    return f"_{name}_key"
 
-    The change hash covers the *source* artist id, so an album first stored
-    with the unknown artist keeps it until a hashed field changes.
-    """
-    return resolved.select(
-        surrogate_key("album_id").alias("album_id"),
-        F.col(artist_key).alias("artist_id"),
-        F.col("album_id").alias("album_src_id"),
-        F.col("name").alias("album_nm"),
-        complete_date("release_date").alias("release_dt"),
-        cast_int("total_tracks").alias("total_tracks"),
-        hash_diff(["artist_id", "name", "release_date", "total_tracks"]).alias("hdif"),
-        F.col("data_load_id").cast("int"),
-    )
-
-
-def stage_albums(landing: DataFrame, artist_keys: DataFrame) -> DataFrame:
-    """Typed albums with completed dates and the artist resolved; distinct rows."""
-    return album_rows(lookup_key(landing, "artist_id", artist_keys, "_artist_key")).distinct()
 
+def stage_rows(table: StoreTable, resolved: DataFrame) -> DataFrame:
+    """Distinct stage rows from landing rows whose parent keys are already resolved."""
+    def value(name: str, made: Made) -> Column:
+        if made.parent:
+            return F.col(resolved_column(name))
+        return {"key": surrogate_key, "int": cast_int, "date": complete_date, "text": F.col}[made.kind](made.source)
 
-def track_rows(resolved: DataFrame, album_key: str = "_album_key", artist_key: str = "_artist_key") -> DataFrame:
-    """Typed track stage rows from landing rows whose album and artist keys are resolved.
-
-    The change hash covers the *resolved* keys, so a track stored with an
-    unknown parent is repaired when a later load sees the parent.
-    """
-    return resolved.select(
-        surrogate_key("track_id").alias("track_id"),
-        F.col(album_key).alias("album_id"),
-        F.col(artist_key).alias("artist_id"),
-        F.col("track_id").alias("track_src_id"),
-        F.col("track_name").alias("track_nm"),
-        cast_int("popularity").alias("track_popularity"),
-        cast_int("duration_ms").alias("duration_ms"),
-        hash_diff([F.col(artist_key), F.col(album_key), "track_name", "popularity", "duration_ms"]).alias("hdif"),
-        F.col("data_load_id").cast("int"),
-    )
+    hashed = [value(name, table.columns[name]) for name in table.hashed_keys] + [*table.hashed]
+    return resolved.dropna(subset=[*table.needs]).select(
+        *[value(name, made).alias(name) for name, made in table.columns.items()],
+        hash_diff(hashed, trim=table.trim_hashed).alias("hdif"), F.col("data_load_id").cast("int")).distinct()
 
 
-def stage_tracks(landing: DataFrame, artist_keys: DataFrame, album_keys: DataFrame) -> DataFrame:
-    """Typed tracks with album and artist resolved independently; distinct rows."""
-    resolved = lookup_key(landing, "album_id", album_keys, "_album_key")
-    resolved = lookup_key(resolved, "artist_id", artist_keys, "_artist_key")
-    return track_rows(resolved).distinct()
+def stage_table(table: StoreTable, landing: DataFrame, parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """Distinct stage rows from landing rows; ``parent_keys`` holds the keys of each parent table."""
+    for name, made in table.parents.items():
+        landing = lookup_key(landing, made.source, parent_keys[made.parent], resolved_column(name))
+    return stage_rows(table, landing)

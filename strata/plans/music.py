@@ -26,18 +26,12 @@ from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepar
 from strata.operators.manifest import pending_files as unfinished_files
 from strata.operators.joins import small_table
 from strata.operators.merge import increment_view
-from strata.operators.stage import (
-    stage_albums as _stage_albums,
-    stage_artist_genres as _stage_artist_genres,
-    stage_artists as _stage_artists,
-    stage_genres as _stage_genres,
-    stage_tracks as _stage_tracks,
-)
+from strata.operators.stage import stage_table
 from strata.plans.rebuild import rebuild_table
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
-from strata.specs import FEED_COLUMNS, FINISHED, STORE_KEYS, STORE_SCHEMAS
+from strata.specs import FEED_COLUMNS, FINISHED, MUSIC, STORE_KEYS, STORE_SCHEMAS
 
 _FEED_TABLES = {"artists": "artist_rows", "albums": "album_rows", "tracks": "track_rows"}
 
@@ -173,41 +167,50 @@ def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str,
         *FEED_COLUMNS[entity], "data_load_id")
 
 
+def _written_keys(rows: DataFrame, source_id: str) -> DataFrame:
+    """The distinct keys of ``rows`` as a written table, so joins with it can split hot keys."""
+    folder = scratch_dir(rows.sparkSession, "keys")
+    rows.select(surrogate_key(source_id).alias("key")).where("key IS NOT NULL").distinct().write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stage rows of a store table from all valid files as one batch on an empty store."""
+    files, table = _file_rows(spark, data_dir), MUSIC.tables[name]
+
+    def landed(table_name: str) -> DataFrame:
+        return _all_valid_landing(spark, data_dir, MUSIC.owners[table_name], files)
+
+    parents = {}
+    for made in table.parents.values():
+        parent = MUSIC.tables[made.parent]
+        parents[made.parent] = _written_keys(landed(made.parent), parent.columns[parent.keys[0]].source)
+    return stage_table(table, landed(name), parents)
+
+
 def stage_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, hashed, distinct artist rows of all valid artists files as one batch."""
-    return _stage_artists(_all_valid_landing(spark, data_dir, "artists"))
+    """One row per distinct artist version and load; genre rows collapse."""
+    return _staged(spark, data_dir, "artists")
 
 
 def stage_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre rows split out of all valid artists files as one batch."""
-    return _stage_genres(_all_valid_landing(spark, data_dir, "artists"))
+    """The genre dimension split out of the artist feed; artists without genres add nothing."""
+    return _staged(spark, data_dir, "genres")
 
 
 def stage_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist-genre bridge rows of all valid artists files as one batch."""
-    return _stage_artist_genres(_all_valid_landing(spark, data_dir, "artists"))
-
-
-def _written_keys(rows: DataFrame, source_id: str) -> DataFrame:
-    """The distinct keys of ``rows`` as a written table, so joins with it can split hot keys."""
-    folder = scratch_dir(rows.sparkSession, "keys")
-    rows.select(surrogate_key(source_id).alias("key")).where("key IS NOT NULL").distinct().write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+    """Artist-genre bridge rows; neither part is trimmed."""
+    return _staged(spark, data_dir, "artist_genres")
 
 
 def stage_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Album rows of all valid files as one batch on an empty store."""
-    files = _file_rows(spark, data_dir)
-    artists = _written_keys(_all_valid_landing(spark, data_dir, "artists", files), "id")
-    return _stage_albums(_all_valid_landing(spark, data_dir, "albums", files), artists)
+    """Typed albums with completed dates and the artist resolved."""
+    return _staged(spark, data_dir, "albums")
 
 
 def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track rows of all valid files as one batch on an empty store."""
-    files = _file_rows(spark, data_dir)
-    artists = _written_keys(_all_valid_landing(spark, data_dir, "artists", files), "id")
-    albums = _written_keys(_all_valid_landing(spark, data_dir, "albums", files), "album_id")
-    return _stage_tracks(_all_valid_landing(spark, data_dir, "tracks", files), artists, albums)
+    """Typed tracks with album and artist resolved independently."""
+    return _staged(spark, data_dir, "tracks")
 
 
 def latest_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +386,11 @@ def album_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL and repeated keys of the five store tables that the load wrote."""
-    return audits.audit_primary_keys(load_warehouse(spark, data_dir).read)
+    """NULL and repeated keys of the five store tables, as they lie in the files.
+
+    Reading a table keeps one row per key, so it would hide repeated ones.
+    """
+    return audits.audit_primary_keys(load_warehouse(spark, data_dir).keys)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

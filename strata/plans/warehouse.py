@@ -36,23 +36,8 @@ from pyspark.sql.utils import AnalysisException
 from strata.operators.joins import small_table
 from strata.operators.manifest import prepare_manifest
 from strata.operators.merge import changed_rows, insert_new, latest_per_key
-from strata.operators.stage import (
-    stage_albums,
-    stage_artist_genres,
-    stage_artists,
-    stage_genres,
-    stage_tracks,
-)
-from strata.specs import (
-    APPEND_ONLY,
-    FAILED,
-    FEED_COLUMNS,
-    FINISHED,
-    IN_PROGRESS,
-    LEDGER_SCHEMA,
-    STORE_KEYS,
-    STORE_SCHEMAS,
-)
+from strata.operators.stage import stage_table
+from strata.specs import FAILED, FINISHED, IN_PROGRESS, LEDGER_SCHEMA, MUSIC, Catalog, StoreTable
 from strata.times import collect_utc
 
 # One commit record: a row for the commit, a row per table it wrote, and a row
@@ -70,17 +55,17 @@ _LOG_SCHEMA = T.StructType([
 COMPACT_AFTER = 8
 
 
-def unknown_member(spark: SparkSession, table: str) -> DataFrame:
+def unknown_member(spark: SparkSession, table: StoreTable) -> DataFrame:
     """The unknown member row: '-1' in every text column, -1 in every number, no date."""
     values = []
-    for f in STORE_SCHEMAS[table].fields:
+    for f in table.schema.fields:
         if isinstance(f.dataType, T.StringType):
             values.append("-1")
         elif isinstance(f.dataType, T.IntegerType):
             values.append(-1)
         else:
             values.append(None)
-    return spark.createDataFrame([tuple(values)], STORE_SCHEMAS[table])
+    return spark.createDataFrame([tuple(values)], table.schema)
 
 
 def run_concurrently(tasks: list[Callable[[], None]]) -> None:
@@ -95,15 +80,19 @@ def run_concurrently(tasks: list[Callable[[], None]]) -> None:
 
 
 class Warehouse:
-    """One warehouse root: store tables kept as changes, and their commit log."""
+    """One warehouse root: store tables kept as changes, and their commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    ``catalog`` describes the feeds and tables. An entity that it gains later starts
+    with the next batch that holds its files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = MUSIC):
+        self.spark, self.catalog = spark, catalog
         self.root = root.rstrip("/")
         # Phase and arrival poll of each commit, and the commits that wrote each table.
         self.commits: dict[int, tuple[str, dt.datetime | None]] = {}
-        self.changed: dict[str, list[int]] = {t: [] for t in STORE_SCHEMAS}
-        self.full: dict[str, list[int]] = {t: [] for t in STORE_SCHEMAS}
+        self.changed: dict[str, list[int]] = {t: [] for t in catalog.tables}
+        self.full: dict[str, list[int]] = {t: [] for t in catalog.tables}
         log = self._log_rows()
         if log is not None:
             for r in sorted(collect_utc(log.where("file_path IS NULL").select("commit", "phase", "batch_ts", "table", "full")),
@@ -148,7 +137,7 @@ class Warehouse:
 
     # ---- tables -----------------------------------------------------
     def _read_folders(self, table: str, kind: str, commits: list[int]) -> DataFrame:
-        schema = T.StructType([*STORE_SCHEMAS[table].fields, T.StructField("_change", T.StringType()), T.StructField("c", T.IntegerType())])
+        schema = T.StructType([*self.catalog.tables[table].schema.fields, T.StructField("_change", T.StringType()), T.StructField("c", T.IntegerType())])
         if not commits:
             return self.spark.createDataFrame([], schema)
         top = f"{self.root}/store/{table}/{kind}"
@@ -161,14 +150,21 @@ class Warehouse:
         since = [v for v in self.changed[table] if v <= c and v > max(full, default=0)]
         return self._read_folders(table, "full", full), self._read_folders(table, "changes", since), len(full) + len(since)
 
-    def read(self, table: str, commit: int | None = None) -> DataFrame:
-        """A table (or ``"ledger"``) as of a commit (default: the latest)."""
+    def read(self, table: str, commit: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """A table (or ``"ledger"``) as of a commit (default: the latest).
+
+        Only the rows whose keys are ``among`` the given ones need to be right.
+        If these are few, the stored rows are filtered before any of them moves.
+        """
         if table == "ledger":
             return self.read_ledger(commit)
         full, since, folders = self._parts(table, commit)
-        rows, columns, keys = full.unionByName(since), STORE_SCHEMAS[table].fieldNames(), STORE_KEYS[table]
-        if folders < 2 or table in APPEND_ONLY:
+        described = self.catalog.tables[table]
+        rows, columns, keys = full.unionByName(since), described.schema.fieldNames(), described.keys
+        if folders < 2 or described.append_only:
             return rows.select(*columns)
+        if among is not None:
+            rows = rows.join(among.select(*keys), [*keys], "left_semi")
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "c").alias("_r"))
         return latest.select(*keys, "_r.*").select(*columns)
 
@@ -178,7 +174,7 @@ class Warehouse:
         They need no grouping, so joins with them can split a hot key.
         """
         full, since, _ = self._parts(table, None)
-        return full.unionByName(since.where("_change != 'update'")).select(*STORE_KEYS[table])
+        return full.unionByName(since.where("_change != 'update'")).select(*self.catalog.tables[table].keys)
 
     def changes(self, table: str) -> DataFrame:
         """Every row that a batch inserted or updated, with ``_change`` and the batch's ``arrived_ts``."""
@@ -195,7 +191,7 @@ class Warehouse:
 
     def landing(self, entity: str, load_ids: list[int] | None = None) -> DataFrame:
         """Landed raw rows; a load-id list prunes to those partitions."""
-        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[entity]]
+        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in self.catalog.entities[entity].columns]
                               + [T.StructField("data_load_id", T.IntegerType(), True)])
         try:
             df = self.spark.read.schema(schema).parquet(f"{self.root}/landing/{entity}")
@@ -205,14 +201,16 @@ class Warehouse:
 
     def stage(self, table: str, load_ids: list[int] | None = None) -> DataFrame:
         """Stage rows written by the loads (all loads when ``load_ids`` is None)."""
+        schema = self.catalog.tables[table].schema
         try:
-            df = self.spark.read.schema(STORE_SCHEMAS[table]).parquet(f"{self.root}/stage/{table}")
+            df = self.spark.read.schema(schema).parquet(f"{self.root}/stage/{table}")
         except AnalysisException:
-            return self.spark.createDataFrame([], STORE_SCHEMAS[table])
+            return self.spark.createDataFrame([], schema)
         return df if load_ids is None else df.where(F.col("data_load_id").isin(load_ids))
 
     def _write_partitions(self, kind: str, name: str, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the partitions of the loads in ``df``; rows of one load are gathered first, a large load in several parts."""
+        (df.hint("rebalance", "data_load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_load_id").parquet(f"{self.root}/{kind}/{name}"))
 
     # ---- the load ---------------------------------------------------
@@ -228,7 +226,7 @@ class Warehouse:
         process runs in UTC). ``on_write`` is called with a label after every
         write, which lets callers stop the load at any point.
         """
-        prepared = prepare_manifest(manifest)
+        prepared = prepare_manifest(manifest, self.catalog)
         if until is not None:
             prepared = prepared.where(F.col("arrived_ts") < F.lit(until))
         done = [FINISHED] if retry_failed else [FINISHED, FAILED]
@@ -253,9 +251,9 @@ class Warehouse:
         return self.read("ledger")
 
     def _seed(self, hook: Callable[[str], None]) -> None:
-        """Commit 1: the unknown artist and album."""
-        seeded = ["artists", "albums"]
-        run_concurrently([lambda t=t: self._write_changes(t, unknown_member(self.spark, t).withColumn("_change", F.lit("seed")), 1)
+        """Commit 1: the unknown member of every parent table."""
+        seeded = self.catalog.parents
+        run_concurrently([lambda t=t: self._write_changes(t, unknown_member(self.spark, self.catalog.tables[t]).withColumn("_change", F.lit("seed")), 1)
                           for t in seeded])
         self._write_commit(1, "seed", None, {t: False for t in seeded})
         hook("seed")
@@ -281,7 +279,7 @@ class Warehouse:
         # 2. land the raw rows of valid files, replacing any earlier attempt.
         #    A file whose header is right but holds a row of the wrong width
         #    fails as a whole, when the feed source can tell.
-        by_entity = {e: [f for f in batch if f.valid and f.entity == e] for e in FEED_COLUMNS}
+        by_entity = {e: [f for f in batch if f.valid and f.entity == e] for e in self.catalog.entities}
         for entity, files in by_entity.items():
             malformed = feeds.bad_files(entity, [f.file_path for f in files]) if files else set()
             by_entity[entity] = [f for f in files if f.file_path not in malformed]
@@ -291,8 +289,9 @@ class Warehouse:
                             "file_path string, data_load_id int, snapshot_date date")
 
         def land(entity: str) -> None:
-            raw = feeds.rows(entity, [f.file_path for f in by_entity[entity]])
-            landed = raw.join(loads, "file_path").select(*FEED_COLUMNS[entity], "data_load_id")
+            columns = self.catalog.entities[entity].columns
+            raw = feeds.rows(entity, [f.file_path for f in by_entity[entity]], columns)
+            landed = raw.join(loads, "file_path").select(*columns, "data_load_id")
             self._write_partitions("landing", entity, landed)
             hook(f"landing:{entity}")
 
@@ -306,21 +305,17 @@ class Warehouse:
         for entity in by_entity:
             entity_ids = [ids[f.file_path] for f in by_entity[entity]]
             la = self.landing(entity, entity_ids)
-            if entity == "artists":
-                staged = {"artists": stage_artists(la), "genres": stage_genres(la),
-                          "artist_genres": stage_artist_genres(la)}
-            elif entity == "albums":
-                staged = {"albums": stage_albums(la, self._keys_with("artists", written, commit))}
-            else:
-                staged = {"tracks": stage_tracks(la, self._keys_with("artists", written, commit),
-                                                 self._keys_with("albums", written, commit))}
+            tables = self.catalog.entities[entity].tables
+            parents = {made.parent for t in tables.values() for made in t.parents.values()}
+            keys = {p: self._keys_with(p, written, commit) for p in parents}
+            staged = {name: stage_table(t, la, keys) for name, t in tables.items()}
 
             def stage_one(table: str, rows: DataFrame) -> None:
                 self._write_partitions("stage", table, rows)
                 hook(f"stage:{table}")
 
             def store_one(table: str) -> None:
-                written[table] = self._merge(table, self.stage(table, entity_ids).join(loads.drop("file_path"), "data_load_id"), commit)
+                written[table] = self._merge(table, self.stage(table, entity_ids), loads.drop("file_path"), commit)
                 hook(f"store:{table}")
 
             run_concurrently([lambda t=t, rows=rows: stage_one(t, rows) for t, rows in staged.items()])
@@ -340,18 +335,19 @@ class Warehouse:
         keys = self.keys(table)
         if table not in written:
             return keys
-        return keys.union(self._read_folders(table, "changes", [commit]).where("_change = 'insert'").select(*STORE_KEYS[table]))
+        return keys.union(self._read_folders(table, "changes", [commit]).where("_change = 'insert'").select(*self.catalog.tables[table].keys))
 
-    def _merge(self, table: str, increment: DataFrame, commit: int) -> bool:
+    def _merge(self, table: str, staged: DataFrame, loads: DataFrame, commit: int) -> bool:
         """Write what the batch inserts or updates; True if the table was written in full as well."""
-        keys, columns = STORE_KEYS[table], STORE_SCHEMAS[table].fieldNames()
+        described = self.catalog.tables[table]
+        keys, columns = [*described.keys], described.schema.fieldNames()
         # A row without a natural key cannot be stored under a primary key.
         has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        winners = latest_per_key(increment, keys).where(has_key)
-        if table in APPEND_ONLY:
+        winners = latest_per_key(staged.join(loads, "data_load_id"), keys).where(has_key)
+        if described.append_only:
             new = insert_new(self.keys(table), winners, keys, columns)
         else:
-            new = changed_rows(self.read(table), winners, keys, columns)
+            new = changed_rows(self.read(table, among=staged), winners, keys, columns)
         self._write_changes(table, new, commit)
         if len([v for v in self.changed[table] if v > max(self.full[table], default=0)]) + 1 < COMPACT_AFTER:
             return False

@@ -1,7 +1,7 @@
 """Where the raw rows of snapshot files come from.
 
 A feed source answers one question: the raw text rows (``file_path`` plus
-the entity's feed columns) of a list of snapshot files. ``TableFeeds`` reads
+the given columns, or else those of the music catalog) of a list of snapshot files. ``TableFeeds`` reads
 tables that already hold one row per file line; ``CsvFeeds`` reads the files
 themselves in the snapshot dialect, and ``LineFeeds`` parses their raw lines.
 """
@@ -9,6 +9,7 @@ themselves in the snapshot dialect, and ``LineFeeds`` parses their raw lines.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,9 @@ class TableFeeds:
         """Table rows are already split into fields, so no file is malformed."""
         return set()
 
-    def rows(self, entity: str, files: list[str]) -> DataFrame:
+    def rows(self, entity: str, files: list[str], columns: Sequence[str] = ()) -> DataFrame:
         """Raw rows of the given files: ``file_path`` and the feed columns."""
-        cols = FEED_COLUMNS[entity]
-        return self.tables[entity].where(F.col("file_path").isin(files)).select("file_path", *cols)
+        return self.tables[entity].where(F.col("file_path").isin(files)).select("file_path", *(columns or FEED_COLUMNS[entity]))
 
 
 def _bare(path: str) -> str:
@@ -84,10 +84,10 @@ class CsvFeeds:
                  .agg(F.max(F.concat_ws("#", *header)).alias("_fields")) for header, rows in self._scans(files, "PERMISSIVE")]
         return {r.file_path for r in reduce(DataFrame.unionByName, parts).collect()} if parts else set()
 
-    def rows(self, entity: str, files: list[str]) -> DataFrame:
+    def rows(self, entity: str, files: list[str], columns: Sequence[str] = ()) -> DataFrame:
         """Raw rows of the given files, each bound by its own header."""
         scans = self._scans(files, "FAILFAST")
-        return reduce(DataFrame.unionByName, [rows.select("file_path", *FEED_COLUMNS[entity]) for _, rows in scans])
+        return reduce(DataFrame.unionByName, [rows.select("file_path", *(columns or FEED_COLUMNS[entity])) for _, rows in scans])
 
 
 class LineFeeds:
@@ -123,7 +123,8 @@ class LineFeeds:
         """Files holding a row with more or fewer fields than their header."""
         return {r.file_path for r in self.widths().where(F.col("file_path").isin(files) & (F.col("bad_rows") > 0)).collect()}
 
-    def rows(self, entity: str, files: list[str]) -> DataFrame:
+    def rows(self, entity: str, files: list[str], columns: Sequence[str] = ()) -> DataFrame:
         """Raw rows of the given files, each bound by its own header."""
-        fields = [F.try_element_at("fields", F.array_position("header", c).cast("int")).alias(c) for c in FEED_COLUMNS[entity]]
+        fields = [F.try_element_at("fields", F.array_position("header", c).cast("int")).alias(c)
+                  for c in columns or FEED_COLUMNS[entity]]
         return self.data_rows().where(F.col("file_path").isin(files)).select("file_path", *fields)

@@ -4,12 +4,13 @@ import io
 from contextlib import redirect_stdout
 
 from oracle import bag
-from strata.operators.stage import stage_albums, stage_artists
+from strata.operators.stage import stage_table
 from strata.plans import music, runs
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
 from strata.sources.lake import read_csv_typed
+from strata.specs import MUSIC
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -29,7 +30,7 @@ def test_typed_csv_conversion_has_no_shuffle(spark, tmp_path):
 
 def test_landing_reads_prune_partitions_and_feed_scans_push_filters(spark, small):
     wh = music.load_warehouse(spark, small)
-    p = plan(stage_albums(wh.landing("albums", [1, 4]), wh.read("artists").select("artist_id")))
+    p = plan(stage_table(MUSIC.tables["albums"], wh.landing("albums", [1, 4]), {"artists": wh.keys("artists")}))
     assert "PartitionFilters: [" in p and "data_load_id" in p.split("PartitionFilters: [")[1].split("]")[0]
     feed = music.read_feeds(spark, small).rows("tracks", ["incoming/tracks_2024_03_02.csv/part-00000-0.csv"])
     assert "EqualTo(file_path" in plan(feed) or "In(file_path" in plan(feed)
@@ -37,7 +38,7 @@ def test_landing_reads_prune_partitions_and_feed_scans_push_filters(spark, small
 
 def test_core_jobs_stay_in_the_jvm(spark, small):
     wh = music.load_warehouse(spark, small)
-    for df in [stage_artists(wh.landing("artists")), music.audit_columns(spark, small),
+    for df in [stage_table(MUSIC.tables["artists"], wh.landing("artists"), {}), music.audit_columns(spark, small),
                music.late_snapshot_overwrites(spark, small), runs.state_durations(spark, small),
                runs.run_log_scan(spark, small), music.latest_artist_rows(spark, small)]:
         p = plan(df)
@@ -69,3 +70,19 @@ def test_row_order_and_partitioning_do_not_matter(spark, small):
     b.load(manifest.repartition(3), shuffled)
     for table in ["artists", "genres", "artist_genres", "albums", "tracks"]:
         assert bag(a.read(table).collect()) == bag(b.read(table).collect())
+
+
+def test_small_batches_do_not_move_the_store(spark, small):
+    wh = music.load_warehouse(spark, small)
+    batch = wh.stage("tracks", [3])
+    tree = plan(wh.read("tracks", among=batch)).split("\n\n")[0]
+    # The stored rows meet the batch's keys before the only shuffle.
+    above, *below = tree.split("BroadcastHashJoin LeftSemi")
+    assert above.count("Exchange") == 1 and below
+    assert not any("Exchange" in part.replace("BroadcastExchange", "") for part in below)
+
+
+def test_a_load_is_written_in_few_files(spark, small):
+    wh = music.load_warehouse(spark, small)
+    landed = wh.landing("tracks").selectExpr("data_load_id", "_metadata.file_path AS file").distinct().groupBy("data_load_id").count()
+    assert max(r["count"] for r in landed.collect()) == 1
