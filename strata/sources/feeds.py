@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import snapshot_date, snapshot_name
 from strata.operators.joins import small_table
-from strata.sources.lines import snapshot_rows
+from strata.sources.lines import bare_file_path, snapshot_rows
 from strata.sources.snapshots import CORRUPT_COLUMN, read_snapshot_group
 from strata.specs import FEED_COLUMNS
 
@@ -41,7 +41,7 @@ class TableFeeds:
         return self.tables[entity].where(F.col("file_path").isin(files)).select("file_path", *(columns or FEED_COLUMNS[entity]))
 
 
-def _bare(path: str) -> str:
+def bare_path(path: str) -> str:
     """A path without its scheme, which readers and manifests may write differently."""
     return re.sub(r"^[A-Za-z0-9+.-]+:/*", "/", path)
 
@@ -64,11 +64,11 @@ class CsvFeeds:
         groups: dict[str, list[str]] = {}
         for path in sorted(files):
             groups.setdefault(self.headers[path], []).append(path)
-        names = small_table(self.spark, [(_bare(f), f) for f in files], "_bare string, _name string")
+        names = small_table(self.spark, [(bare_path(f), f) for f in files], "_bare string, _name string")
         scans = []
         for header, paths in sorted(groups.items()):
             rows = read_snapshot_group(self.spark, paths, header.split("#"), self.multi_line, mode)
-            part = F.regexp_replace(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), r"^[A-Za-z0-9+.-]+:/*", "/")
+            part = bare_file_path(F.col("file_path"))
             # A part of a dataset belongs to its folder.
             folder = F.regexp_replace(part, r"/[^/]*$", "")
             own = F.when(folder.endswith(".csv"), folder).otherwise(part)
@@ -91,7 +91,7 @@ class CsvFeeds:
 
 
 class LineFeeds:
-    """Rows parsed from the raw lines of snapshot files (``file_path``, ``line_no``, ``line``).
+    """Rows parsed from the raw lines of snapshot files (``file_path``, ``line_no``, ``line``, perhaps ``block``).
 
     Files of any size are split at their lines, even where quoted values span
     some. The parsed rows are written once below ``folder``.
@@ -100,9 +100,8 @@ class LineFeeds:
     def __init__(self, lines: DataFrame, folder: str):
         snapshot_rows(lines).write.parquet(f"{folder}/rows")
         self.parsed = lines.sparkSession.read.parquet(f"{folder}/rows")
-        first = self.parsed.groupBy("file_path").agg(F.min(F.struct("line_no", "fields")).alias("_first"))
-        (first.select("file_path", F.col("_first.fields").alias("header"), F.col("_first.line_no").alias("header_line"))
-         .write.parquet(f"{folder}/headers"))
+        first = self.parsed.groupBy("file_path").agg(F.min(F.struct("block", "line_no", "fields")).alias("_first"))
+        first.select("file_path", F.col("_first.fields").alias("header"), F.struct("_first.block", "_first.line_no").alias("header_at")).write.parquet(f"{folder}/headers")
         self.headers = lines.sparkSession.read.parquet(f"{folder}/headers")
 
     def manifest(self) -> DataFrame:
@@ -112,11 +111,11 @@ class LineFeeds:
 
     def data_rows(self) -> DataFrame:
         """All rows but the headers, with the header of their file."""
-        return self.parsed.join(self.headers, "file_path").where("line_no > header_line")
+        return self.parsed.join(self.headers, "file_path").where(F.struct("block", "line_no") != F.col("header_at"))
 
     def widths(self) -> DataFrame:
-        """Data rows per file that has any, and how many have more or fewer fields than the header."""
-        wrong = F.size("fields") != F.size("header")
+        """Data rows per file that has any, and how many have more or fewer fields than the header, or no end."""
+        wrong = F.col("fields").isNull() | (F.size("fields") != F.size("header"))
         return self.data_rows().groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"), F.count_if(wrong).alias("bad_rows"))
 
     def bad_files(self, entity: str, files: list[str]) -> set[str]:

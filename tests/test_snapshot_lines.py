@@ -6,7 +6,7 @@ import io
 import pytest
 
 from strata.plans import files
-from strata.sources.lines import snapshot_rows
+from strata.sources.lines import read_lines, snapshot_rows
 
 HEAD = '"genre"#"name"#"id"#"popularity"#"followers"'
 FILES = {
@@ -36,6 +36,26 @@ def test_rows_equal_the_csv_module(spark, folder, lines_per_range):
     assert found == {f: list(csv.reader(io.StringIO(text, newline=""), delimiter="#")) for f, text in FILES.items()}
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [["id", "name"]] + [[str(k), f'line {k}\n"second" # {"x" * (k % 90)}\n'] for k in range(4000)]
+    with open(tmp_path / "large.csv", "w", newline="") as out:
+        csv.writer(out, delimiter="#", quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        lines = read_lines(spark, [str(tmp_path / "large.csv")])
+        found = snapshot_rows(lines).orderBy("block", "line_no").collect()
+        assert len({r.block for r in found}) > 8 and [r.fields for r in found] == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_quote_that_is_never_closed_ends_after_a_range(spark):
+    lines = spark.createDataFrame([("f", n, '"a' if n == 4 else "b") for n in range(1, 40)], "file_path string, line_no int, line string")
+    found = {r.line_no: r.fields for r in snapshot_rows(lines, 5).collect()}
+    assert found == {1: ["b"], 2: ["b"], 3: ["b"], 4: None}
+
+
 def test_malformed_files(spark, folder):
     found = [tuple(r) for r in files.malformed_snapshot_files(spark, folder).select("file_path", "rows", "bad_rows").collect()]
     assert found == [("raw/artists_2024_03_02.csv/p.csv", 3, 2)]
