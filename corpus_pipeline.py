@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact, packing, privacy, quality, simhash
+from strata.llm.tables import free_names
 from strata.operators.joins import broadcast_if_small
 from strata.session import scratch_dir
 
@@ -26,18 +27,20 @@ def text_hash(docs: DataFrame) -> Column:
 
 def drop_repeated_rows(docs: DataFrame) -> DataFrame:
     """One of the rows that share both id and text; other rows don't move."""
-    repeated = (docs.groupBy(docs["doc_id"].alias("_id"), text_hash(docs).alias("_hash")).agg(F.count("*").alias("_n"))
-                .where("_n > 1").drop("_n"))
+    own_id, own_hash, count = free_names(docs.columns, "id", "hash", "n")
+    repeated = (docs.groupBy(docs["doc_id"].alias(own_id), text_hash(docs).alias(own_hash)).agg(F.count("*").alias(count))
+                .where(F.col(count) > 1).drop(count))
     repeated = broadcast_if_small(repeated)
-    same = docs["doc_id"].eqNullSafe(repeated["_id"]) & (text_hash(docs) == repeated["_hash"])
-    one = docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    same = docs["doc_id"].eqNullSafe(repeated[own_id]) & (text_hash(docs) == repeated[own_hash])
+    one = docs.join(repeated, same).dropDuplicates([own_id, own_hash]).drop(own_id, own_hash)
     return docs.join(repeated, same, "left_anti").union(one)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality measures and the trained classifier."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.judge(docs, model, verdict="_verdict").where("_verdict.kept").drop("_verdict")
+    (verdict,) = free_names(docs.columns, "verdict")
+    return quality.judge(docs, model, verdict=verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,14 +51,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     found = simhash.near_duplicates(docs, scratch_dir(spark, "simhash"))
-    others = broadcast_if_small(found.where(~F.col("kept")).select(F.col("doc_id").alias("_other"), F.col("tag").alias("_hash")))
+    other, own_hash = free_names(docs.columns, "other", "hash")
+    others = broadcast_if_small(found.where(~F.col("kept")).select(F.col("doc_id").alias(other), F.col("tag").alias(own_hash)))
     rows = drop_repeated_rows(docs)
-    return rows.join(others, rows["doc_id"].eqNullSafe(others["_other"]) & (text_hash(rows) == others["_hash"]), "left_anti")
+    return rows.join(others, rows["doc_id"].eqNullSafe(others[other]) & (text_hash(rows) == others[own_hash]), "left_anti")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data and the terms that disclose it replaced by labels."""
-    safe = privacy.protect(docs, scratch_dir(spark, "privacy"), spans_column="_spans").drop("_spans")
+    (spans,) = free_names(docs.columns, "spans")
+    safe = privacy.protect(docs, scratch_dir(spark, "privacy"), spans_column=spans).drop(spans)
     return safe.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else safe
 
 

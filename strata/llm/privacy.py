@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm import pieces as P
-from strata.llm.tables import written
+from strata.llm.tables import free_names, written
 from strata.operators.joins import broadcast_if_small
 
 #: What each kind of span is replaced by, in the order in which spans with equal starts are listed.
@@ -71,7 +71,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
             end = m.end()
             found.append(("email", start, end))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -249,10 +249,11 @@ def protect(documents: DataFrame, folder: str, id_column: str = "doc_id", text_c
     keyed = rows.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text"))
     terms = disclosing_terms(keyed, folder).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("terms"))
     terms.write.parquet(f"{folder}/terms")
-    terms = broadcast_if_small(documents.sparkSession.read.parquet(f"{folder}/terms"))
-    same = rows[id_column].eqNullSafe(terms["id"]) & (F.xxhash64(rows[text_column].cast("string")) == terms["tag"])
-    joined = rows.join(terms, same, "left").select(*[rows[c] for c in rows.columns], terms["terms"])
     names = rows.columns
+    own_id, own_tag, own_terms = free_names(names, "id", "tag", "terms")
+    terms = broadcast_if_small(documents.sparkSession.read.parquet(f"{folder}/terms").toDF(own_id, own_tag, own_terms))
+    same = rows[id_column].eqNullSafe(terms[own_id]) & (F.xxhash64(rows[text_column].cast("string")) == terms[own_tag])
+    joined = rows.join(terms, same, "left").select(*[rows[c] for c in names], own_terms)
     at, order = names.index(text_column), list(LABELS)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -24,6 +24,14 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def free_names(taken: list[str], *names: str) -> list[str]:
+    """``names`` with as many underscores in front as keep them apart from the columns ``taken``, whatever their case."""
+    lower, prefix = {c.lower() for c in taken}, "_"
+    while any(f"{prefix}{n}".lower() in lower for n in names):
+        prefix += "_"
+    return [prefix + n for n in names]
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a table that :func:`written` made in this run and that nothing reads any more."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -156,6 +156,13 @@ def test_terms_of_rare_entities_and_signatures_go(spark):
     assert all(found[i] == texts[i] for i in range(100))
 
 
+def test_address_parts_of_any_length():
+    # Python refuses to convert more than 4300 digits.
+    zeros = "0" * 5000
+    text = f"1.2.3.{zeros}7 1.2.3.{zeros}256 {zeros}.0.0.0"
+    assert [(k, text[a:b]) for k, a, b in privacy.find_personal_data(text)] == [("ip", f"1.2.3.{zeros}7"), ("ip", f"{zeros}.0.0.0")]
+
+
 def test_names_after_an_apostrophe_go(spark):
     # Names and addresses are made up for the test.
     names = ["o'sullivan", "O'Reilly", "o'malley", "d'Tremaine"]
@@ -187,6 +194,9 @@ def test_stages_handle_odd_rows(spark, odd, rows):
     docs = docs if rows == "all" else docs.limit(0)
     columns = docs.columns
     docs = docs.withColumn("id", docs["doc_id"] + 1).withColumn("key", docs["lang"])
+    # Names that the stages use for columns of their own.
+    for name in ["_id", "_hash", "_n", "_other", "_verdict", "_spans", "_terms", "terms", "tag"]:
+        docs = docs.withColumn(name, docs["lang"])
     for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
         out = f"{scratch_dir(spark, 'test')}"
         stage(spark, docs, odd).write.parquet(out)

@@ -61,6 +61,23 @@ def test_removed_strings_equal_brute_force(spark, monkeypatch, most):
         assert r.n_bytes == len(raw[r.doc_id]) == len(r.kept) + sum(s.end - s.start for s in r.spans)
 
 
+def test_a_very_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SURROUNDINGS", 20)
+    rng = np.random.default_rng(8)
+
+    def prose(n):
+        return "".join(rng.choice(list("abcdefghij klmno"), n))
+
+    # Passages shorter and longer than the strings, with like and unlike text on either side.
+    short, long, ends = prose(120), prose(330), [prose(90) for _ in range(3)]
+    texts = [prose(rng.integers(0, 150)) + p + prose(150) for p in (short, long) for _ in range(60)]
+    texts += [ends[k % 3] + short + ends[k % 2] + prose(k) for k in range(40)] + [long[k:] + prose(9) for k in range(0, 200, 9)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.remove_repeats(rows.repartition(3), scratch_dir(spark, "test-repeats")).collect()
+    expected = brute_force([t.encode() for t in texts], 200)
+    assert {r.doc_id: bytes(r.kept) for r in found} == dict(enumerate(expected))
+
+
 def test_no_rows_and_repeated_ids(spark):
     rows = spark.createDataFrame([(1, "a" * 40 + "b" * 40), (1, "a" * 40 + "b" * 40), (None, "c" * 10)], "doc_id long, text string")
     assert repeats.remove_repeats(rows.limit(0), scratch_dir(spark, "test-repeats")).count() == 0
