@@ -25,7 +25,7 @@ WHITE_SPACE = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680,
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 #: Distinct pieces a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 
 #: Bytes of text handled at once; bounds the arrays beside a batch.
 SLICE_BYTES = 1 << 20
@@ -148,20 +148,21 @@ class PieceIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known = pa.array([], pa.large_binary())
+        self.known: dict[bytes, int] = {}
         self.ids = pa.array([], pa.large_list(pa.int32()))
 
     def lookup(self, distinct: pa.Array) -> pa.Array:
         if len(self.known) > REMEMBERED_PIECES:
             self.forget()
-        at = pc.index_in(distinct, self.known)
-        new = distinct.filter(pc.is_null(at))
+        pieces = distinct.to_pylist()
+        at = np.fromiter((self.known.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        new = np.flatnonzero(at < 0)
         if len(new):
-            ids, offsets = self.encode(new)
-            self.known = pa.concat_arrays([self.known, new])
+            ids, offsets = self.encode(distinct.take(pa.array(new)))
+            at[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip((pieces[n] for n in new), at[new].tolist(), strict=True))
             self.ids = pa.concat_arrays([self.ids, pa.LargeListArray.from_arrays(offsets, ids.astype(np.int32))])
-            at = pc.index_in(distinct, self.known)
-        return self.ids.take(at)
+        return self.ids.take(pa.array(at))
 
     def of_texts(self, texts: pa.Array, find_starts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and each text's offsets in them."""
