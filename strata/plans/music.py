@@ -20,7 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import surrogate_key
+from strata.functions import cast_int, surrogate_key
+from strata.functions.text import database_text
 from strata.operators import audits
 from strata.operators.manifest import assign_load_ids, batch_fingerprint, prepare_manifest
 from strata.operators.manifest import pending_files as unfinished_files
@@ -529,3 +530,50 @@ def stale_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         gone = seen.where(F.col("last_seen_dt") < F.lit(newest))
         parts.append(stored.join(gone, "src_id").select("entity", "src_id", "name", "last_seen_dt"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# The feed columns that hold each kind of text, whatever the feed.
+TEXT_KINDS = {
+    "artist_id": [("artists", "id"), ("albums", "artist_id"), ("tracks", "artist_id")],
+    "album_id": [("albums", "album_id"), ("tracks", "album_id")],
+    "track_id": [("tracks", "track_id")],
+    "genre": [("artists", "genre")],
+    "artist_name": [("artists", "name")],
+    "album_name": [("albums", "name")],
+    "track_name": [("tracks", "track_name")],
+}
+
+
+def texts_equal_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, genres and names that the store keeps apart but a database ignoring case and trailing spaces takes for equal.
+
+    Rows are counted per text first, so a text in a third of all rows stays one row
+    per task from there on.
+    """
+    files = _file_rows(spark, data_dir)
+    kinds = {}
+    for kind, places in TEXT_KINDS.items():
+        for entity, column in places:
+            kinds.setdefault(entity, []).append((kind, column))
+    parts = []
+    for entity, columns in kinds.items():
+        rows = _all_valid_landing(spark, data_dir, entity, files)
+        texts = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("text_value")) for kind, c in columns]))
+        parts.append(rows.select(texts.alias("t")).select("t.*").groupBy("kind", "text_value").agg(F.count(F.lit(1)).alias("n")))
+    found = (reduce(DataFrame.unionByName, parts).where("text_value IS NOT NULL").groupBy("kind", "text_value").agg(F.sum("n").alias("row_count"))
+             .withColumn("_folded", database_text(F.col("text_value"))))
+    same = found.groupBy("kind", "_folded").agg(F.min("text_value").alias("same_as"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return found.join(same, ["kind", "_folded"]).select("kind", "text_value", "same_as", "row_count")
+
+
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last follower count of each artist over the snapshot dates, and the gain per day."""
+    files = _valid_files(spark, data_dir, "artists").select("file_path", "snapshot_date")
+    rows = spark.read.parquet(f"{data_dir}/artist_rows.parquet").where("id IS NOT NULL").join(files, "file_path")
+    value = F.struct(F.col("snapshot_date").alias("dt"), F.col("followers").alias("n"))
+    daily = (rows.select("id", "snapshot_date", cast_int("followers").alias("followers")).where("followers IS NOT NULL")
+             .groupBy("id", "snapshot_date").agg(F.max("followers").alias("followers")))
+    ends = daily.groupBy("id").agg(F.min(value).alias("a"), F.max(value).alias("b")).where("a.dt < b.dt")
+    gained = (F.col("b.n").cast("long") - F.col("a.n")) / F.date_diff("b.dt", "a.dt")
+    return ends.select("id", F.col("a.dt").alias("first_dt"), F.col("b.dt").alias("last_dt"), F.col("a.n").alias("first_followers"),
+                       F.col("b.n").alias("last_followers"), gained.alias("per_day"))
