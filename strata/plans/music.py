@@ -168,6 +168,13 @@ def _all_valid_landing(spark: SparkSession, data_dir: str, entity: str,
         *FEED_COLUMNS[entity], "data_load_id")
 
 
+def valid_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """Feed columns of every valid file of an entity, and the file's ``snapshot_dt``."""
+    files = _valid_files(spark, data_dir, entity).select("file_path", F.col("snapshot_date").alias("snapshot_dt"))
+    rows = spark.read.parquet(f"{data_dir}/{_FEED_TABLES[entity]}.parquet")
+    return rows.join(files, "file_path").select(*FEED_COLUMNS[entity], "snapshot_dt")
+
+
 def _written_keys(rows: DataFrame, source_id: str) -> DataFrame:
     """The distinct keys of ``rows`` as a written table, so joins with it can split hot keys."""
     folder = scratch_dir(rows.sparkSession, "keys")

@@ -49,6 +49,11 @@ def service_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.service_ratios(compare_runs(spark, data_dir))
 
 
+def service_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one service really was slower or costlier: each ratio with a 95% interval."""
+    return ops.service_ratio_intervals(_runs(spark, data_dir), _polls(spark, data_dir))
+
+
 def run_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll table recovered from launcher log files."""
     return ops.run_log_polls(_log_lines(spark, data_dir))
