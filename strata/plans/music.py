@@ -28,7 +28,8 @@ from strata.operators.manifest import pending_files as unfinished_files
 from strata.operators.joins import small_table
 from strata.operators.merge import increment_view
 from strata.operators.stage import stage_table
-from strata.plans.rebuild import rebuild_table
+from strata.plans.growth import FIGURES, CatalogFigures
+from strata.plans.rebuild import changed_values, load_in_date_order, rebuild_table
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from strata.sources.feeds import TableFeeds
@@ -584,3 +585,20 @@ def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     gained = (F.col("b.n").cast("long") - F.col("a.n")) / F.date_diff("b.dt", "a.dt")
     return ends.select("id", F.col("a.dt").alias("first_dt"), F.col("b.dt").alias("last_dt"), F.col("a.n").alias("first_followers"),
                        F.col("b.n").alias("last_followers"), gained.alias("per_day"))
+
+
+def rebuild_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what late snapshots overwrote, in a store of its own, and list every value that changes."""
+    wh = load_warehouse(spark, data_dir, root=scratch_dir(spark, "warehouse-reordered"))
+    before = wh.commit
+    load_in_date_order(wh, read_manifest(spark, data_dir), read_feeds(spark, data_dir))
+    return reduce(DataFrame.unionByName, [changed_values(wh, t, before, wh.commit) for t in ("artists", "albums", "tracks")])
+
+
+def artist_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Albums, tracks and playing time of each artist after every batch that changed them."""
+    wh = load_warehouse(spark, data_dir)
+    figures = CatalogFigures(wh, f"{wh.root}/catalog-figures")
+    figures.update()
+    artists = wh.read("artists").select("artist_id", "artist_src_id")
+    return figures.history().join(wh.batches(), "c").join(artists, "artist_id").select("arrived_ts", "artist_src_id", *FIGURES)

@@ -178,7 +178,28 @@ class Warehouse:
 
     def changes(self, table: str) -> DataFrame:
         """Every row that a batch inserted or updated, with ``_change`` and the batch's ``arrived_ts``."""
-        return self._read_folders(table, "changes", self.changed[table]).join(self.batches(), "c").drop("c")
+        return self._read_folders(table, "changes", self._batches_of(table)).join(self.batches(), "c").drop("c")
+
+    def _batches_of(self, table: str) -> list[int]:
+        return [c for c in self.changed[table] if self.commits[c][0] == "finish"]
+
+    def changed_by(self, table: str, commit: int) -> DataFrame | None:
+        """The rows that one batch inserted or updated, or None if it held no file for the table."""
+        return self._read_folders(table, "changes", [commit]).drop("c") if commit in self._batches_of(table) else None
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Put whole new tables in place of the stored ones, all in one commit.
+
+        Later batches go on from them. Earlier commits can still be read.
+        """
+        commit = self.commit + 1
+
+        def write(table: str) -> None:
+            rows = tables[table].select(*self.catalog.tables[table].schema.fieldNames()).withColumn("_change", F.lit("full"))
+            rows.write.mode("overwrite").parquet(f"{self.root}/store/{table}/full/c={commit}")
+
+        run_concurrently([lambda t=t: write(t) for t in tables])
+        self._write_commit(commit, "replace", None, {t: True for t in tables})
 
     def read_ledger(self, commit: int | None = None) -> DataFrame:
         """Each file's latest ledger row among commits up to ``commit``."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from oracle import assert_matches
@@ -113,3 +114,19 @@ def test_log_owner_carries_across_line_ranges(spark):
     whole = {(r.line_no, r.run_id) for r in ops.run_log_polls(df, lines_per_bucket=1000).collect()}
     assert tiny == whole
     assert {run for n, run in tiny if n < 30} == {"r1"} and {run for n, run in tiny if n > 30} == {"r2"}
+
+
+def test_ratio_intervals_match_drawing_the_runs(spark):
+    rng = np.random.default_rng(4)
+    times = {"glue": rng.integers(200, 400, 30), "emr_serverless": rng.integers(100, 300, 25)}
+    rows = [(f"{s}{i}", s, "2w", int(sec)) for s, values in times.items() for i, sec in enumerate(values)]
+    known = spark.createDataFrame(rows, "run_id string, service string, setup string, execution_time_sec int").selectExpr(
+        "*", "2 AS allocated_capacity", "double(execution_time_sec * 2) AS dpu_seconds", "execution_time_sec / 100 AS vcpu_hours", "1D AS memory_gb_hours",
+        "map('', '') AS arguments", "map('', '') AS default_arguments")
+    polls = known.selectExpr("run_id", "timestamp '2024-01-01' AS ts", "if(service = 'glue', 'SUCCEEDED', 'SUCCESS') AS state")
+    (got,) = ops.service_ratio_intervals(known, polls).collect()
+    drawn = [rng.choice(v, (100_000, len(v))).mean(axis=1) for v in times.values()]
+    low, high = np.quantile(drawn[0] / drawn[1], [0.025, 0.975])
+    assert abs(got.time_low - low) < 0.1 * (high - low) and abs(got.time_high - high) < 0.1 * (high - low)
+    assert got.cost_low < got.cost_ratio < got.cost_high
+    assert ops.service_ratio_intervals(known.repartition(5, "execution_time_sec"), polls).collect() == [got]
