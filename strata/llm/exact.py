@@ -1,15 +1,14 @@
 """Find exact copies through an extendible-hash index on shared files.
 
-The index has one entry per distinct text. An entry's bucket is a prefix of the
-text's 64-bit hash, and a directory says how long that prefix is: a bucket with
-more entries than its capacity splits in two, and where a split needs a longer
-prefix than the directory has, the directory doubles. Each task owns a range of
-buckets. Texts with the same hash form a chain, ordered by digest, and are told
-apart by their bytes: entries come from grouping by hash and text.
+The index assigns every text to a bucket by the leading bits of its 64-bit hash. A
+bucket with more hashes than its capacity splits in two; where that takes more bits
+than the directory has, the directory doubles. Tasks own ranges of buckets: each takes
+the texts of its range, compares those with equal hashes byte by byte, and chains the
+ones that differ. A text whose hash no other document has needs no comparison, so only
+texts that may have copies are moved.
 
-Copies collapse before they are shuffled, so the size of a group of copies does
-not matter, and every text is moved once at most. All steps are DataFrame
-operations.
+Copies collapse where they are read before they reach the bucket's owner, so the size of
+a group of copies does not matter. All steps are DataFrame operations.
 
 A null text counts as empty. Of equal texts the row with the largest id stays;
 rows that share this id and text all stay. Null ids lose to any other. A table
@@ -19,62 +18,76 @@ without rows gives no groups. Only the id and text columns are read.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import written
 from strata.operators.joins import broadcast_if_small
 
-#: Most entries of a bucket before it splits.
+#: Most hashes of a bucket before it splits.
 BUCKET_ENTRIES = 2000
 
-#: Prefix bits that the directory may use beyond evenly filled buckets.
-SPARE_BITS = 3
+#: Most rows of one text that reach the owner of its bucket.
+PARTS = 32
 
 
 def _text(column: str):
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
-    """The bucket of every hash prefix in use, and the prefix length in bits.
+def _first_key(key: str, depth: int) -> Column:
+    """The smallest hash that shares the first ``depth`` bits of ``key``; it names their bucket."""
+    return F.shiftleft(F.shiftright(key, 64 - depth), 64 - depth)
 
-    Columns: ``cell`` (the prefix), ``depth`` (bits that its bucket uses) and
-    ``bucket`` (the first cell of the bucket). A bucket that is still overfull at
-    full depth stays whole, with a longer chain.
+
+def directory(keys: DataFrame, folder: str, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
+    """The bucket of every cell, and the number of hash bits that make a cell.
+
+    ``keys`` holds each hash once, as ``key``. The directory starts with the bits that evenly
+    filled buckets need. While a bucket is overfull, it doubles, and only such buckets split.
     """
-    depth = max(1, math.ceil(math.log2(max(1, entries.count() / capacity)))) + SPARE_BITS
-    cells = entries.groupBy(F.shiftrightunsigned("key", 64 - depth).alias("cell")).agg(F.count("*").alias("n"))
-    paths = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
-    paths = paths.withColumn("prefix", F.expr(f"shiftright(cell, {depth} - level)"))
-    overfull = (paths.groupBy("level", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") > capacity)
-                .select("level", "prefix", F.lit(1).alias("split")))
-    found = (paths.join(overfull, ["level", "prefix"], "left").groupBy("cell")
-             .agg(F.max(F.when(F.col("split") == 1, F.col("level") + 1)).alias("depth"))
-             .withColumn("depth", F.least(F.coalesce("depth", F.lit(0)), F.lit(depth))))
-    return found.withColumn("bucket", F.expr(f"shiftleft(shiftright(cell, {depth} - depth), {depth} - depth)")), depth
+    depth = max(1, math.ceil(math.log2(max(1, keys.count() / capacity))))
+    unsettled, settled = keys.select("key"), []
+    while True:
+        counts = written(unsettled.groupBy(_first_key("key", depth).alias("bucket")).agg(F.count("*").alias("n")), f"{folder}/{depth}")
+        settled.append(counts.where(F.col("n") <= capacity).select("bucket", F.lit(depth).alias("depth")))
+        overfull = counts.where(F.col("n") > capacity).select("bucket")
+        if overfull.isEmpty():
+            break
+        unsettled = unsettled.join(broadcast_if_small(overfull), _first_key("key", depth) == F.col("bucket"), "left_semi")
+        depth += 1
+    first = F.shiftright("bucket", 64 - depth)
+    cells = F.sequence(first, first + F.expr(f"shiftleft(1L, {depth} - depth) - 1"))
+    return reduce(DataFrame.union, settled).select("bucket", F.explode(cells).alias("cell")), depth
 
 
 def build_index(documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
                 capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Write the index of ``documents`` below ``folder``, which all executors share, and return it.
 
-    Columns: ``bucket``, ``key`` (hash), ``chain`` (place among the texts of that
-    hash, from 1), ``digest`` (SHA-256), ``keep_id`` and ``group_size``.
+    One row per distinct text: ``bucket``, ``key`` (hash), ``chain`` (place among the texts of
+    that hash, from 1), ``digest`` (SHA-256; null if no other document has the hash), ``keep_id``
+    and ``group_size``.
     """
-    texts = documents.select(F.col(id_column).alias("id"), _text(text_column).alias("text"))
-    entries = (texts.groupBy(F.xxhash64("text").alias("key"), "text")
-               .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"))
-    entries = written(entries, f"{folder}/entries")
-    buckets, depth = directory(entries, capacity)
-    buckets = broadcast_if_small(written(buckets, f"{folder}/directory").select("cell", "bucket"))
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest"))
-    chained = (entries.withColumn("cell", F.shiftrightunsigned("key", 64 - depth)).join(buckets, "cell")
-               .repartitionByRange("bucket")
-               .select("bucket", "key", chain.alias("chain"), "digest", "keep_id", "group_size"))
-    return written(chained, f"{folder}/buckets")
+    texts = documents.select(F.col(id_column).alias("id"), _text(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
+    keys = written(texts.groupBy("key").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), f"{folder}/keys")
+    cells, depth = directory(keys, f"{folder}/directory", capacity)
+    placed = keys.withColumn("cell", F.shiftright("key", 64 - depth)).join(broadcast_if_small(cells), "cell").drop("cell")
+
+    shared = broadcast_if_small(placed.where("group_size > 1").select("key", "bucket"))
+    part = F.pmod(F.spark_partition_id(), F.lit(PARTS))
+    collapsed = written(texts.join(shared, "key").withColumn("part", part).groupBy("part", "bucket", "key", "text")
+                        .agg(F.max("id").alias("keep_id"), F.count("*").alias("n")), f"{folder}/texts")
+    # The range partitioning holds for the grouping and the chains, so one task does both for its buckets.
+    compared = (collapsed.repartitionByRange("bucket").groupBy("bucket", "key", "text")
+                .agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size")))
+    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text"))
+    chained = compared.select("bucket", "key", chain.alias("chain"), F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
+    alone = placed.where("group_size = 1").select("bucket", "key", F.lit(1).alias("chain"), F.lit(None).cast("string").alias("digest"),
+                                                  "keep_id", "group_size")
+    return written(chained.union(alone), f"{folder}/buckets")
 
 
 def find_copies(documents: DataFrame, index: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
