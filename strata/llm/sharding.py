@@ -2,11 +2,11 @@
 
 Groups of equal texts are indivisible. Sorted by falling size, each enters the
 shard with the tightest remaining capacity that still holds it (best fit), found
-in a balanced tree of shards. Groups above a fixed fraction of a shard are placed
-one by one; there can only be a fixed number of them. The many small groups are
-first dealt by hash into as many bundles, which are placed like groups. So the
-driver places a number of items that depends on the shards, not on the corpus,
-and no text is shuffled.
+in a balanced tree of shards. Groups of one size can stand in for each other, so
+the driver only needs to know how many there are of each size: it fills shards with
+runs of equal groups, and each group finds its shard by its number among those of its
+size. N bytes of text hold less than the square root of 2 N different sizes, and no
+text is shuffled.
 
 A group larger than an even share gets a shard of its own, and the others share
 the rest evenly.
@@ -23,13 +23,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import written
 from strata.operators.joins import broadcast_if_small, small_table
 
 SHARDS = 24
 ROW_BYTES = 8
 
-#: Groups above this part of an even shard are placed alone; as many bundles per shard take the others.
-ITEMS_PER_SHARD = 1000
+#: Groups with more than this part of all rows are looked up apart from the others.
+FREQUENT_PART = 1000
 
 #: Rows that one task numbers at once.
 RUN_ROWS = 1000
@@ -77,37 +78,44 @@ class RoomTree:
         return node[0]
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int, bins: int = 0) -> list[int]:
-    """The bin of each item. Opens as few bins of ``capacity`` as the rule allows, ``bins`` of them from the start."""
-    tree, placed, opened = RoomTree(), [0] * len(sizes), bins
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int, bins: int = 0) -> list[tuple[int, int, int]]:
+    """Place groups, given as pairs of a size and the number of groups of that size.
+
+    Returns runs of equal groups in the order placed: size, number of groups and bin. Opens as few
+    bins of ``capacity`` as the rule allows, ``bins`` of them from the start. The tightest bin that
+    holds a group stays the tightest while it holds another, so it takes as many as fit at once.
+    """
+    tree, placed, opened = RoomTree(), [], bins
     for number in range(bins):
         tree.add(capacity, number)
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take(sizes[item])
-        if found is None:
-            found, opened = (max(capacity, sizes[item]), opened), opened + 1
-        placed[item] = found[1]
-        tree.add(found[0] - sizes[item], found[1])
+    for size, left in sorted(sizes, reverse=True):
+        while left:
+            found = tree.take(size)
+            if found is None:
+                found, opened = (max(capacity, size), opened), opened + 1
+            room, number = found
+            taken = min(left, room // size)
+            placed.append((size, taken, number))
+            tree.add(room - taken * size, number)
+            left -= taken
     return placed
 
 
-def even_shards(sizes: list[int], shards: int) -> list[int]:
-    """Best fit into exactly ``shards`` bins, at the smallest capacity for which they suffice."""
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    placed, left, alone = [0] * len(sizes), sum(sizes), 0
-    while alone < min(shards - 1, len(order)) and sizes[order[alone]] * (shards - alone) > left:
-        placed[order[alone]] = alone
-        left -= sizes[order[alone]]
+def even_shards(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Best fit into exactly ``shards`` bins, at the smallest capacity tried for which they suffice."""
+    rest, placed, alone = sorted(sizes), [], 0
+    left = sum(size * count for size, count in rest)
+    while rest and alone < shards - 1 and rest[-1][0] * (shards - alone) > left:
+        size, count = rest.pop()
+        placed.append((size, 1, alone))
+        rest += [(size, count - 1)] if count > 1 else []
+        left -= size
         alone += 1
-    rest, bins = order[alone:], shards - alone
-    slack = 0
+    bins, slack = shards - alone, 0
     while rest:
-        capacity = max(-(-left // bins) + slack, sizes[rest[0]])
-        found = best_fit_decreasing([sizes[i] for i in rest], capacity, bins)
-        if max(found) < bins:
-            for item, number in zip(rest, found, strict=True):
-                placed[item] = alone + number
-            break
+        found = best_fit_decreasing(rest, max(-(-left // bins) + slack, rest[-1][0]), bins)
+        if max(number for _, _, number in found) < bins:
+            return placed + [(size, count, alone + number) for size, count, number in found]
         slack = max(1, 2 * slack, left // bins // 100_000)
     return placed
 
@@ -137,21 +145,23 @@ def deal_shards(documents: DataFrame, folder: str, shards: int = SHARDS, id_colu
     spark = documents.sparkSession
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     # Texts whose hashes collide would only stay together.
-    documents.select(F.col(id_column).alias("id"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-                     F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")).write.parquet(f"{folder}/sizes")
-    rows = spark.read.parquet(f"{folder}/sizes")
-    rows.groupBy("key").agg(F.sum("size").alias("bytes")).write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-
-    bundles = shards * ITEMS_PER_SHARD
-    large = F.col("bytes") > (groups.agg(F.sum("bytes")).first()[0] or 0) / bundles
-    bundle = F.pmod("key", F.lit(bundles))
-    # At most ``bundles`` groups exceed the limit, and there are as many bundles.
-    item = F.when(large, F.col("key")).otherwise(bundle)
-    items = sorted(groups.groupBy(large.alias("alone"), item.alias("item")).agg(F.sum("bytes").alias("bytes")).collect())
-    placed = list(zip(items, even_shards([i.bytes for i in items], shards), strict=True))
-    alone = small_table(spark, [(i.item, s) for i, s in placed if i.alone], "key long, own_shard int")
-    shared = small_table(spark, [(i.item, s) for i, s in placed if not i.alone], "bundle long, shared_shard int")
-    dealt = rows.withColumn("bundle", bundle).join(alone, "key", "left").join(shared, "bundle", "left").select(
-        "id", "size", "text_crc32", F.coalesce("own_shard", "shared_shard").alias("shard"))
-    return number_rows(dealt, "shard", shards, "id").withColumnRenamed("id", id_column)
+    rows = written(documents.select(F.col(id_column).alias("id"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+                                    F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")), f"{folder}/sizes")
+    groups = written(rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), f"{folder}/groups")
+
+    runs = {}
+    for size, count, shard in even_shards([tuple(r) for r in groups.groupBy("bytes").count().collect()], shards):
+        before = runs.setdefault(size, [])
+        before.append(((before[-1][0] if before else 0) + count, shard))
+    whole = small_table(spark, [(size, r[0][1]) for size, r in runs.items() if len(r) == 1], "bytes long, shard int")
+    divided = small_table(spark, [(size, r) for size, r in runs.items() if len(r) > 1], "bytes long, runs array<struct<upto: long, shard: int>>")
+    numbered = number_rows(groups.join(divided, "bytes"), "bytes", 1, "key")
+    own_run = F.filter("runs", lambda r: r["upto"] > F.col("slot"))[0]
+    homes = written(groups.join(whole, "bytes").select("key", "n", "shard").union(numbered.select("key", "n", own_run["shard"])), f"{folder}/homes")
+
+    # There are fewer than FREQUENT_PART frequent groups, so they can be broadcast, and no task gets all rows of one.
+    least = rows.count() / FREQUENT_PART
+    frequent = F.broadcast(homes.where((F.col("n") > least) & (F.col("n") > 1)).select("key", "shard"))
+    others = homes.where((F.col("n") <= least) | (F.col("n") == 1)).select("key", "shard")
+    dealt = rows.join(frequent, "key").union(rows.join(frequent, "key", "left_anti").join(others, "key"))
+    return number_rows(dealt.drop("key"), "shard", shards, "id").withColumnRenamed("id", id_column)
