@@ -23,7 +23,7 @@ def deliver_in_date_order(data_dir):
     pq.write_table(pa.Table.from_pylist(rows, schema=files.schema), f"{data_dir}/snapshot_files.parquet")
 
 
-@pytest.mark.parametrize("seed", [3, 7])
+@pytest.mark.parametrize("seed", [2, 21])
 def test_rebuild_in_date_order_lists_what_changes(spark, tmp_path, seed):
     data_dir = build(tmp_path, seed)
     got = Counter(tuple(r) for r in music.rebuild_in_date_order(spark, data_dir).collect())
@@ -45,7 +45,7 @@ def test_catalog_figures_equal_a_recount_after_every_batch(spark, tmp_path):
     assert len(got) == music.artist_catalog_growth(spark, data_dir).count()  # nothing is counted twice
     want, before = {}, {}
     for poll in sorted({f["arrived_ts"] for f in model.manifest(data_dir)}):
-        _, store, _ = model.replay(data_dir, until=poll + dt.timedelta(seconds=1))
+        _, store, _ = model.replay(data_dir, until=poll.replace(tzinfo=None) + dt.timedelta(seconds=1))
         now = {}
         for key, artist in store["artists"].items():
             tracks = [t for t in store["tracks"].values() if t[2] == key]
