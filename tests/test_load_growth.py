@@ -43,3 +43,7 @@ def test_stored_rows_are_not_broadcast(spark, loaded):
     for df in (lookup_key(loaded.landing("artists"), "id", keys, "found"), insert_new(keys, rows, ["artist_id"], columns),
                changed_rows(loaded.read("artists"), rows, ["artist_id"], columns)):
         assert "SortMergeJoin" in joins(df)[0]
+
+
+def test_late_snapshots_compare_artists_without_broadcasting_them(spark, folder):
+    assert any("SortMergeJoin [artist_id" in j for j in joins(music.late_snapshot_overwrites(spark, folder)))
