@@ -5,6 +5,7 @@ import pytest
 from strata.operators.merge import changed_rows, insert_new
 from strata.operators.stage import lookup_key
 from strata.plans import music
+from strata.plans.rebuild import changed_values
 from strata.plans.warehouse import Warehouse
 from strata.session import scratch_dir
 from test_scenarios import build, poll
@@ -41,7 +42,7 @@ def test_stored_rows_are_not_broadcast(spark, loaded):
     rows, keys = loaded.stage("artists"), loaded.keys("artists")
     columns = rows.columns
     for df in (lookup_key(loaded.landing("artists"), "id", keys, "found"), insert_new(keys, rows, ["artist_id"], columns),
-               changed_rows(loaded.read("artists"), rows, ["artist_id"], columns)):
+               changed_rows(loaded.read("artists"), rows, ["artist_id"], columns), changed_values(loaded, "artists", 3, loaded.commit)):
         assert "SortMergeJoin" in joins(df)[0]
 
 
