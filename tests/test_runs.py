@@ -130,3 +130,12 @@ def test_ratio_intervals_match_drawing_the_runs(spark):
     assert abs(got.time_low - low) < 0.1 * (high - low) and abs(got.time_high - high) < 0.1 * (high - low)
     assert got.cost_low < got.cost_ratio < got.cost_high
     assert ops.service_ratio_intervals(known.repartition(5, "execution_time_sec"), polls).collect() == [got]
+
+
+def test_mean_cost_does_not_depend_on_the_order_of_the_runs(spark):
+    known = spark.range(40).selectExpr("string(id) AS run_id", "'emr_serverless' AS service", "'2w' AS setup", "100 AS execution_time_sec", "2 AS allocated_capacity",
+                                       "0D AS dpu_seconds", "id / 7D AS vcpu_hours", "1 / (id + 3D) AS memory_gb_hours", "map('', '') AS arguments", "map('', '') AS default_arguments")
+    polls = known.selectExpr("run_id", "timestamp '2024-01-01' AS ts", "'SUCCESS' AS state")
+    costs = [r.cost for r in ops.run_cost(known).collect()]
+    means = {ops.compare_runs(known.repartition(n, "vcpu_hours"), polls).first().mean_cost for n in (1, 2, 3, 5, 7)}
+    assert len(means) == 1 and abs(means.pop() - sum(costs) / 40) < 1e-12
